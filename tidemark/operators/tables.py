@@ -47,7 +47,7 @@ class TableSpec:
 
 
 def _exists(spark: SparkSession, spec: TableSpec) -> bool:
-    return spark.catalog.tableExists(spec.name, spec.database)
+    return spark.catalog.tableExists(spec.qualified)
 
 
 def _normalise(path: str) -> str:
@@ -76,13 +76,15 @@ def _column_ddl(schema: T.StructType) -> str:
     return ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def register_table(spark: SparkSession, spec: TableSpec) -> TableSpec:
+def register_table(spark: SparkSession, spec: TableSpec, discover: bool = True) -> TableSpec:
     """Create the database and the partitioned external table if they are absent.
 
     Registering twice changes nothing.  Existing files at the path become
-    visible by name.  An existing table at another location or with other
-    partition columns is an error rather than being silently accepted.
-    Returns the spec with the schema the table really has.
+    visible by name; with ``discover`` their merged schema is read first so
+    that columns added by an earlier evolution are kept (pass ``False`` for
+    files just written under ``spec.schema``).  An existing table at another
+    location or with other partition columns is an error rather than being
+    silently accepted.  Returns the spec with the schema the table really has.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(spec.database)}")
     if _exists(spark, spec):
@@ -91,11 +93,11 @@ def register_table(spark: SparkSession, spec: TableSpec) -> TableSpec:
         location = info.get("Location", "")
         if _normalise(location) != _normalise(spec.path):
             raise ValueError(f"table {spec.database}.{spec.name} is stored at {location}, not {spec.path}")
-        parts = tuple(c.name for c in spark.catalog.listColumns(spec.name, spec.database) if c.isPartition)
+        parts = tuple(c.name for c in spark.catalog.listColumns(spec.qualified) if c.isPartition)
         if parts != tuple(spec.partition_cols):
             raise ValueError(f"table {spec.database}.{spec.name} is partitioned by {parts}, not {spec.partition_cols}")
         return spec.with_schema(spark.table(spec.qualified).schema)
-    schema = _stored_schema(spark, spec)
+    schema = _stored_schema(spark, spec) if discover else spec.schema
     partitioned = f"PARTITIONED BY ({', '.join(quote_ident(c) for c in spec.partition_cols)})" if spec.partition_cols else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {spec.qualified} ({_column_ddl(schema)}) USING parquet "

@@ -36,3 +36,63 @@ def batch_contract_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """The batch table's columns against every version of the snapshot contract."""
     return K.batch_conformance(read_table(spark, folder, "metric_batches"), _contracts(spark, folder),
                                "daily_snapshot")
+
+
+# ---- the same results stated in SQL over the delivered tables ---------------
+
+# Fields of consecutive versions side by side, by exact field name.
+_FIELD_PAIRS_CTE = """f AS (SELECT DISTINCT table_name, version, position, field_name, field_type, nullable, is_partition
+       FROM field_contracts),
+v AS (SELECT DISTINCT table_name, version FROM f),
+p AS (SELECT a.table_name, a.version AS from_version, b.version AS to_version
+      FROM v a JOIN v b ON a.table_name = b.table_name AND b.version = a.version + 1),
+o AS (SELECT p.*, f.field_name, f.field_type, f.nullable, f.is_partition
+      FROM p JOIN f ON f.table_name = p.table_name AND f.version = p.from_version),
+n AS (SELECT p.*, f.field_name, f.field_type, f.nullable, f.is_partition
+      FROM p JOIN f ON f.table_name = p.table_name AND f.version = p.to_version),
+j AS (SELECT coalesce(o.table_name, n.table_name) AS table_name,
+        coalesce(o.from_version, n.from_version) AS from_version, coalesce(o.to_version, n.to_version) AS to_version,
+        coalesce(o.field_name, n.field_name) AS field_name, o.field_type AS old_type, n.field_type AS new_type,
+        o.nullable AS old_nullable, n.nullable AS new_nullable, o.is_partition AS old_part, n.is_partition AS new_part
+      FROM o FULL OUTER JOIN n ON o.table_name = n.table_name AND o.to_version = n.to_version
+        AND o.field_name = n.field_name)"""
+
+SCHEMA_DIFF_SQL = f"""WITH {_FIELD_PAIRS_CTE},
+c AS (SELECT *, CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'dropped'
+        WHEN old_type <> new_type THEN 'retyped' WHEN old_nullable <> new_nullable THEN 'nullability'
+        WHEN old_part <> new_part THEN 'partition' END AS change FROM j)
+SELECT table_name, from_version, to_version, field_name, change, old_type, new_type FROM c
+WHERE change IS NOT NULL"""
+
+_EVOLUTION_CTE = f"""{_FIELD_PAIRS_CTE},
+r AS (SELECT table_name, to_version AS version,
+        bool_or(old_type IS NOT NULL AND new_type IS NOT NULL AND old_type <> new_type) AS type_change,
+        bool_or(coalesce(old_part, false) <> coalesce(new_part, false)) AS partition_change,
+        bool_or(old_type IS NULL AND NOT new_nullable) AS required_added,
+        bool_or(new_type IS NULL AND NOT old_nullable) AS required_dropped,
+        bool_or(old_type IS NOT NULL AND new_type IS NOT NULL AND old_nullable AND NOT new_nullable) AS tightened
+      FROM j GROUP BY table_name, to_version),
+chk AS (SELECT table_name, version, CASE WHEN type_change THEN 'type_change'
+        WHEN partition_change THEN 'partition_change' WHEN required_added THEN 'required_added'
+        WHEN required_dropped THEN 'required_dropped' WHEN tightened THEN 'tightened' END AS reason FROM r)"""
+
+EVOLUTION_CHECK_SQL = f"""WITH {_EVOLUTION_CTE}
+SELECT table_name, version, reason IS NULL AS allowed, reason FROM chk"""
+
+CONTRACT_DDL_SQL = """WITH f AS (SELECT DISTINCT table_name, version, position, field_name, field_type, nullable, is_partition
+           FROM field_contracts)
+SELECT table_name, version,
+  string_agg(field_name || ' ' || upper(field_type) || CASE WHEN nullable THEN '' ELSE ' NOT NULL' END, ', '
+             ORDER BY position) AS columns,
+  coalesce(string_agg(field_name, ', ' ORDER BY position) FILTER (WHERE is_partition), '') AS partitions,
+  CAST(count(*) AS INTEGER) AS fields
+FROM f GROUP BY table_name, version"""
+
+EFFECTIVE_SCHEMA_SQL = f"""WITH {_EVOLUTION_CTE},
+stop AS (SELECT table_name, min(version) AS stop FROM chk WHERE reason IS NOT NULL GROUP BY table_name),
+a AS (SELECT f.* FROM f LEFT JOIN stop s ON s.table_name = f.table_name
+      WHERE s.stop IS NULL OR f.version < s.stop),
+last AS (SELECT table_name, max(version) AS last FROM a GROUP BY table_name)
+SELECT a.table_name, a.field_name, arg_max(a.field_type, a.version) AS field_type,
+  CAST(min(a.version) AS INTEGER) AS since_version, max(a.version) = max(l.last) AS in_contract
+FROM a JOIN last l ON l.table_name = a.table_name GROUP BY a.table_name, a.field_name"""

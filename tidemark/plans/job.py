@@ -52,11 +52,11 @@ class Warehouse:
 
 def _seed_if_new(spark: SparkSession, spec: TableSpec, seed: DataFrame | None) -> TableSpec:
     """Register a target; a target seen for the first time starts from ``seed``."""
-    exists = spark.catalog.databaseExists(spec.database) and spark.catalog.tableExists(spec.name, spec.database)
+    exists = spark.catalog.databaseExists(spec.database) and spark.catalog.tableExists(spec.qualified)
     if not exists and seed is not None:
         if not path_exists(spark, spec.path):
-            enforce_schema(seed, spec.schema).write.mode("overwrite").partitionBy(*spec.partition_cols) \
-                .parquet(spec.path)
+            overwrite_partitions(spark, seed, spec)
+            return register_table(spark, spec, discover=False)
     return register_table(spark, spec)
 
 
@@ -137,23 +137,23 @@ def apply_launches(spark: SparkSession, launches: DataFrame, batches: DataFrame,
                        f"{root}/database={_escape_partition_value(d)}/output_table={_escape_partition_value(t)}",
                        SNAPSHOT_SCHEMA, SNAPSHOT_PARTITIONS) for d, t in targets]
     new = [(d, t) for (d, t), s in zip(targets, specs)
-           if not (spark.catalog.databaseExists(s.database) and spark.catalog.tableExists(s.name, s.database))]
-
-    def writer(df: DataFrame) -> None:
-        # Rebalance by partition values: one file per (target, date) unless
-        # a date is large, which adaptive execution then splits.
-        (enforce_schema(df, layout).hint("rebalance", *parts)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(root))
-
-    if new:
-        writer(L.seed_for_targets(seed, new))
+           if not (spark.catalog.databaseExists(s.database) and spark.catalog.tableExists(s.qualified))]
     ok = L.successful_launches(launches, batches)
     winners = L.winning_launches(ok)
-    writer(L.replay_rows(winners, batches).drop("launch_id"))
+    # Targets seen for the first time get their whole final state; existing
+    # targets get only the partitions a launch replaces.  Both go out in one
+    # dynamic partition overwrite.
+    rows = L.replay_rows(winners, batches).drop("launch_id")
+    if new:
+        keys = winners.select("database", "output_table", F.col("run_date").alias("dt"))
+        kept = L.seed_for_targets(seed, new).join(keys, ["database", "output_table", "dt"], "left_anti")
+        rows = rows.unionByName(kept)
+    (enforce_schema(rows, layout).hint("rebalance", *parts)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(root))
+    fresh_specs = {(s.database, s.name) for (d, t), s in zip(targets, specs) if (d, t) in new}
     for s in specs:
-        register_table(spark, s)
-        spark.catalog.recoverPartitions(s.qualified)
+        register_table(spark, s, discover=(s.database, s.name) not in fresh_specs)
         spark.catalog.refreshTable(s.qualified)
 
     runs = warehouse.runs()

@@ -15,6 +15,7 @@ from tidemark.operators import tables as TB
 from tidemark.operators import transactions as X
 from tidemark.plans.job import Warehouse, apply_launches, read_targets, run_snapshot_job
 from tidemark.plans.params import last_effective_launch, scoped_launch
+from tidemark.plans.snapshot import REPLAY_STATE_CTE
 from tidemark.sources.tables import read_table
 from tidemark.storage import new_namespace, new_work_dir
 
@@ -134,3 +135,87 @@ def log_run(spark: SparkSession, folder: str, launch_id: int | None = None) -> D
     run_id = record.select("run_id").first()["run_id"]
     return (TB.read_by_name(spark, runs).filter(F.col("run_id") == F.lit(run_id))
             .select(*R.RUN_SCHEMA.fieldNames()))
+
+
+# ---- the same results stated in SQL over the delivered tables ---------------
+
+# The run date of a launch: execution date as year-month-day, else launch day.
+_RUN_DATE_SQL = r"""CASE WHEN execution_date IS NULL THEN CAST(requested_at AS DATE)
+  WHEN regexp_full_match(execution_date, '\d{4}-\d{1,2}-\d{1,2}') THEN TRY_CAST(execution_date AS DATE) END"""
+
+RESOLVED_LAUNCHES_SQL = f"""WITH l AS (SELECT *, {_RUN_DATE_SQL} AS run_date FROM task_launches)
+SELECT launch_id,
+  coalesce(env IN ('dev', 'staging', 'prod'), false) AND run_date IS NOT NULL AS valid,
+  CASE WHEN coalesce(env IN ('dev', 'staging', 'prod'), false) AND run_date IS NOT NULL THEN NULL
+       WHEN NOT coalesce(env IN ('dev', 'staging', 'prod'), false) THEN 'bad_env' ELSE 'bad_date' END AS reason,
+  run_date, "database" || '.' || output_table AS target, sku_filter, store_filter,
+  model_kwargs.max_iter AS max_iter, model_kwargs.learning_rate AS learning_rate, model_kwargs.tol AS tol,
+  experiment
+FROM l"""
+
+VALIDATED_LAUNCHES_SQL = r"""WITH st AS (SELECT batch_id, count(*) AS n, count(*) FILTER (WHERE foo IS NULL) AS null_foo,
+    count(*) FILTER (WHERE bar IS NULL) AS null_bar, count(*) FILTER (WHERE isnan(bar)) AS nan_bar
+  FROM metric_batches GROUP BY batch_id),
+j AS (SELECT l.launch_id, l.env, l.execution_date, coalesce(n, 0) AS n, coalesce(null_foo, 0) AS null_foo,
+        coalesce(null_bar, 0) AS null_bar, coalesce(nan_bar, 0) AS nan_bar
+      FROM task_launches l LEFT JOIN st ON st.batch_id = l.batch_id)
+SELECT launch_id,
+  CASE WHEN NOT coalesce(env IN ('dev', 'staging', 'prod'), false) THEN 'bad_env'
+       WHEN execution_date IS NOT NULL AND NOT (regexp_full_match(execution_date, '\d{4}-\d{1,2}-\d{1,2}')
+            AND TRY_CAST(execution_date AS DATE) IS NOT NULL) THEN 'bad_date'
+       WHEN null_foo > 0 THEN 'null_foo' WHEN n = 0 THEN 'empty' WHEN null_bar = n THEN 'no_values'
+       ELSE 'ok' END AS status,
+  n AS rows, null_foo, null_bar, nan_bar
+FROM j"""
+
+LAUNCH_AUDIT_SQL = f"""WITH l AS (SELECT *, {_RUN_DATE_SQL} AS run_date FROM task_launches),
+v AS (SELECT * FROM l WHERE env IN ('dev', 'staging', 'prod') AND run_date IS NOT NULL)
+SELECT "database", output_table, run_date, count(*) AS launches, min(requested_at) AS first_requested,
+  max(requested_at) AS last_requested, arg_max(launch_id, (requested_at, launch_id)) AS last_launch_id,
+  count(*) > 1 AS rerun
+FROM v GROUP BY "database", output_table, run_date"""
+
+_SCOPED_LAUNCH_SQL = """(SELECT coalesce(
+   (SELECT min(launch_id) FROM task_launches WHERE len(sku_filter) > 0 AND len(store_filter) > 0),
+   (SELECT min(launch_id) FROM task_launches)))"""
+
+ALLOW_LISTED_LINES_SQL = f"""WITH p AS (SELECT sku_filter, store_filter FROM task_launches WHERE launch_id = {_SCOPED_LAUNCH_SQL})
+SELECT t.sku, t.store, t.sales, t.units, t."date" FROM store_txns t, p
+WHERE (p.sku_filter IS NULL OR list_contains(p.sku_filter, t.sku))
+  AND (p.store_filter IS NULL OR list_contains(p.store_filter, t.store))"""
+
+SCOPED_ROW_COUNTS_SQL = """WITH l AS (SELECT launch_id, sku_filter, store_filter FROM task_launches
+           WHERE env IN ('dev', 'staging', 'prod'))
+SELECT l.launch_id, (SELECT count(*) FROM store_txns t
+  WHERE (l.sku_filter IS NULL OR coalesce(list_contains(l.sku_filter, t.sku), false))
+    AND (l.store_filter IS NULL OR coalesce(list_contains(l.store_filter, t.store), false))) AS rows
+FROM l"""
+
+# The launch the single-launch jobs pick: the last requested that succeeds with rows.
+_EFFECTIVE_LAUNCH_SQL = f"""(SELECT arg_max(l.launch_id, (l.requested_at, l.launch_id))
+  FROM (SELECT *, {_RUN_DATE_SQL} AS run_date FROM task_launches) l
+  JOIN (SELECT batch_id, count(*) FILTER (WHERE foo IS NULL) AS null_foo FROM metric_batches GROUP BY batch_id) st
+    ON st.batch_id = l.batch_id
+  WHERE l.env IN ('dev', 'staging', 'prod') AND l.run_date IS NOT NULL AND st.null_foo = 0)"""
+
+SNAPSHOT_JOB_SQL = f"""WITH l AS (SELECT *, {_RUN_DATE_SQL} AS run_date FROM task_launches
+           WHERE launch_id = {_EFFECTIVE_LAUNCH_SQL}),
+b AS (SELECT m.bar, m.foo, l.run_date AS dt FROM metric_batches m JOIN l ON m.batch_id = l.batch_id)
+SELECT bar, foo, dt FROM snapshot_rows WHERE dt NOT IN (SELECT dt FROM b)
+UNION ALL SELECT bar, foo, dt FROM b"""
+
+LAUNCH_CHANGE_SQL = f"""WITH l AS (SELECT *, {_RUN_DATE_SQL} AS run_date FROM task_launches
+           WHERE launch_id = {_EFFECTIVE_LAUNCH_SQL}),
+b AS (SELECT m.bar, m.foo, l.run_date AS dt FROM metric_batches m JOIN l ON m.batch_id = l.batch_id),
+after AS (SELECT bar, foo, dt FROM snapshot_rows WHERE dt NOT IN (SELECT dt FROM b)
+          UNION ALL SELECT bar, foo, dt FROM b),
+w AS (SELECT bar, foo, dt, -1 AS w FROM snapshot_rows UNION ALL SELECT bar, foo, dt, 1 FROM after)
+SELECT bar, foo, dt, CAST(sum(w) AS BIGINT) AS change FROM w GROUP BY bar, foo, dt HAVING sum(w) <> 0"""
+
+
+REPLAYED_TARGETS_SQL = f'''WITH {REPLAY_STATE_CTE}
+SELECT "database", output_table, bar, foo, dt FROM state'''
+
+PARTITION_LINEAGE_SQL = f'''WITH {REPLAY_STATE_CTE}
+SELECT "database", output_table, dt, max(launch_id) AS launch_id, count(*) AS rows
+FROM state GROUP BY "database", output_table, dt'''

@@ -38,8 +38,8 @@ def _fresh_snapshot_table(spark: SparkSession, folder: str, label: str,
     path = new_work_dir(spark, label)
     spec = TB.TableSpec(new_namespace(label), SNAPSHOT_TABLE, f"{path}/{SNAPSHOT_TABLE}", schema, ("dt",))
     seed = read_table(spark, folder, "snapshot_rows")
-    S.enforce_schema(seed, schema).write.partitionBy("dt").parquet(spec.path)
-    return TB.register_table(spark, spec)
+    TB.overwrite_partitions(spark, seed, spec)
+    return TB.register_table(spark, spec, discover=False)
 
 
 def typed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def register_table(spark: SparkSession, folder: str) -> DataFrame:
     spec = TB.TableSpec(new_namespace("register"), SNAPSHOT_TABLE, f"{path}/{SNAPSHOT_TABLE}",
                         SNAPSHOT_SCHEMA, ("dt",))
     read_table(spark, folder, "snapshot_rows").select("bar", "foo", "dt") \
-        .write.partitionBy("dt").parquet(spec.path)
+        .hint("rebalance", "dt").write.partitionBy("dt").parquet(spec.path)
     TB.register_table(spark, spec)
     TB.register_table(spark, spec)
     return TB.read_by_name(spark, spec).select("bar", "foo", "dt")
@@ -213,3 +213,110 @@ def compare_env_targets(spark: SparkSession, folder: str, table: str = SNAPSHOT_
                 F.sum("b").cast("bigint").alias("rows_b"),
                 F.sum(F.abs(F.col("a") - F.col("b"))).cast("bigint").alias("differing"))
             .withColumn("same", F.col("differing") == 0))
+
+
+# ---- the same results stated in SQL over the delivered tables ---------------
+# Each constant is a DuckDB query over views named after the tables; tests
+# compare it with the job above.
+
+# The batch the jobs above pick: largest without null labels or dates.
+_CLEAN_BATCH_SQL = """(SELECT batch_id FROM metric_batches GROUP BY batch_id
+   HAVING count(*) FILTER (WHERE foo IS NULL OR dt IS NULL) = 0
+   ORDER BY count(*) DESC, batch_id LIMIT 1)"""
+
+TYPED_ROWS_SQL = f"SELECT bar, foo, dt FROM metric_batches WHERE batch_id = {_CLEAN_BATCH_SQL}"
+
+STAMPED_BATCH_SQL = f"""SELECT batch_id, foo, DATE '2023-03-14' AS dt, bar, src, weight
+FROM metric_batches WHERE batch_id = {_CLEAN_BATCH_SQL}"""
+
+PROJECTED_BATCHES_SQL = "SELECT bar, foo, dt FROM metric_batches"
+
+ENFORCED_BATCH_SQL = f"""SELECT bar, foo, DATE '2023-03-14' AS dt
+FROM metric_batches WHERE batch_id = {_CLEAN_BATCH_SQL}"""
+
+REGISTERED_SNAPSHOT_SQL = "SELECT bar, foo, dt FROM snapshot_rows"
+
+OVERWRITTEN_SNAPSHOT_SQL = """WITH b AS (SELECT bar, foo, dt FROM metric_batches WHERE foo IS NOT NULL AND dt IS NOT NULL)
+SELECT bar, foo, dt FROM snapshot_rows WHERE dt NOT IN (SELECT dt FROM b)
+UNION ALL SELECT bar, foo, dt FROM b"""
+
+EVOLVED_SNAPSHOT_SQL = f"""WITH b AS (SELECT bar, foo, weight, DATE '2023-03-14' AS dt
+  FROM metric_batches WHERE batch_id = {_CLEAN_BATCH_SQL})
+SELECT bar, foo, CAST(NULL AS INTEGER) AS weight, dt FROM snapshot_rows
+WHERE dt <> DATE '2023-03-14' OR NOT EXISTS (SELECT 1 FROM b)
+UNION ALL SELECT bar, foo, weight, dt FROM b"""
+
+REPLACED_SNAPSHOT_SQL = """SELECT foo, dt FROM snapshot_rows
+WHERE dt IN (SELECT DISTINCT dt FROM snapshot_rows ORDER BY dt DESC LIMIT 3)"""
+
+RESTATED_DAY_SQL = """WITH b AS (SELECT bar, foo, DATE '2023-03-14' AS dt FROM snapshot_rows WHERE foo = 'promo')
+SELECT bar, foo, dt FROM snapshot_rows WHERE dt <> DATE '2023-03-14' OR NOT EXISTS (SELECT 1 FROM b)
+UNION ALL SELECT bar, foo, dt FROM b"""
+
+BATCH_MEAN_SQL = f"""SELECT 'avg_bar' AS metric,
+  CASE WHEN count(bar) = 0 THEN 1.0 ELSE avg(bar) END AS value, count(bar) = 0 AS used_fallback
+FROM metric_batches WHERE batch_id = {_CLEAN_BATCH_SQL}"""
+
+BATCH_METRICS_SQL = """SELECT l.batch_id, count(m.batch_id) AS rows,
+  CASE WHEN count(m.bar) = 0 THEN 1.0 ELSE avg(m.bar) END AS avg_bar, count(m.bar) = 0 AS used_fallback
+FROM (SELECT DISTINCT batch_id FROM task_launches) l LEFT JOIN metric_batches m ON m.batch_id = l.batch_id
+GROUP BY l.batch_id"""
+
+PARTITION_ROW_COUNTS_SQL = """SELECT dt, count(*) AS rows, count(*) FILTER (WHERE bar IS NULL) AS null_bar,
+  count(DISTINCT foo) AS labels FROM snapshot_rows GROUP BY dt"""
+
+PARTITION_MEANS_SQL = """SELECT dt, CASE WHEN count(bar) = 0 THEN 1.0 ELSE avg(bar) END AS avg_bar,
+  count(bar) = 0 AS used_fallback FROM snapshot_rows GROUP BY dt"""
+
+# Every target's rows after all launches, as in ``replay_state``.
+REPLAY_STATE_CTE = r"""l AS (
+  SELECT *, CASE WHEN execution_date IS NULL THEN CAST(requested_at AS DATE)
+                 WHEN regexp_full_match(execution_date, '\d{4}-\d{1,2}-\d{1,2}')
+                 THEN TRY_CAST(execution_date AS DATE) END AS run_date
+  FROM task_launches),
+st AS (SELECT batch_id, count(*) AS n, count(*) FILTER (WHERE foo IS NULL) AS null_foo
+       FROM metric_batches GROUP BY batch_id),
+ok AS (SELECT l.*, coalesce(st.n, 0) AS n FROM l LEFT JOIN st ON st.batch_id = l.batch_id
+       WHERE env IN ('dev', 'staging', 'prod') AND run_date IS NOT NULL AND coalesce(st.null_foo, 0) = 0),
+win AS (SELECT * FROM (SELECT "database", output_table, run_date, batch_id, launch_id,
+          row_number() OVER (PARTITION BY "database", output_table, run_date
+                             ORDER BY requested_at DESC, launch_id DESC) AS rn
+        FROM ok WHERE n > 0) WHERE rn = 1),
+targets AS (SELECT DISTINCT "database", output_table FROM task_launches),
+state AS (
+  SELECT w."database", w.output_table, m.bar, m.foo, w.run_date AS dt, w.launch_id
+  FROM win w JOIN metric_batches m ON m.batch_id = w.batch_id
+  UNION ALL
+  SELECT t."database", t.output_table, s.bar, s.foo, s.dt, CAST(NULL AS BIGINT) AS launch_id
+  FROM targets t CROSS JOIN snapshot_rows s
+  WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w."database" = t."database"
+                    AND w.output_table = t.output_table AND w.run_date = s.dt))"""
+
+COMPARED_TABLES_SQL = f"""WITH {REPLAY_STATE_CTE},
+a AS (SELECT bar, foo, dt FROM state WHERE "database" = 'prod' AND output_table = 'daily_snapshot'),
+e AS (SELECT bar, foo, dt FROM snapshot_rows),
+w AS (SELECT bar, foo, dt, -1 AS w FROM e UNION ALL SELECT bar, foo, dt, 1 FROM a)
+SELECT bar, foo, dt, CAST(sum(w) AS BIGINT) AS diff,
+  (SELECT count(*) FROM e) AS expected_rows, (SELECT count(*) FROM a) AS actual_rows
+FROM w GROUP BY bar, foo, dt HAVING sum(w) <> 0"""
+
+COMPARED_MEANS_SQL = f"""WITH {REPLAY_STATE_CTE},
+e AS (SELECT dt, CASE WHEN count(bar) = 0 THEN 1.0 ELSE avg(bar) END AS v, count(bar) = 0 AS f
+      FROM snapshot_rows GROUP BY dt),
+a AS (SELECT dt, CASE WHEN count(bar) = 0 THEN 1.0 ELSE avg(bar) END AS v, count(bar) = 0 AS f
+      FROM state WHERE "database" = 'prod' AND output_table = 'daily_snapshot' GROUP BY dt),
+j AS (SELECT coalesce(e.dt, a.dt) AS dt, e.v AS ev, a.v AS av, e.f AS ef, a.f AS af,
+        e.dt IS NOT NULL AS ein, a.dt IS NOT NULL AS ain
+      FROM e FULL OUTER JOIN a ON e.dt = a.dt)
+SELECT dt, CASE WHEN NOT ain THEN 'missing' WHEN NOT ein THEN 'extra' ELSE 'changed' END AS status,
+  ev AS expected_avg_bar, av AS actual_avg_bar
+FROM j WHERE NOT (ein AND ain AND ef = af AND
+  ((isnan(ev) AND isnan(av)) OR (NOT isnan(ev) AND NOT isnan(av) AND abs(av - ev) <= 1e-6 + 1e-3 * abs(ev))))"""
+
+COMPARED_ENV_TARGETS_SQL = f"""WITH {REPLAY_STATE_CTE},
+r AS (SELECT dt, bar, foo, count(*) FILTER (WHERE "database" = 'staging') AS a,
+        count(*) FILTER (WHERE "database" = 'prod') AS b
+      FROM state WHERE "database" IN ('staging', 'prod') AND output_table = 'daily_snapshot'
+      GROUP BY dt, bar, foo)
+SELECT dt, CAST(sum(a) AS BIGINT) AS rows_a, CAST(sum(b) AS BIGINT) AS rows_b,
+  CAST(sum(abs(a - b)) AS BIGINT) AS differing, sum(abs(a - b)) = 0 AS same FROM r GROUP BY dt"""

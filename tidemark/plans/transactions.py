@@ -120,3 +120,73 @@ def approx_distinct_skus_per_date(spark: SparkSession, folder: str) -> DataFrame
 def approx_top_skus_per_store(spark: SparkSession, folder: str) -> DataFrame:
     """The ten SKUs with most lines in each store."""
     return X.top_skus_per_store(_raw(spark, folder), 10)
+
+
+# ---- the same results stated in SQL over the delivered tables ---------------
+
+# A sale day written yyyyMMdd or yyyy-MM-dd that names a real day.
+_SALE_DAY_SQL = r"""CASE WHEN regexp_full_match({c}, '\d{{8}}')
+    THEN TRY_CAST(substr({c}, 1, 4) || '-' || substr({c}, 5, 2) || '-' || substr({c}, 7, 2) AS DATE)
+  WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST({c} AS DATE) END"""
+
+_TRIMMED_SQL = "CASE WHEN trim({c}) <> '' THEN trim({c}) END"
+
+INGESTED_LINES_SQL = 'SELECT sku, store, sales, units, "date" FROM store_txns'
+
+SCANNED_WINDOW_SQL = """SELECT sku, store, sales, units, "date" FROM store_txns
+WHERE "date" BETWEEN '20230101' AND '20230131'"""
+
+INPUT_ROW_COUNT_SQL = "SELECT count(*) AS rows FROM store_txns"
+
+DEDUPED_LINES_SQL = r"""WITH once AS (SELECT DISTINCT ON (source_file, line_no) * FROM store_txns),
+orig AS (SELECT * FROM once WHERE NOT suffix(source_file, '_resend.csv'))
+SELECT * FROM orig
+UNION ALL
+SELECT r.* FROM once r WHERE suffix(r.source_file, '_resend.csv') AND NOT EXISTS (
+  SELECT 1 FROM orig o WHERE o.source_file = left(r.source_file, length(r.source_file) - 11) || '.csv'
+    AND o.sku IS NOT DISTINCT FROM r.sku AND o.store IS NOT DISTINCT FROM r.store
+    AND o.sales IS NOT DISTINCT FROM r.sales AND o.units IS NOT DISTINCT FROM r.units
+    AND o."date" IS NOT DISTINCT FROM r."date")"""
+
+_PARSED_COLUMNS_SQL = (
+    "{sku} AS sku, upper({store}) AS store, "
+    r"""CASE WHEN regexp_full_match({sales}, '-?(\d+|\d{{1,3}}(,\d{{3}})+)(\.\d{{1,2}})?')
+      THEN TRY_CAST(replace({sales}, ',', '') AS DECIMAL(18,2)) END AS sales, """
+    r"""CASE WHEN regexp_full_match({units}, '-?\d+(\.0+)?')
+      THEN TRY_CAST(regexp_replace({units}, '\.0+$', '') AS INTEGER) END AS units, """
+    "{day} AS sale_date"
+).format(sku=_TRIMMED_SQL.format(c="sku"), store=_TRIMMED_SQL.format(c="store"),
+         sales=_TRIMMED_SQL.format(c="sales"), units=_TRIMMED_SQL.format(c="units"),
+         day=_SALE_DAY_SQL.format(c=_TRIMMED_SQL.format(c='"date"')))
+
+PARSED_LINES_SQL = f"""WITH p AS (SELECT source_file, line_no, {_PARSED_COLUMNS_SQL} FROM store_txns)
+SELECT *, sku IS NOT NULL AND store IS NOT NULL AND sales IS NOT NULL AND units IS NOT NULL
+  AND sale_date IS NOT NULL AS ok FROM p"""
+
+QUARANTINE_REASONS_SQL = f"""WITH p AS (SELECT source_file, line_no, {_PARSED_COLUMNS_SQL} FROM store_txns)
+SELECT source_file, line_no, CASE WHEN sku IS NULL THEN 'sku' WHEN store IS NULL THEN 'store'
+  WHEN sales IS NULL THEN 'sales' WHEN units IS NULL THEN 'units' WHEN sale_date IS NULL THEN 'date' END AS reason
+FROM p"""
+
+LATE_ARRIVALS_SQL = f"""WITH d AS (SELECT {_SALE_DAY_SQL.format(c='"date"')} AS sale_date, received_at FROM store_txns)
+SELECT sale_date, count(*) AS rows,
+  count(*) FILTER (WHERE CAST(received_at AS DATE) - sale_date > 6) AS late_rows,
+  CAST(max(CAST(received_at AS DATE) - sale_date) AS INTEGER) AS max_days_late
+FROM d WHERE sale_date IS NOT NULL GROUP BY sale_date"""
+
+PARTITION_PROFILE_SQL = """SELECT "date", count(*) AS rows, count(*) FILTER (WHERE sku IS NULL) AS null_sku,
+  count(*) FILTER (WHERE store IS NULL) AS null_store, count(*) FILTER (WHERE sales IS NULL) AS null_sales,
+  count(*) FILTER (WHERE units IS NULL) AS null_units, count(DISTINCT store) AS stores
+FROM store_txns GROUP BY "date\""""
+
+KEY_VARIANTS_SQL = """SELECT 'sku' AS field, sku AS raw, trim(sku) AS canonical, count(*) AS rows FROM store_txns
+WHERE sku IS NOT NULL AND sku <> trim(sku) GROUP BY sku
+UNION ALL
+SELECT 'store', store, upper(trim(store)), count(*) FROM store_txns
+WHERE store IS NOT NULL AND store <> upper(trim(store)) GROUP BY store"""
+
+DELIVERY_FILES_SQL = """SELECT source_file, count(*) AS rows, count(DISTINCT line_no) AS lines,
+  count(*) - count(DISTINCT line_no) AS copies, min(received_at) AS first_received,
+  max(received_at) AS last_received, count(DISTINCT "date") AS dates,
+  suffix(source_file, '_resend.csv') AS resent
+FROM store_txns GROUP BY source_file"""
