@@ -218,6 +218,11 @@ def read_by_name(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.table(spec.qualified)
 
 
+def read_declared_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """Read a table's files by path under its declared schema, never inferring it."""
+    return spark.read.schema(spec.schema).parquet(spec.path).select(*spec.schema.fieldNames())
+
+
 def read_by_path(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """Read a table's files directly, merging the schemas of all its files."""
     df = spark.read.option("mergeSchema", "true").parquet(spec.path)

@@ -136,8 +136,9 @@ def apply_launches(spark: SparkSession, launches: DataFrame, batches: DataFrame,
     specs = [TableSpec(warehouse.prefix + d, t,
                        f"{root}/database={_escape_partition_value(d)}/output_table={_escape_partition_value(t)}",
                        SNAPSHOT_SCHEMA, SNAPSHOT_PARTITIONS) for d, t in targets]
-    new = [(d, t) for (d, t), s in zip(targets, specs)
-           if not (spark.catalog.databaseExists(s.database) and spark.catalog.tableExists(s.qualified))]
+    # A target is new when its folder does not exist yet; the folder, not the
+    # catalog, is the record that outlives a session restart.
+    new = [(d, t) for (d, t), s in zip(targets, specs) if not path_exists(spark, s.path)]
     ok = L.successful_launches(launches, batches)
     winners = L.winning_launches(ok)
     # Targets seen for the first time get their whole final state; existing
