@@ -29,7 +29,7 @@ def norm(v):
         f = float(v)
         if math.isnan(f):
             return "NaN"
-        return float(f"{f:.9g}")
+        return f
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
@@ -45,9 +45,26 @@ def norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.5g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def canon(rows) -> list[tuple]:
     out = [tuple(norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_coarse(r)))
+
+
+def close(a, b) -> bool:
+    """Equal, with floats equal to a relative 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, folder: str, sql: str, ignore: tuple[str, ...] = ()) -> int:
@@ -56,7 +73,7 @@ def assert_same(df, folder: str, sql: str, ignore: tuple[str, ...] = ()) -> int:
     keep = [i for i, c in enumerate(cols) if c not in ignore]
     got = canon([tuple(r[i] for i in keep) for r in df.collect()])
     want = canon([tuple(r[i] for i in keep) for r in expected])
-    if got != want:
+    if len(got) != len(want) or not all(close(g, w) for g, w in zip(got, want)):
         extra = [r for r in got if r not in want][:5]
         missing = [r for r in want if r not in got][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
