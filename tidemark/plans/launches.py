@@ -10,6 +10,7 @@ from tidemark.functions.metrics import metric
 from tidemark.operators import batch as B
 from tidemark.operators import compare as C
 from tidemark.operators import launches as L
+from tidemark.operators import model as M
 from tidemark.operators import runs as R
 from tidemark.operators import tables as TB
 from tidemark.operators import transactions as X
@@ -137,6 +138,38 @@ def log_run(spark: SparkSession, folder: str, launch_id: int | None = None) -> D
             .select(*R.RUN_SCHEMA.fieldNames()))
 
 
+def fit_model_from_kwargs(spark: SparkSession, folder: str, launch_id: int | None = None) -> DataFrame:
+    """Train a launch's logged model on its scoped lines; log and return the fit.
+
+    The launch's allow lists select the input lines, its model arguments
+    configure the regressor, the fitted pipeline is saved next to the run
+    table and one run records its arguments, fit metrics and model path.
+    """
+    launches = read_table(spark, folder, "task_launches")
+    lid = scoped_launch(launches) if launch_id is None else launch_id
+    one = launches.filter(F.col("launch_id") == F.lit(lid))
+    p = one.select("sku_filter", "store_filter", "model_kwargs").first()
+    txns = read_table(spark, folder, "store_txns")
+    scoped = B.filter_allow_lists(txns, p["sku_filter"], p["store_filter"])
+    kwargs = p["model_kwargs"] or {}
+    fitted = M.fit_units_model(M.training_rows(scoped), kwargs["max_iter"], kwargs["learning_rate"],
+                               kwargs["tol"])
+    wh = _warehouse(spark, "fit_model")
+    model_path = f"{wh.root}/models/launch={lid}"
+    fitted.model.write().overwrite().save(model_path)
+    record = R.launch_run_records(
+        one, R.new_run_token(),
+        metrics={"rmse": F.lit(fitted.rmse), "r2": F.lit(fitted.r2), "train_rows": F.lit(fitted.rows)},
+        extra_tags={"model_path": F.lit(model_path)})
+    R.append_runs(spark, record, wh.runs())
+    return (TB.read_by_name(spark, wh.runs())
+            .select("run_id", metric("tags", "launch_id").cast("bigint").alias("launch_id"),
+                    F.col("params").alias("model_kwargs"),
+                    metric("metrics", "train_rows").cast("bigint").alias("train_rows"),
+                    metric("metrics", "rmse").alias("rmse"), metric("metrics", "r2").alias("r2"),
+                    metric("tags", "model_path").alias("model_path")))
+
+
 # ---- the same results stated in SQL over the delivered tables ---------------
 
 # The run date of a launch: execution date as year-month-day, else launch day.

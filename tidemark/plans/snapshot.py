@@ -17,6 +17,7 @@ from tidemark.operators import batch as B
 from tidemark.operators import compare as C
 from tidemark.operators import launches as L
 from tidemark.operators import schema as S
+from tidemark.operators import sketches as Q
 from tidemark.operators import tables as TB
 from tidemark.plans.params import DEFAULT_RUN_DATE, clean_batch
 from tidemark.sources.contracts import load_contract
@@ -155,17 +156,10 @@ def partition_means(spark: SparkSession, folder: str) -> DataFrame:
     return _partition_means(read_table(spark, folder, "snapshot_rows"))
 
 
-def approx_bar_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 95th percentile of the measure per stored date.
-
-    ``percentile_approx`` keeps a bounded summary per task and merges them,
-    with rank error at most ``rows / accuracy``.
-    """
+def approx_bar_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 95th percentile of the measure per stored date, NaN and null left out."""
     df = read_table(spark, folder, "snapshot_rows").filter(F.col("bar").isNotNull() & ~F.isnan("bar"))
-    return (df.groupBy("dt").agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.percentile_approx("bar", [0.5, 0.95], accuracy).alias("_q"))
-            .select("dt", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+    return Q.group_quantiles(df, "dt", "bar", [0.5, 0.95], ["p50", "p95"])
 
 
 def partition_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
