@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.functions import text as X
 from tidemark.functions.dates import parse_run_date, resolve_run_date
@@ -118,3 +119,21 @@ def test_no_python_evaluation_in_plans(spark, sf001):
     for job in (pt.parse_store_txns, pt.dedupe_store_txns, ps.compare_tables, ps.partition_fingerprints):
         plan = _plan(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+
+
+def test_sequence_in_groups_matches_a_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from tidemark.operators.ordering import sequence_in_groups
+
+    rnd = random.Random(2)
+    # One hot group of most rows, a few small ones, ties on the first order column.
+    rows = [("hot" if i % 10 else f"g{i % 7}", rnd.randint(0, 50), f"r{i:05d}", float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, t int, id string, v double")
+    got = sequence_in_groups(df, "g", ["t", "id"], ["id", "v"], slices=16)
+    w = Window.partitionBy("g").orderBy("t", "id")
+    want = df.select("g", "t", "id", "v", F.row_number().over(w).alias("seq"),
+                     F.lag("id").over(w).alias("prev_id"), F.lag("v").over(w).alias("prev_v"))
+    cols = ["g", "t", "id", "v", "seq", "prev_id", "prev_v"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.metrics import metric, usable
+from tidemark.operators.ordering import sequence_in_groups
 from tidemark.operators.tables import TableSpec, append_rows, register_table
 
 RUN_SCHEMA = T.StructType([
@@ -183,22 +184,18 @@ def top_runs_by_metric(runs: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("experiment", "rank", "run_id", "avg_bar")
 
 
-def _series_window() -> Window:
-    return Window.partitionBy("experiment").orderBy("logged_at", "run_id")
+def _finished_series(runs: DataFrame) -> DataFrame:
+    """Finished runs numbered within their experiment by (logged_at, run_id), each
+    with its predecessor's run id and avg_bar; skew-safe for large experiments."""
+    fin = runs.filter(F.col("status") == FINISHED).select(
+        "experiment", "run_id", "logged_at", metric("metrics", "avg_bar").alias("avg_bar"))
+    return sequence_in_groups(fin, "experiment", ["logged_at", "run_id"], ["run_id", "avg_bar"])
 
 
 def run_metric_series(runs: DataFrame) -> DataFrame:
     """Finished runs of each experiment in order, with the change of avg_bar from
-    the previous run.
-
-    The run log holds one row per job run, so an experiment's series is
-    small enough to order within one task.
-    """
-    w = _series_window()
-    fin = runs.filter(F.col("status") == FINISHED).select(
-        "experiment", "run_id", "logged_at", metric("metrics", "avg_bar").alias("avg_bar"))
-    return (fin.withColumn("seq", F.row_number().over(w).cast("bigint"))
-            .withColumn("prev_avg_bar", F.lag("avg_bar").over(w))
+    the previous run."""
+    return (_finished_series(runs)
             .withColumn("change", F.col("avg_bar") - F.col("prev_avg_bar"))
             .select("experiment", "run_id", "logged_at", "seq", "avg_bar", "prev_avg_bar", "change"))
 
@@ -206,11 +203,8 @@ def run_metric_series(runs: DataFrame) -> DataFrame:
 def metric_change_alert(runs: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Finished runs whose avg_bar moved more than ``threshold`` (a share) from the
     previous finished run of the same experiment."""
-    w = _series_window()
-    fin = runs.filter(F.col("status") == FINISHED).select(
-        "experiment", "run_id", "logged_at", metric("metrics", "avg_bar").alias("avg_bar"))
-    prev = (fin.withColumn("previous_run_id", F.lag("run_id").over(w))
-            .withColumn("previous_avg_bar", F.lag("avg_bar").over(w)))
+    prev = (_finished_series(runs).withColumnRenamed("prev_run_id", "previous_run_id")
+            .withColumnRenamed("prev_avg_bar", "previous_avg_bar"))
     ok = (F.col("previous_run_id").isNotNull() & usable("avg_bar") & usable("previous_avg_bar")
           & (F.col("previous_avg_bar") != 0))
     ratio = F.abs(F.col("avg_bar") - F.col("previous_avg_bar")) / F.abs(F.col("previous_avg_bar"))
