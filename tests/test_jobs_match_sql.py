@@ -62,6 +62,7 @@ CASES = [
     (pc.schema_evolution_check, pc.EVOLUTION_CHECK_SQL),
     (pc.contract_ddl, pc.CONTRACT_DDL_SQL),
     (pc.effective_table_schema, pc.EFFECTIVE_SCHEMA_SQL),
+    (pc.batch_contract_conformance, pc.BATCH_CONFORMANCE_SQL),
 ]
 
 

@@ -96,3 +96,27 @@ last AS (SELECT table_name, max(version) AS last FROM a GROUP BY table_name)
 SELECT a.table_name, a.field_name, arg_max(a.field_type, a.version) AS field_type,
   CAST(min(a.version) AS INTEGER) AS since_version, max(a.version) = max(l.last) AS in_contract
 FROM a JOIN last l ON l.table_name = a.table_name GROUP BY a.table_name, a.field_name"""
+
+# Column types of the batch table as Spark names, and null counts per column.
+BATCH_CONFORMANCE_SQL = """WITH f AS (SELECT DISTINCT version, position, field_name, field_type, nullable
+           FROM field_contracts WHERE table_name = 'daily_snapshot'),
+cols AS (SELECT column_name, CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+           WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint' WHEN 'VARCHAR' THEN 'string'
+           WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'DATE' THEN 'date'
+           ELSE lower(data_type) END AS t
+         FROM information_schema.columns WHERE table_name = 'metric_batches'),
+nulls AS (UNPIVOT (SELECT count(*) FILTER (WHERE batch_id IS NULL) AS batch_id,
+                          count(*) FILTER (WHERE foo IS NULL) AS foo, count(*) FILTER (WHERE dt IS NULL) AS dt,
+                          count(*) FILTER (WHERE bar IS NULL) AS bar, count(*) FILTER (WHERE src IS NULL) AS src,
+                          count(*) FILTER (WHERE weight IS NULL) AS weight FROM metric_batches)
+          ON COLUMNS(*) INTO NAME field_name VALUE n),
+rank AS (SELECT * FROM (VALUES ('tinyint', 0), ('smallint', 1), ('int', 2), ('bigint', 3)) v(t, r))
+SELECT f.version, f.field_name, c.column_name IS NOT NULL AS present,
+  coalesce(c.t = f.field_type
+           OR (ra.r IS NOT NULL AND rd.r IS NOT NULL AND ra.r <= rd.r)
+           OR (c.t = 'float' AND f.field_type = 'double')
+           OR (c.column_name IS NOT NULL AND f.field_type = 'string'), false) AS type_ok,
+  CASE WHEN c.column_name IS NOT NULL AND NOT f.nullable THEN n.n ELSE 0 END AS null_rows
+FROM f LEFT JOIN cols c ON c.column_name = f.field_name
+LEFT JOIN rank ra ON ra.t = c.t LEFT JOIN rank rd ON rd.t = f.field_type
+LEFT JOIN nulls n ON n.field_name = f.field_name"""
