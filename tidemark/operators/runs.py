@@ -118,10 +118,6 @@ def seed_run_table(spark: SparkSession, history: DataFrame, spec: TableSpec) ->
 # ---- searching the run log -------------------------------------------------
 
 
-def avg_bar(runs: DataFrame) -> Column:
-    return metric("metrics", "avg_bar")
-
-
 def search_runs(runs: DataFrame, experiment: str) -> DataFrame:
     """The runs of one experiment, matched by exact name, with their main metric."""
     return (runs.filter(F.col("experiment") == F.lit(experiment))
