@@ -35,6 +35,7 @@ CASES = [
     (pl.launch_change_diff, pl.LAUNCH_CHANGE_SQL),
     (pl.replay_launches, pl.REPLAYED_TARGETS_SQL),
     (pl.partition_lineage, pl.PARTITION_LINEAGE_SQL),
+    (pl.restatement_plan, pl.RESTATEMENT_PLAN_SQL),
     (pt.ingest_store_txns, pt.INGESTED_LINES_SQL),
     (pt.scan_table, pt.SCANNED_WINDOW_SQL),
     (pt.row_count, pt.INPUT_ROW_COUNT_SQL),
@@ -45,6 +46,7 @@ CASES = [
     (pt.input_partition_profile, pt.PARTITION_PROFILE_SQL),
     (pt.key_variants_report, pt.KEY_VARIANTS_SQL),
     (pt.delivery_file_summary, pt.DELIVERY_FILES_SQL),
+    (pt.store_sales_snapshot, pt.STORE_SALES_SQL),
     (pr.search_runs, pr.SEARCHED_RUNS_SQL),
     (pr.search_runs_filtered, pr.FILTERED_RUNS_SQL),
     (pr.latest_run_per_experiment, pr.LATEST_RUNS_SQL),

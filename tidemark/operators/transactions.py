@@ -178,3 +178,18 @@ def daily_store_lines(lines: DataFrame) -> DataFrame:
     return once.groupBy("date", "store").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
 
+
+
+def daily_sales(lines: DataFrame) -> DataFrame:
+    """Per (sale day, store, SKU): lines, units and sales of clean lines.
+
+    Lines are deduplicated first, then typed; lines that do not parse are
+    left out (they belong in quarantine).  This is the batch a snapshot task
+    builds from its scoped input before stamping it.
+    """
+    parsed = parse_lines(dedupe_lines(lines)).filter(F.col("ok"))
+    return parsed.groupBy("sale_date", "store", "sku").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("sales").cast("decimal(18,2)").alias("sales"))
+

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import resolve_run_date
+from tidemark.functions.dates import resolve_run_date, sale_date_from_text
 from tidemark.functions.metrics import metric
 from tidemark.operators import batch as B
 from tidemark.operators import compare as C
@@ -170,6 +170,32 @@ def fit_model_from_kwargs(spark: SparkSession, folder: str, launch_id: int | Non
                     metric("tags", "model_path").alias("model_path")))
 
 
+def restatement_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored partitions loaded before the last line of their sale day arrived.
+
+    For every (target, date) written by a launch in the replay, the load time
+    is that launch's request time; a partition is stale when a line for that
+    sale day arrived later, and ``lines_after`` counts such lines.  A
+    scheduler restates stale partitions with a rerun of their date.
+    """
+    launches, batches, _ = _tables(spark, folder)
+    txns = read_table(spark, folder, "store_txns").select("date", "received_at")
+    winners = L.winning_launches(L.successful_launches(launches, batches))
+    loads = (winners.join(launches.select("launch_id", "requested_at"), "launch_id")
+             .select("database", "output_table", F.col("run_date").alias("dt"), "launch_id",
+                     F.col("requested_at").alias("loaded_at")))
+    day = sale_date_from_text("date")
+    lines = txns.select(day.alias("dt"), "received_at").filter(F.col("dt").isNotNull())
+    # Lines per (sale day, arrival time) first, so a busy day is a few rows.
+    per_arrival = lines.groupBy("dt", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    joined = loads.join(per_arrival, "dt", "left")
+    late = F.col("received_at") > F.col("loaded_at")
+    return (joined.groupBy("database", "output_table", "dt", "launch_id", "loaded_at").agg(
+                F.max("received_at").alias("last_arrival"),
+                F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("lines_after"))
+            .withColumn("stale", F.col("lines_after") > 0))
+
+
 # ---- the same results stated in SQL over the delivered tables ---------------
 
 # The run date of a launch: execution date as year-month-day, else launch day.
@@ -252,3 +278,16 @@ SELECT "database", output_table, bar, foo, dt FROM state'''
 PARTITION_LINEAGE_SQL = f'''WITH {REPLAY_STATE_CTE}
 SELECT "database", output_table, dt, max(launch_id) AS launch_id, count(*) AS rows
 FROM state GROUP BY "database", output_table, dt'''
+
+RESTATEMENT_PLAN_SQL = rf"""WITH {REPLAY_STATE_CTE},
+loads AS (SELECT w."database", w.output_table, w.run_date AS dt, w.launch_id, t.requested_at AS loaded_at
+          FROM win w JOIN task_launches t ON t.launch_id = w.launch_id),
+lines AS (SELECT CASE WHEN regexp_full_match("date", '\d{{8}}') THEN TRY_CAST(substr("date", 1, 4) || '-' ||
+            substr("date", 5, 2) || '-' || substr("date", 7, 2) AS DATE)
+          WHEN regexp_full_match("date", '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST("date" AS DATE) END AS dt,
+          received_at FROM store_txns)
+SELECT l."database", l.output_table, l.dt, l.launch_id, l.loaded_at, max(x.received_at) AS last_arrival,
+  count(x.received_at) FILTER (WHERE x.received_at > l.loaded_at) AS lines_after,
+  count(x.received_at) FILTER (WHERE x.received_at > l.loaded_at) > 0 AS stale
+FROM loads l LEFT JOIN (SELECT * FROM lines WHERE dt IS NOT NULL) x ON x.dt = l.dt
+GROUP BY l."database", l.output_table, l.dt, l.launch_id, l.loaded_at"""

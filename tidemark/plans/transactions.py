@@ -122,6 +122,11 @@ def approx_top_skus_per_store(spark: SparkSession, folder: str) -> DataFrame:
     return X.top_skus_per_store(_raw(spark, folder), 10)
 
 
+def store_sales_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily lines, units and sales per store and SKU from clean, deduplicated lines."""
+    return X.daily_sales(_raw(spark, folder))
+
+
 # ---- the same results stated in SQL over the delivered tables ---------------
 
 # A sale day written yyyyMMdd or yyyy-MM-dd that names a real day.
@@ -190,3 +195,18 @@ DELIVERY_FILES_SQL = """SELECT source_file, count(*) AS rows, count(DISTINCT lin
   max(received_at) AS last_received, count(DISTINCT "date") AS dates,
   suffix(source_file, '_resend.csv') AS resent
 FROM store_txns GROUP BY source_file"""
+
+STORE_SALES_SQL = f"""WITH once AS (SELECT DISTINCT ON (source_file, line_no) * FROM store_txns),
+orig AS (SELECT * FROM once WHERE NOT suffix(source_file, '_resend.csv')),
+kept AS (SELECT * FROM orig UNION ALL
+  SELECT r.* FROM once r WHERE suffix(r.source_file, '_resend.csv') AND NOT EXISTS (
+    SELECT 1 FROM orig o WHERE o.source_file = left(r.source_file, length(r.source_file) - 11) || '.csv'
+      AND o.sku IS NOT DISTINCT FROM r.sku AND o.store IS NOT DISTINCT FROM r.store
+      AND o.sales IS NOT DISTINCT FROM r.sales AND o.units IS NOT DISTINCT FROM r.units
+      AND o."date" IS NOT DISTINCT FROM r."date")),
+p AS (SELECT {_PARSED_COLUMNS_SQL} FROM kept)
+SELECT sale_date, store, sku, count(*) AS lines, CAST(sum(units) AS BIGINT) AS units,
+  CAST(sum(sales) AS DECIMAL(18,2)) AS sales
+FROM p WHERE sku IS NOT NULL AND store IS NOT NULL AND sales IS NOT NULL AND units IS NOT NULL
+  AND sale_date IS NOT NULL
+GROUP BY sale_date, store, sku"""
