@@ -135,7 +135,7 @@ def log_run(spark: SparkSession, folder: str, launch_id: int | None = None) -> D
     R.append_runs(spark, record, runs)
     run_id = record.select("run_id").first()["run_id"]
     return (TB.read_by_name(spark, runs).filter(F.col("run_id") == F.lit(run_id))
-            .select(*R.RUN_SCHEMA.fieldNames()))
+            .select("run_id", "run_name", "experiment", "logged_at", "params", "tags", "metrics"))
 
 
 def fit_model_from_kwargs(spark: SparkSession, folder: str, launch_id: int | None = None) -> DataFrame:
