@@ -273,3 +273,23 @@ def test_run_records_append_and_search(spark, tmp_path):
     runs = spark.table(spec.qualified).withColumn("status", F.lit("FINISHED"))
     assert R.search_runs(runs, "/Shared/sample").count() == 2
     assert R.search_runs(runs, "/Shared/unknown").count() == 0
+
+
+def test_reference_filters_on_the_sample_transactions(spark):
+    # The five sample lines plus one line each for another SKU, another store and no SKU.
+    rows = [("314", "S101", "100", "10", "20210101"), ("314", "S101", "99", "11", "20210102"),
+            ("314", "S101", "96", "12", "20210103"), ("314", "S101", "91", "13", "20210104"),
+            ("314", "S101", "84", "14", "20210105"), ("999", "S101", "5", "1", "20210105"),
+            ("314", "S102", "7", "1", "20210105"), (None, "S101", "8", "1", "20210105")]
+    df = spark.createDataFrame(rows, TXN_SCHEMA)
+    dev = B.filter_allow_lists(df, ["314"], None)
+    staging = B.filter_allow_lists(df, ["314"], ["S101"])
+    assert dev.count() == 6 and dev.filter(F.col("store") == "S102").count() == 1
+    assert sorted(tuple(r) for r in staging.collect()) == sorted(rows[:5])
+
+
+def test_empty_text_partition_value_fails_the_write(spark, tmp_path):
+    spec = TB.TableSpec("tx_" + tmp_path.name.replace("-", "_"), "lines", str(tmp_path / "tx"), TXN_SCHEMA, ("date",))
+    df = spark.createDataFrame([("1", "S1", "1", "1", "")], TXN_SCHEMA)
+    with pytest.raises(Exception, match="empty text in partition column date"):
+        TB.overwrite_partitions(spark, df, spec)

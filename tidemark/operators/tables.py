@@ -20,6 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -117,6 +118,12 @@ def _clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
     """
     if not spec.partition_cols:
         return df
+    # An empty text partition value would be stored as null and read back as
+    # null, so it fails the write instead of changing silently.
+    for c in spec.partition_cols:
+        if isinstance(df.schema[c].dataType, T.StringType):
+            df = df.withColumn(c, F.when(F.col(c) == "", F.raise_error(
+                F.lit(f"empty text in partition column {c} cannot be stored"))).otherwise(F.col(c)))
     return df.hint("rebalance", *spec.partition_cols)
 
 
