@@ -147,7 +147,7 @@ def test_changed_column_type_fails_before_writing(spark, tmp_path):
 def test_text_dates_round_trip_as_text(spark, tmp_path):
     spec = TB.TableSpec("tx_" + tmp_path.name.replace("-", "_"), "sample_transactions",
                         str(tmp_path / "tx"), TXN_SCHEMA, ("date",))
-    # The reference's five transaction lines, numbers given as text.
+    # Five sample transaction lines, numbers given as text.
     rows = [("314", "S101", "100", "10", "20210101"), ("314", "S101", "99", "11", "20210102"),
             ("314", "S101", "96", "12", "20210103"), ("314", "S101", "91", "13", "20210104"),
             ("314", "S101", "84", "14", "20210105")]
@@ -275,7 +275,7 @@ def test_run_records_append_and_search(spark, tmp_path):
     assert R.search_runs(runs, "/Shared/unknown").count() == 0
 
 
-def test_reference_filters_on_the_sample_transactions(spark):
+def test_dev_and_staging_filters_on_sample_transactions(spark):
     # The five sample lines plus one line each for another SKU, another store and no SKU.
     rows = [("314", "S101", "100", "10", "20210101"), ("314", "S101", "99", "11", "20210102"),
             ("314", "S101", "96", "12", "20210103"), ("314", "S101", "91", "13", "20210104"),
