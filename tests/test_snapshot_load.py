@@ -293,3 +293,16 @@ def test_empty_text_partition_value_fails_the_write(spark, tmp_path):
     df = spark.createDataFrame([("1", "S1", "1", "1", "")], TXN_SCHEMA)
     with pytest.raises(Exception, match="empty text in partition column date"):
         TB.overwrite_partitions(spark, df, spec)
+
+
+def test_single_job_and_replay_share_targets(spark, tmp_path):
+    wh = Warehouse(str(tmp_path / "wh"), "w" + tmp_path.name.replace("-", "_") + "_")
+    seed = spark.createDataFrame([(1.0, "old", GOLDEN_DAY), (2.0, "old", dt.date(2023, 9, 8))], ROWS_SCHEMA)
+    batches = _batches(spark, [(7, "a", None, 10.0), (8, "b", None, 20.0)])
+    run_snapshot_job(spark, _launch(spark), batches, wh, seed)
+    later = _launch(spark, launch_id=2, batch_id=8, execution_date="2023-09-08",
+                    requested_at=dt.datetime(2023, 9, 9))
+    apply_launches(spark, later, batches, seed, wh)
+    assert rows_of(read_targets(spark, wh)) == [("dev", "sample_data", 10.0, "a", GOLDEN_DAY),
+                                                ("dev", "sample_data", 20.0, "b", dt.date(2023, 9, 8))]
+    assert spark.table(wh.runs().qualified).count() == 2

@@ -42,9 +42,15 @@ class Warehouse:
     root: str
     prefix: str = ""
 
+    @property
+    def targets_root(self) -> str:
+        """All targets live under one folder, partitioned by database and table."""
+        return f"{self.root}/_targets"
+
     def target(self, database: str, table: str, schema: T.StructType = SNAPSHOT_SCHEMA) -> TableSpec:
-        return TableSpec(self.prefix + database, table, f"{self.root}/{database}/{table}", schema,
-                         SNAPSHOT_PARTITIONS)
+        path = (f"{self.targets_root}/database={_escape_partition_value(database)}"
+                f"/output_table={_escape_partition_value(table)}")
+        return TableSpec(self.prefix + database, table, path, schema, SNAPSHOT_PARTITIONS)
 
     def runs(self) -> TableSpec:
         return run_table(self.prefix + "tracking", "runs", f"{self.root}/_runs")
@@ -128,14 +134,12 @@ def apply_launches(spark: SparkSession, launches: DataFrame, batches: DataFrame,
     replay changes nothing.  Returns the target specs and the run records of
     this call.
     """
-    root = f"{warehouse.root}/_targets"
+    root = warehouse.targets_root
     targets = L.distinct_targets(launches)
     layout = T.StructType([T.StructField("database", T.StringType(), False),
                            T.StructField("output_table", T.StringType(), False)] + SNAPSHOT_SCHEMA.fields)
     parts = ("database", "output_table", "dt")
-    specs = [TableSpec(warehouse.prefix + d, t,
-                       f"{root}/database={_escape_partition_value(d)}/output_table={_escape_partition_value(t)}",
-                       SNAPSHOT_SCHEMA, SNAPSHOT_PARTITIONS) for d, t in targets]
+    specs = [warehouse.target(d, t) for d, t in targets]
     # A target is new when its folder does not exist yet; the folder, not the
     # catalog, is the record that outlives a session restart.
     new = [(d, t) for (d, t), s in zip(targets, specs) if not path_exists(spark, s.path)]
@@ -177,5 +181,5 @@ def read_targets(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     layout = T.StructType([T.StructField("bar", T.DoubleType()), T.StructField("foo", T.StringType()),
                            T.StructField("database", T.StringType()),
                            T.StructField("output_table", T.StringType()), T.StructField("dt", T.DateType())])
-    return (spark.read.schema(layout).parquet(f"{warehouse.root}/_targets")
+    return (spark.read.schema(layout).parquet(warehouse.targets_root)
             .select("database", "output_table", "bar", "foo", "dt"))
