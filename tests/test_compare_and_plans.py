@@ -137,3 +137,16 @@ def test_sequence_in_groups_matches_a_plain_window(spark):
                      F.lag("id").over(w).alias("prev_id"), F.lag("v").over(w).alias("prev_v"))
     cols = ["g", "t", "id", "v", "seq", "prev_id", "prev_v"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_partition_pruned_comparison_equals_full_comparison(spark):
+    import random
+    rnd = random.Random(9)
+    days = [dt.date(2024, 1, d) for d in range(1, 11)]
+    base = [(float(rnd.randint(0, 5)), rnd.choice("abc"), rnd.choice(days)) for _ in range(400)]
+    other = list(base[:380]) + [(9.0, "z", days[0]), (float("nan"), "a", days[3]), (None, "b", days[3])]
+    e = spark.createDataFrame(base, SCHEMA)
+    a = spark.createDataFrame(other, SCHEMA)
+    full = sorted((tuple(r) for r in C.compare_tables(e, a).collect()), key=repr)
+    pruned = sorted((tuple(r) for r in C.compare_tables(e, a, partition_col="dt").collect()), key=repr)
+    assert len(full) > 0 and repr(full) == repr(pruned)

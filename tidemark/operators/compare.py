@@ -37,22 +37,38 @@ def copy_count_changes(before: DataFrame, after: DataFrame, name: str = "diff")
             .filter(F.col(name) != 0))
 
 
-def compare_tables(expected: DataFrame, actual: DataFrame) -> DataFrame:
+def compare_tables(expected: DataFrame, actual: DataFrame, partition_col: str | None = None) -> DataFrame:
     """Differing rows of two tables with equal schemas, with both row counts.
 
     ``diff`` is copies in ``actual`` minus copies in ``expected``.  Names and
-    types are checked before any job runs.
+    types are checked before any job runs.  With ``partition_col``, each
+    partition is first fingerprinted on both sides (a small aggregate, no
+    row shuffle) and only partitions whose fingerprint or row count differs
+    go through the row-level comparison, so two mostly equal tables shuffle
+    almost nothing.
     """
     check_same_columns(expected, actual)
     cols = expected.columns
-    signed = (expected.select(*cols, F.lit(-1).cast("bigint").alias("_w"))
-              .unionByName(actual.select(*cols, F.lit(1).cast("bigint").alias("_w"))))
     # The two row counts are one small aggregate, read without any column.
     counts = (expected.select(F.lit(-1).alias("_w"))
               .unionByName(actual.select(F.lit(1).alias("_w")))
               .agg(F.count(F.when(F.col("_w") < 0, 1)).alias("e"),
                    F.count(F.when(F.col("_w") > 0, 1)).alias("a"))
               .first())
+    if partition_col is not None:
+        fe = partition_fingerprints(expected, partition_col).withColumnRenamed("rows", "_er") \
+            .withColumnRenamed("fingerprint", "_ef")
+        fa = partition_fingerprints(actual, partition_col).withColumnRenamed("rows", "_ar") \
+            .withColumnRenamed("fingerprint", "_af")
+        same = (F.col("_er") == F.col("_ar")) & (F.col("_ef") == F.col("_af"))
+        changed = (fe.join(fa, fe[partition_col].eqNullSafe(fa[partition_col]), "full_outer")
+                   .select(F.coalesce(fe[partition_col], fa[partition_col]).alias(partition_col),
+                           F.coalesce(same, F.lit(False)).alias("_same"))
+                   .filter(~F.col("_same")).select(partition_col))
+        expected = expected.join(changed, partition_col, "left_semi")
+        actual = actual.join(changed, partition_col, "left_semi")
+    signed = (expected.select(*cols, F.lit(-1).cast("bigint").alias("_w"))
+              .unionByName(actual.select(*cols, F.lit(1).cast("bigint").alias("_w"))))
     return (signed.groupBy(*cols).agg(F.sum("_w").alias("diff"))
             .filter(F.col("diff") != 0)
             .select(*cols, "diff",

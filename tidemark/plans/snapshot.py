@@ -184,7 +184,7 @@ def compare_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Stored snapshot rows against the production target after the replay."""
     expected = read_table(spark, folder, "snapshot_rows").select("bar", "foo", "dt")
     actual = _target(_replayed(spark, folder), "prod", SNAPSHOT_TABLE)
-    return C.compare_tables(expected, actual)
+    return C.compare_tables(expected, actual, partition_col="dt")
 
 
 def compare_tables_keyed(spark: SparkSession, folder: str) -> DataFrame:
