@@ -49,22 +49,29 @@ def compare_tables(expected: DataFrame, actual: DataFrame, partition_col: str |
     """
     check_same_columns(expected, actual)
     cols = expected.columns
-    # The two row counts are one small aggregate, read without any column.
-    counts = (expected.select(F.lit(-1).alias("_w"))
-              .unionByName(actual.select(F.lit(1).alias("_w")))
-              .agg(F.count(F.when(F.col("_w") < 0, 1)).alias("e"),
-                   F.count(F.when(F.col("_w") > 0, 1)).alias("a"))
-              .first())
-    if partition_col is not None:
+    if partition_col is None:
+        # The two row counts are one small aggregate, read without any column.
+        counts = (expected.select(F.lit(-1).alias("_w"))
+                  .unionByName(actual.select(F.lit(1).alias("_w")))
+                  .agg(F.count(F.when(F.col("_w") < 0, 1)).alias("e"),
+                       F.count(F.when(F.col("_w") > 0, 1)).alias("a"))
+                  .first())
+    else:
         fe = partition_fingerprints(expected, partition_col).withColumnRenamed("rows", "_er") \
             .withColumnRenamed("fingerprint", "_ef")
         fa = partition_fingerprints(actual, partition_col).withColumnRenamed("rows", "_ar") \
             .withColumnRenamed("fingerprint", "_af")
         same = (F.col("_er") == F.col("_ar")) & (F.col("_ef") == F.col("_af"))
-        changed = (fe.join(fa, fe[partition_col].eqNullSafe(fa[partition_col]), "full_outer")
-                   .select(F.coalesce(fe[partition_col], fa[partition_col]).alias(partition_col),
-                           F.coalesce(same, F.lit(False)).alias("_same"))
-                   .filter(~F.col("_same")).select(partition_col))
+        # One row per partition: small, kept in the shared checkpoint folder so
+        # the counts and the list of changed partitions read it, not the tables.
+        per_part = (fe.join(fa, fe[partition_col].eqNullSafe(fa[partition_col]), "full_outer")
+                    .select(F.coalesce(fe[partition_col], fa[partition_col]).alias(partition_col),
+                            F.coalesce("_er", F.lit(0)).alias("_er"), F.coalesce("_ar", F.lit(0)).alias("_ar"),
+                            F.coalesce(same, F.lit(False)).alias("_same"))
+                    .checkpoint(eager=True))
+        counts = per_part.agg(F.coalesce(F.sum("_er"), F.lit(0)).alias("e"),
+                              F.coalesce(F.sum("_ar"), F.lit(0)).alias("a")).first()
+        changed = per_part.filter(~F.col("_same")).select(partition_col)
         expected = expected.join(changed, partition_col, "left_semi")
         actual = actual.join(changed, partition_col, "left_semi")
     signed = (expected.select(*cols, F.lit(-1).cast("bigint").alias("_w"))
