@@ -62,6 +62,7 @@ def test_fingerprints_ignore_order_and_see_changes(spark):
 
 
 def test_allow_lists(spark):
+    # Codes with stray blanks, zeros and case, made up for this test.
     df = spark.createDataFrame([("451", "S201"), (" 451", "S201"), ("0451", "S201"), (None, "S201"),
                                 ("451", "s201"), ("451", None)], "sku string, store string")
     assert B.filter_allow_lists(df, None, None).count() == 6
@@ -82,6 +83,7 @@ def test_run_date_rules(spark):
 
 
 def test_text_parsing_rules(spark):
+    # Deliberately dirty delivery values, made up for this test.
     df = spark.createDataFrame([(" 0451 ", " s201", "1,234.50", "2.0", "20230105"),
                                 ("451", "S201", "N/A", "", "2023-01-05"),
                                 ("451", "S201", "-12", "-3", "20230230"),
@@ -128,7 +130,7 @@ def test_sequence_in_groups_matches_a_plain_window(spark):
     from tidemark.operators.ordering import sequence_in_groups
 
     rnd = random.Random(2)
-    # One hot group of most rows, a few small ones, ties on the first order column.
+    # Rows made up for this test. One hot group of most rows, a few small ones, ties on the first order column.
     rows = [("hot" if i % 10 else f"g{i % 7}", rnd.randint(0, 50), f"r{i:05d}", float(i)) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, t int, id string, v double")
     got = sequence_in_groups(df, "g", ["t", "id"], ["id", "v"], slices=16)

@@ -290,6 +290,7 @@ def test_dev_and_staging_filters_on_sample_transactions(spark):
 
 def test_empty_text_partition_value_fails_the_write(spark, tmp_path):
     spec = TB.TableSpec("tx_" + tmp_path.name.replace("-", "_"), "lines", str(tmp_path / "tx"), TXN_SCHEMA, ("date",))
+    # A line with an empty date text, made up for this test.
     df = spark.createDataFrame([("1", "S1", "1", "1", "")], TXN_SCHEMA)
     with pytest.raises(Exception, match="empty text in partition column date"):
         TB.overwrite_partitions(spark, df, spec)
