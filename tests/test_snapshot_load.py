@@ -217,6 +217,10 @@ def test_snapshot_job_runs_and_logs_once_per_launch(spark, tmp_path):
     assert len(runs) == 1 and runs[0]["metrics"] == {"avg_bar": 2.0}
     assert runs[0]["params"] == {"max_iter": "1000", "learning_rate": "0.1", "tol": "1.0E-4"}
     assert runs[0]["tags"]["execution_date"] == "2023-09-01"
+    # The same launch again: same rows, a second run with its own id.
+    run_snapshot_job(spark, _launch(spark), batches, wh)
+    assert TB.read_by_name(spark, spec).count() == 3
+    assert spark.table(wh.runs().qualified).select("run_id").distinct().count() == 2
 
 
 def test_snapshot_job_rejects_bad_launches_before_writing(spark, tmp_path):

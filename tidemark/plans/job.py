@@ -20,7 +20,7 @@ from tidemark.functions.dates import parse_run_date
 from tidemark.functions.metrics import FALLBACK_MEAN
 from tidemark.operators import launches as L
 from tidemark.operators.batch import stamp_execution_date
-from tidemark.operators.runs import RUN_SCHEMA, append_runs, launch_run_records, run_table
+from tidemark.operators.runs import RUN_SCHEMA, append_runs, launch_run_records, new_run_token, run_table
 from tidemark.operators.schema import enforce_schema
 from tidemark.operators.tables import TableSpec, overwrite_partitions, register_table
 from tidemark.sources.tables import SNAPSHOT_PARTITIONS, SNAPSHOT_SCHEMA
@@ -74,7 +74,8 @@ def run_snapshot_job(spark: SparkSession, launch: DataFrame, batches: DataFrame,
     environment or date is rejected before anything is written; a null
     label fails the write and leaves the table as it was, and then no run is
     recorded.  The batch mean is observed during the write itself, so the
-    batch is read once.  Rerunning the same launch leaves the same table.
+    batch is read once.  Rerunning the same launch leaves the same table and
+    records one more run.
     """
     rows = launch.limit(2).collect()
     if len(rows) != 1:
@@ -97,8 +98,10 @@ def run_snapshot_job(spark: SparkSession, launch: DataFrame, batches: DataFrame,
     overwrite_partitions(spark, observed, target.with_schema(SNAPSHOT_SCHEMA))
     m = obs.get
     avg = FALLBACK_MEAN if not m.get("values") else m["mean"]
+    # Every call is a new run, also for a launch or date run before; the
+    # token is fixed for this call, so a retried task writes the same id.
     record = launch_run_records(
-        launch, token=_token(warehouse.runs().path),
+        launch, token=new_run_token(),
         metrics={"avg_bar": F.lit(avg)},
         extra_tags={"execution_date": F.lit(run_date.isoformat())})
     append_runs(spark, record, warehouse.runs())
