@@ -152,3 +152,13 @@ def test_partition_pruned_comparison_equals_full_comparison(spark):
     full = sorted((tuple(r) for r in C.compare_tables(e, a).collect()), key=repr)
     pruned = sorted((tuple(r) for r in C.compare_tables(e, a, partition_col="dt").collect()), key=repr)
     assert len(full) > 0 and repr(full) == repr(pruned)
+
+
+def test_partition_differences_count_rows_both_ways(spark):
+    a = spark.createDataFrame([(1.0, "a", D), (1.0, "a", D), (float("nan"), "b", D),
+                               (2.0, "c", dt.date(2024, 1, 2))], SCHEMA)
+    b = spark.createDataFrame([(1.0, "a", D), (float("nan"), "b", D), (None, "x", D),
+                               (2.0, "c", dt.date(2024, 1, 2)), (3.0, "d", dt.date(2024, 1, 3))], SCHEMA)
+    got = {r["dt"]: (r["rows_a"], r["rows_b"], r["differing"])
+           for r in C.partition_differences(a, b, "dt").collect()}
+    assert got == {D: (3, 3, 2), dt.date(2024, 1, 2): (1, 1, 0), dt.date(2024, 1, 3): (0, 1, 1)}

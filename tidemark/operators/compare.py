@@ -83,6 +83,36 @@ def compare_tables(expected: DataFrame, actual: DataFrame, partition_col: str |
                     F.lit(counts["a"]).cast("bigint").alias("actual_rows")))
 
 
+def partition_differences(a: DataFrame, b: DataFrame, partition_col: str) -> DataFrame:
+    """Per partition value on either side: rows of each side and how many rows differ.
+
+    ``differing`` is the sum over distinct rows of the absolute difference
+    of copy counts (null equal to null, NaN equal to NaN).  Partitions whose
+    fingerprints and row counts agree are settled from those small
+    aggregates with ``differing`` 0; only the others are compared row by row.
+    """
+    check_same_columns(a, b)
+    cols = a.columns
+    fa = partition_fingerprints(a, partition_col).toDF(partition_col, "rows_a", "_fa")
+    fb = partition_fingerprints(b, partition_col).toDF(partition_col, "rows_b", "_fb")
+    same = (F.col("rows_a") == F.col("rows_b")) & (F.col("_fa") == F.col("_fb"))
+    per_part = (fa.join(fb, fa[partition_col].eqNullSafe(fb[partition_col]), "full_outer")
+                .select(F.coalesce(fa[partition_col], fb[partition_col]).alias(partition_col),
+                        F.coalesce("rows_a", F.lit(0)).cast("bigint").alias("rows_a"),
+                        F.coalesce("rows_b", F.lit(0)).cast("bigint").alias("rows_b"),
+                        F.coalesce(same, F.lit(False)).alias("_same"))
+                .checkpoint(eager=True))
+    changed = per_part.filter(~F.col("_same")).select(partition_col)
+    side = (a.join(changed, partition_col, "left_semi").select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+            .unionByName(b.join(changed, partition_col, "left_semi")
+                         .select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
+    detail = (side.groupBy(*cols).agg(F.sum("_a").alias("_ca"), F.sum("_b").alias("_cb"))
+              .groupBy(partition_col).agg(F.sum(F.abs(F.col("_ca") - F.col("_cb"))).alias("_d")))
+    return (per_part.join(detail, per_part[partition_col].eqNullSafe(detail[partition_col]), "left")
+            .select(per_part[partition_col], "rows_a", "rows_b",
+                    F.coalesce(F.col("_d"), F.lit(0)).cast("bigint").alias("differing")))
+
+
 def compare_keyed(expected: DataFrame, actual: DataFrame, keys: Sequence[str], value: str,
                   flag: str | None = None, atol: float = 1e-6, rtol: float = 1e-3) -> DataFrame:
     """Rows of two keyed tables that do not match within a tolerance.

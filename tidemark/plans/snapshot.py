@@ -196,17 +196,16 @@ def compare_tables_keyed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_env_targets(spark: SparkSession, folder: str, table: str = SNAPSHOT_TABLE) -> DataFrame:
-    """Staging against production copies of a target after the replay, date by date."""
-    state = _replayed(spark, folder).filter(
-        F.col("database").isin("staging", "prod") & (F.col("output_table") == table))
-    side_a = F.col("database") == "staging"
-    per_row = state.groupBy("dt", "bar", "foo").agg(
-        F.count_if(side_a).alias("a"), F.count_if(~side_a).alias("b"))
-    return (per_row.groupBy("dt").agg(
-                F.sum("a").cast("bigint").alias("rows_a"),
-                F.sum("b").cast("bigint").alias("rows_b"),
-                F.sum(F.abs(F.col("a") - F.col("b"))).cast("bigint").alias("differing"))
-            .withColumn("same", F.col("differing") == 0))
+    """Staging against production copies of a target after the replay, date by date.
+
+    The replayed targets are materialised once, as stored targets would be;
+    equal dates are then settled from per-date fingerprints and only dates
+    that differ are compared row by row.
+    """
+    state = TB.stage(_replayed(spark, folder).filter(
+        F.col("database").isin("staging", "prod") & (F.col("output_table") == table)))
+    diffs = C.partition_differences(_target(state, "staging", table), _target(state, "prod", table), "dt")
+    return diffs.withColumn("same", F.col("differing") == 0)
 
 
 # ---- the same results stated in SQL over the delivered tables ---------------
