@@ -311,3 +311,33 @@ def test_single_job_and_replay_share_targets(spark, tmp_path):
     assert rows_of(read_targets(spark, wh)) == [("dev", "sample_data", 10.0, "a", GOLDEN_DAY),
                                                 ("dev", "sample_data", 20.0, "b", dt.date(2023, 9, 8))]
     assert spark.table(wh.runs().qualified).count() == 2
+
+
+def test_evolved_schema_survives_a_new_session(spark, tmp_path):
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    spec = spec_at(tmp_path)
+    TB.register_table(spark, spec)
+    TB.overwrite_partitions(spark, B.stamp_execution_date(golden(spark), "2023-09-01"), spec)
+    v2 = T.StructType(SNAPSHOT_SCHEMA.fields[:2] + [T.StructField("weight", T.IntegerType(), True)]
+                      + SNAPSHOT_SCHEMA.fields[2:])
+    batch = spark.createDataFrame([(7.0, "new", 3, None)], "bar double, foo string, weight int, dt date")
+    TB.evolve_schema(spark, B.stamp_execution_date(batch, "2023-09-08"), spec.with_schema(v2))
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).resolve().parents[1])!r})
+from pyspark.sql import SparkSession
+from tidemark.operators import tables as TB
+from tidemark.sources.tables import SNAPSHOT_SCHEMA
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate())
+spec = TB.TableSpec("fresh", "sample_data", {spec.path!r}, SNAPSHOT_SCHEMA, ("dt",))
+TB.register_table(spark, spec)
+rows = sorted((r["foo"], r["weight"]) for r in spark.table(spec.qualified).collect())
+print("ROWS", rows)
+"""
+    out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
+    line = [ln for ln in out.stdout.splitlines() if ln.startswith("ROWS")]
+    assert line, out.stderr[-2000:]
+    assert line[0] == "ROWS [('bar', None), ('baz', None), ('foo', None), ('new', 3)]"
