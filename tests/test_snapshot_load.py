@@ -341,3 +341,10 @@ print("ROWS", rows)
     line = [ln for ln in out.stdout.splitlines() if ln.startswith("ROWS")]
     assert line, out.stderr[-2000:]
     assert line[0] == "ROWS [('bar', None), ('baz', None), ('foo', None), ('new', 3)]"
+
+
+def test_register_accepts_another_spelling_of_the_same_location(spark, tmp_path):
+    spec = spec_at(tmp_path)
+    TB.register_table(spark, spec)
+    same = TB.TableSpec(spec.database, spec.name, "file://" + spec.path, SNAPSHOT_SCHEMA, ("dt",))
+    TB.register_table(spark, same)

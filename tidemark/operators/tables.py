@@ -17,6 +17,7 @@ Parquet has no transaction log: one writer per table is assumed.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,9 @@ def _exists(spark: SparkSession, spec: TableSpec) -> bool:
 
 
 def _normalise(path: str) -> str:
+    """One spelling per local path: ``file:/x``, ``file:///x`` and ``/x`` agree."""
     p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+    return re.sub(r"^file:/*", "/", p)
 
 
 def _stored_schema(spark: SparkSession, spec: TableSpec) -> T.StructType:
