@@ -87,6 +87,7 @@ def contract_ddl(contracts: DataFrame) -> DataFrame:
     f = _fields(contracts)
     col = F.concat(F.col("field_name"), F.lit(" "), F.upper("field_type"),
                    F.when(~F.col("nullable"), F.lit(" NOT NULL")).otherwise(F.lit("")))
+    # A group is one contract version's fields: a few dozen at most.
     ordered = F.sort_array(F.collect_list(F.struct("position", col.alias("ddl"), "field_name", "is_partition")))
     return (f.groupBy("table_name", "version").agg(ordered.alias("_f"))
             .select("table_name", "version",
