@@ -28,9 +28,37 @@ def check_same_columns(expected: DataFrame, actual: DataFrame) -> None:
         )
 
 
-def copy_count_changes(before: DataFrame, after: DataFrame, name: str = "diff") -> DataFrame:
-    """One row per distinct row whose number of copies differs: ``after - before``."""
+def changed_partitions(a: DataFrame, b: DataFrame, partition_col: str) -> DataFrame:
+    """Per partition value on either side: row counts and whether the two sides agree.
+
+    Agreement is decided from order-free fingerprints and row counts, small
+    aggregates that move no rows.  The result has one row per partition and
+    is kept in the shared checkpoint folder, so later steps read it instead
+    of recomputing both tables.
+    """
+    fa = partition_fingerprints(a, partition_col).toDF(partition_col, "rows_a", "_fa")
+    fb = partition_fingerprints(b, partition_col).toDF(partition_col, "rows_b", "_fb")
+    same = (F.col("rows_a") == F.col("rows_b")) & (F.col("_fa") == F.col("_fb"))
+    return (fa.join(fb, fa[partition_col].eqNullSafe(fb[partition_col]), "full_outer")
+            .select(F.coalesce(fa[partition_col], fb[partition_col]).alias(partition_col),
+                    F.coalesce("rows_a", F.lit(0)).cast("bigint").alias("rows_a"),
+                    F.coalesce("rows_b", F.lit(0)).cast("bigint").alias("rows_b"),
+                    F.coalesce(same, F.lit(False)).alias("same"))
+            .checkpoint(eager=True))
+
+
+def copy_count_changes(before: DataFrame, after: DataFrame, name: str = "diff",
+                       partition_col: str | None = None) -> DataFrame:
+    """One row per distinct row whose number of copies differs: ``after - before``.
+
+    With ``partition_col``, only partitions whose fingerprints differ are
+    compared row by row.
+    """
     cols = before.columns
+    if partition_col is not None:
+        changed = changed_partitions(before, after, partition_col).filter(~F.col("same")).select(partition_col)
+        before = before.join(changed, partition_col, "left_semi")
+        after = after.join(changed, partition_col, "left_semi")
     signed = (before.select(*cols, F.lit(-1).cast("bigint").alias("_w"))
               .unionByName(after.select(*cols, F.lit(1).cast("bigint").alias("_w"))))
     return (signed.groupBy(*cols).agg(F.sum("_w").alias(name))
@@ -57,21 +85,10 @@ def compare_tables(expected: DataFrame, actual: DataFrame, partition_col: str |
                        F.count(F.when(F.col("_w") > 0, 1)).alias("a"))
                   .first())
     else:
-        fe = partition_fingerprints(expected, partition_col).withColumnRenamed("rows", "_er") \
-            .withColumnRenamed("fingerprint", "_ef")
-        fa = partition_fingerprints(actual, partition_col).withColumnRenamed("rows", "_ar") \
-            .withColumnRenamed("fingerprint", "_af")
-        same = (F.col("_er") == F.col("_ar")) & (F.col("_ef") == F.col("_af"))
-        # One row per partition: small, kept in the shared checkpoint folder so
-        # the counts and the list of changed partitions read it, not the tables.
-        per_part = (fe.join(fa, fe[partition_col].eqNullSafe(fa[partition_col]), "full_outer")
-                    .select(F.coalesce(fe[partition_col], fa[partition_col]).alias(partition_col),
-                            F.coalesce("_er", F.lit(0)).alias("_er"), F.coalesce("_ar", F.lit(0)).alias("_ar"),
-                            F.coalesce(same, F.lit(False)).alias("_same"))
-                    .checkpoint(eager=True))
-        counts = per_part.agg(F.coalesce(F.sum("_er"), F.lit(0)).alias("e"),
-                              F.coalesce(F.sum("_ar"), F.lit(0)).alias("a")).first()
-        changed = per_part.filter(~F.col("_same")).select(partition_col)
+        per_part = changed_partitions(expected, actual, partition_col)
+        counts = per_part.agg(F.coalesce(F.sum("rows_a"), F.lit(0)).alias("e"),
+                              F.coalesce(F.sum("rows_b"), F.lit(0)).alias("a")).first()
+        changed = per_part.filter(~F.col("same")).select(partition_col)
         expected = expected.join(changed, partition_col, "left_semi")
         actual = actual.join(changed, partition_col, "left_semi")
     signed = (expected.select(*cols, F.lit(-1).cast("bigint").alias("_w"))
@@ -93,16 +110,8 @@ def partition_differences(a: DataFrame, b: DataFrame, partition_col: str) -> Dat
     """
     check_same_columns(a, b)
     cols = a.columns
-    fa = partition_fingerprints(a, partition_col).toDF(partition_col, "rows_a", "_fa")
-    fb = partition_fingerprints(b, partition_col).toDF(partition_col, "rows_b", "_fb")
-    same = (F.col("rows_a") == F.col("rows_b")) & (F.col("_fa") == F.col("_fb"))
-    per_part = (fa.join(fb, fa[partition_col].eqNullSafe(fb[partition_col]), "full_outer")
-                .select(F.coalesce(fa[partition_col], fb[partition_col]).alias(partition_col),
-                        F.coalesce("rows_a", F.lit(0)).cast("bigint").alias("rows_a"),
-                        F.coalesce("rows_b", F.lit(0)).cast("bigint").alias("rows_b"),
-                        F.coalesce(same, F.lit(False)).alias("_same"))
-                .checkpoint(eager=True))
-    changed = per_part.filter(~F.col("_same")).select(partition_col)
+    per_part = changed_partitions(a, b, partition_col)
+    changed = per_part.filter(~F.col("same")).select(partition_col)
     side = (a.join(changed, partition_col, "left_semi").select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
             .unionByName(b.join(changed, partition_col, "left_semi")
                          .select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))

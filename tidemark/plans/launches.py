@@ -88,7 +88,8 @@ def launch_change_diff(spark: SparkSession, folder: str, launch_id: int | None =
     lid = last_effective_launch(launches, batches) if launch_id is None else launch_id
     one = launches.filter(F.col("launch_id") == F.lit(lid))
     after = L.replay_state(one, batches, seed).select("bar", "foo", "dt")
-    return C.copy_count_changes(seed, after, "change")
+    # The launch changes at most its run date: only that date is compared row by row.
+    return C.copy_count_changes(seed, after, "change", partition_col="dt")
 
 
 def replay_launches(spark: SparkSession, folder: str) -> DataFrame:
