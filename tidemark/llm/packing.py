@@ -17,10 +17,12 @@ its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import WordTable, numbered, text_groups
+from tidemark.llm.shared import TokenTable, numbered, text_groups
 from tidemark.sources.tables import read_table
 
 CAPACITY = 2048
@@ -40,23 +42,44 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+@lru_cache(maxsize=1)
+def _token_table(tokenizer: str) -> TokenTable:
+    """The distinct words that this Python process has tokenized, kept from one task to the next."""
+    from tokenizers import Tokenizer
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    model = Tokenizer.from_str(tokenizer)
+    return TokenTable(lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)])
+
+
+def spaced_words(text: str) -> list[str]:
+    """Cut a text at blanks and line ends, for a tokenizer that ignores case and white space.
+
+    Commas and full stops after a word are cut off as well, and letters
+    lowered, where the tokenizer would do just that; so more words are alike.
+    """
+    text = text.replace("\n", " ")
+    try:
+        text.encode("latin-1")  # elsewhere, lower case can add marks that join with punctuation
+    except UnicodeEncodeError:
+        return text.split(" ")
+    text = text.lower()
+    if not re.search(r"(?:[^\w ]|_)[.,] ", text):
+        text = text.replace(", ", " , ").replace(". ", " . ")
+    return text.split(" ")
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id`` and cut those over ``capacity`` ids into pieces.
 
-    ``tokenizer`` is the JSON text of a tokenizer that treats white space as
-    a word boundary only; each distinct word is then tokenized once per table
-    of words.  Null and empty texts give one piece with the end id alone.
+    ``tokenizer`` is the JSON text of a tokenizer that lowers its input,
+    drops white space and keeps runs of letters apart from punctuation; each
+    distinct word is then tokenized once and its ids are used again.  Null
+    and empty texts give one piece with the end id alone.
     """
-    def encode_with(pieces: str):
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_str(pieces)
-        return lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(encode_with(tokenizer))
+        table = _token_table(tokenizer)
         for rows, texts in text_groups(batches):
-            ids, bounds = table.ids_of([text.replace("\n", " ").split(" ") for text in texts])
+            ids, bounds = table.ids_of([spaced_words(text) for text in texts])
             out = []
             for doc_id, start, end in zip(rows.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
                 own = np.append(ids[start:end], end_id).astype("<u4")

@@ -2,8 +2,8 @@
 
 In the vocabularies meant here a piece has the white-space marker at its
 start only, so no piece crosses from one marked word into the next and a
-text's ids are those of its marked words in order.  Every task keeps a table
-of the distinct marked words it has met, segments each once, and joins the
+text's ids are those of its marked words in order.  Every Python
+process keeps a table of the distinct marked words it has met, segments each once, and joins the
 ids back by position.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.packing import tokenizer_file
-from tidemark.llm.shared import WordTable, text_groups
+from tidemark.llm.shared import TokenTable, text_groups
 from tidemark.sources.tables import read_table
 
 MARK = "▁"
@@ -48,6 +49,16 @@ def check_model(processor) -> None:
         raise ValueError("the model normalises texts, so words can't be segmented on their own")
 
 
+@lru_cache(maxsize=1)
+def _segmenter(model: bytes):
+    """The processor and the table of marked words that this Python process has segmented."""
+    from sentencepiece import SentencePieceProcessor
+    processor = SentencePieceProcessor(model_proto=model)
+    lone = [processor.piece_to_id(MARK)]  # a marker with no word after it
+    return processor, TokenTable(lambda words: [
+        ids if word else lone for word, ids in zip(words, processor.encode(words, num_threads=1))])
+
+
 def encode_decode(docs: DataFrame, model: bytes) -> DataFrame:
     """Encode whole texts with an end id and decode the ids again: doc_id, ids, decoded.
 
@@ -55,14 +66,11 @@ def encode_decode(docs: DataFrame, model: bytes) -> DataFrame:
     texts equal those of the library on the whole text.  Null texts count as
     empty, which gives the end id alone and an empty decoded text.
     """
-    from sentencepiece import SentencePieceProcessor
-    check_model(SentencePieceProcessor(model_proto=model))
+    check_model(_segmenter(model)[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = SentencePieceProcessor(model_proto=model)
-        lone, end = [processor.piece_to_id(MARK)], np.int32(processor.eos_id())
-        table = WordTable(lambda words: [ids if word else lone for word, ids in
-                                         zip(words, processor.encode(words, num_threads=1))])
+        processor, table = _segmenter(model)
+        end = np.int32(processor.eos_id())
         for rows, texts in text_groups(batches):
             ids, bounds = table.ids_of([marked_words(text) for text in texts])
             ids = np.insert(ids, bounds[1:], end)

@@ -44,50 +44,89 @@ def text_groups(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 class WordTable(dict):
-    """Numbers distinct words as they are met, with the token ids of each.
+    """Numbers distinct words as they are met, so that work on a word is done once.
 
-    ``encode`` turns a list of new words into a list of id lists.  The table
-    starts anew once it holds ``limit`` characters, so it stays small however
-    many words a task meets; results don't depend on that.
+    Subclasses keep what they compute per word in arrays, by word number:
+    ``learn`` adds new words and ``keep`` reduces the arrays to some of them.
+    Beyond ``limit`` words, the table forgets those met once since it last
+    did so; this bounds its memory and doesn't alter results.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 6_000_000):
-        super().__init__()
-        self.encode, self.limit = encode, limit
-        self._reset()
+    limit = 400_000
 
-    def _reset(self) -> None:
-        self.clear()
+    def __init__(self) -> None:
+        super().__init__()
         self.new: list[str] = []
-        self.held = 0
-        self.ids = np.empty(0, np.int32)
-        self.starts = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def learn(self, new: list[str]) -> None:
+        raise NotImplementedError
+
+    def keep(self, numbers: np.ndarray) -> None:
+        raise NotImplementedError
 
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self)
         self.new.append(word)
         return number
 
+    def codes(self, texts: list[list[str]]) -> np.ndarray:
+        """The word numbers of all texts, end to end."""
+        if len(self) > self.limit:
+            self._forget()
+        codes = np.fromiter((self[word] for words in texts for word in words), np.int64)
+        for at in range(0, len(self.new), 20_000):
+            self.learn(self.new[at:at + 20_000])
+        self.new = []
+        uses = np.bincount(codes, minlength=len(self))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
+        return codes
+
+    def _forget(self) -> None:
+        numbers = np.flatnonzero(self.uses > 1)
+        if len(numbers) > self.limit // 2:
+            numbers = numbers[:0]
+        stay = np.zeros(len(self), bool)
+        stay[numbers] = True
+        words = [word for word, stays in zip(self, stay.tolist()) if stays]
+        self.clear()
+        self.update(zip(words, range(len(words))))
+        self.uses = self.uses[numbers] // 2
+        self.keep(numbers)
+
+
+class TokenTable(WordTable):
+    """The ids of each distinct word; ``encode`` turns a list of words into a list of id lists."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        super().__init__()
+        self.encode = encode
+        self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def learn(self, new: list[str]) -> None:
+        lists = self.encode(new)
+        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+        flat = np.fromiter((i for ids in lists for i in ids), np.int32, int(lengths.sum()))
+        self.ids = np.concatenate([self.ids, flat])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+
+    def keep(self, numbers: np.ndarray) -> None:
+        self.ids, ends = self.gather(numbers)
+        self.starts = np.concatenate([[0], ends])
+
+    def gather(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in ``codes``, end to end, and where each word's ids end."""
+        lengths = self.starts[codes + 1] - self.starts[codes]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[codes] - (ends - lengths), lengths)
+        return self.ids[places + np.arange(len(places))], ends
+
     def ids_of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of texts given as lists of words, end to end, and where each text starts and ends."""
-        if self.held > self.limit:
-            self._reset()
+        ids, ends = self.gather(self.codes(texts))
         per_text = np.fromiter(map(len, texts), np.int64, len(texts))
-        codes = np.fromiter((self[word] for words in texts for word in words), np.int64, int(per_text.sum()))
-        if self.new:
-            lists = self.encode(self.new)
-            lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-            flat = np.fromiter((i for ids in lists for i in ids), np.int32, int(lengths.sum()))
-            self.ids = np.concatenate([self.ids, flat])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-            self.held += sum(map(len, self.new)) + 8 * len(self.new)
-            self.new = []
-        lengths = self.starts[codes + 1] - self.starts[codes]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        places = np.repeat(self.starts[codes] - (ends - lengths), lengths) + np.arange(total)
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])]
-        return self.ids[places], bounds
+        return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])]
 
 
 def numbered(df: DataFrame, group: str, label: str) -> DataFrame:
