@@ -2,9 +2,9 @@
 
 In the vocabularies meant here a piece has the white-space marker at its
 start only, so no piece crosses from one marked word into the next and a
-text's ids are those of its marked words in order.  Every Python
-process keeps a table of the distinct marked words it has met, segments each once, and joins the
-ids back by position.
+text's ids are those of its marked words in order.  Every Python process keeps
+a table of the distinct marked words it has met, segments each once, and joins
+the ids back by position.
 """
 
 from __future__ import annotations

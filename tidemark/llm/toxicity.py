@@ -7,7 +7,7 @@ reads every window in both directions, attention pools its states, and a
 logistic output scores the window.  A text scores as its worst window.
 
 The network is small and trained in numpy on labelled documents; each
-distinct word's input is computed once per task.
+distinct word's input is computed once and kept while the task lasts.
 """
 
 from __future__ import annotations
@@ -336,6 +336,16 @@ def score_texts(docs: DataFrame, net: Network) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, score double")
 
 
+def without_toxic(docs: DataFrame, net: Network, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose whole text scores below ``limit``, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(net)
+        for rows, texts in text_groups(batches, chars=1_000_000):
+            yield rows.filter(pa.array(scorer(texts) < limit))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """One document in five is never learned from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
