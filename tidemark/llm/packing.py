@@ -125,36 +125,36 @@ def _largest(lengths: list[int], at_most: int) -> int | None:
     return lengths[at - 1] if at else None
 
 
-def dominating_set(counts: dict[int, int], lengths: list[int], longest: int, capacity: int) -> list[int] | None:
-    """The set of lengths to fix with ``longest``, or None where none provably dominates.
+def dominating_set(counts: dict[int, int], lengths: list[int], length: int, capacity: int) -> list[int] | None:
+    """The set of lengths to fix with a piece of ``length``, or None where none provably dominates.
 
-    ``lengths`` are the sorted lengths left, ``longest`` is the largest of
-    them.  A set dominates another if the other's pieces can be swapped
-    against its own without any sequence overflowing.
+    ``lengths`` are the sorted lengths of all pieces not yet placed.  A set
+    dominates another if the other's pieces can be swapped against its own
+    without any sequence overflowing.
     """
-    room = capacity - longest
-    others = lengths if counts[longest] > 1 else lengths[:-1]
+    room = capacity - length
+    others = lengths if counts[length] > 1 else [n for n in lengths if n != length]
     best = _largest(others, room)
     if best is None:
-        return [longest]
-    least = [n for n in others[:3] for _ in range(min(3, counts[n] - (n == longest)))][:3]
+        return [length]
+    least = [n for n in others[:3] for _ in range(min(3, counts[n] - (n == length)))][:3]
     if best == room or len(least) < 2 or least[0] + least[1] > room:
-        return [longest, best]  # an exact fit, or only one more piece fits
+        return [length, best]  # an exact fit, or only one more piece fits
     if len(least) == 3 and sum(least) <= room:
         return None
     # At most two more pieces fit: the best single piece or the best pair may dominate.
     pairs = []
     for larger in others[:bisect_left(others, room)]:
         smaller = _largest(others, min(room - larger, larger))
-        if smaller == larger and counts[larger] - (larger == longest) < 2:
+        if smaller == larger and counts[larger] - (larger == length) < 2:
             smaller = _largest(others, larger - 1)
         if smaller is not None:
             pairs.append((larger + smaller, larger, smaller))
     total, larger, smaller = max(pairs)
     if best >= total:
-        return [longest, best]
+        return [length, best]
     if larger == best and smaller == max(p[2] for p in pairs):
-        return [longest, larger, smaller]
+        return [length, larger, smaller]
     return None
 
 
@@ -165,24 +165,20 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> tuple[np
     number of pieces.
     """
     counts = {n: c for n, c in counts.items() if c}
-    plan, rest = _Plan(), {}
-    lengths = sorted(counts)
-    while lengths:
-        longest = lengths[-1]
-        chosen = dominating_set(counts, lengths, longest, capacity)
-        if chosen is None:
-            rest[longest] = counts.pop(longest)
-            lengths.pop()
-            continue
-        times = min(counts[n] // chosen.count(n) for n in chosen)
-        if len(chosen) == 3:
-            times = 1  # which pair is best may change with every piece taken
-        plan.close(chosen, times)
-        for n in set(chosen):
-            counts[n] -= times * chosen.count(n)
-            if not counts[n]:
-                del counts[n]
-                lengths.pop(bisect_left(lengths, n))
+    plan, lengths, fixed = _Plan(), sorted(counts), True
+    while fixed:
+        fixed = False
+        for length in sorted(counts, reverse=True):
+            while length in counts and (chosen := dominating_set(counts, lengths, length, capacity)):
+                fixed = True
+                # With three pieces, which pair is best may change with every piece taken.
+                times = min(counts[n] // chosen.count(n) for n in chosen) if len(chosen) < 3 else 1
+                plan.close(chosen, times)
+                for n in set(chosen):
+                    counts[n] -= times * chosen.count(n)
+                    if not counts[n]:
+                        del counts[n]
+                        lengths.pop(bisect_left(lengths, n))
 
     # Best-fit decreasing on what is left: open sequences by the room they have.
     rooms: list[int] = []
@@ -194,8 +190,8 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> tuple[np
                 insort(rooms, room)
             opened[room].append((first, sequences))
 
-    for length in sorted(rest, reverse=True):
-        left = rest[length]
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
         while left:
             at = bisect_left(rooms, length)
             if at < len(rooms):
