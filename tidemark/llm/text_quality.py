@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import text_groups
+from tidemark.llm.shared import staged, text_groups
 from tidemark.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -120,34 +120,31 @@ def score_quality(docs: DataFrame, limit: int = MAX_TRAINING_DOCS) -> DataFrame:
     by all texts; the scorer learns from at most ``limit`` of them.
     """
     votes = labellers()
-    names = list(votes)
-    judged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                         F.concat_ws(",", *[v.cast("string") for v in votes.values()]).alias("votes"))
-    # At most 3 patterns per labeller to the power of their number.
+    judged = staged(docs.select("doc_id", F.concat_ws(",", *[v.cast("string") for v in votes.values()]).alias("votes")),
+                    "labeller_votes")
+    # At most 3 votes to the power of the number of labellers.
     found = {r["votes"]: r["count"] for r in judged.groupBy("votes").count().collect()}
-    patterns = np.array([list(map(int, p.split(","))) for p in found], np.int64).reshape(-1, len(names))
+    patterns = np.array([list(map(int, p.split(","))) for p in found], np.int64).reshape(-1, len(votes))
     posterior = dict(zip(found, fit_labellers(patterns, np.array(list(found.values()), float)).tolist())) if found else {}
 
-    sample = judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("text", "votes").collect()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    drawn = judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    sample = texts.join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     weights, bias = train_scorer([r["text"] for r in sample], [posterior[r["votes"]] for r in sample])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_groups(batches):
-            scores = np.empty(len(texts))
-            for n, (hashed, size) in enumerate(hashed_shares(texts)):
-                counts = np.bincount(hashed, minlength=BUCKETS) if size > BUCKETS // 4 else None
-                if counts is None:
-                    own, counts = np.unique(hashed, return_counts=True)
-                    scores[n] = np.sqrt(counts / size) @ weights[own]
-                else:
-                    scores[n] = np.sqrt(counts / size) @ weights
+        for rows, group in text_groups(batches):
+            scores = np.empty(len(group))
+            for n, (hashed, size) in enumerate(hashed_shares(group)):
+                own, counts = np.unique(hashed, return_counts=True)
+                scores[n] = np.sqrt(counts / size) @ weights[own]
             scores = 1 / (1 + np.exp(-np.clip(scores + bias, -50, 50)))
-            voted = np.array([posterior[v] for v in rows.column("votes").to_pylist()])
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(voted), pa.array(scores), pa.array(voted + scores >= 1)],
-                names=["doc_id", "posterior", "score", "keep"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 
-    return judged.mapInArrow(run, "doc_id bigint, posterior double, score double, keep boolean")
+    scored = texts.mapInArrow(run, "doc_id bigint, score double")
+    believed = docs.sparkSession.createDataFrame(list(posterior.items()), "votes string, posterior double")
+    return (scored.join(judged.dropDuplicates(["doc_id"]).join(F.broadcast(believed), "votes"), "doc_id")
+            .select("doc_id", "posterior", "score", (F.col("posterior") + F.col("score") >= 1).alias("keep")))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
