@@ -78,7 +78,7 @@ def test_quantile_sketch_branch_for_large_groups(spark):
     rnd = random.Random(5)
     rows = [("big", rnd.random()) for _ in range(3000)] + [("small", float(i)) for i in range(1, 20)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in group_quantiles(df, "g", "v", [0.5, 0.95], ["p50", "p95"], exact_up_to=100).collect()}
+    got = {r["g"]: r for r in group_quantiles(df, "g", "v", [0.5, 0.95], ["p50", "p95"], slices=5).collect()}
     big = sorted(v for g, v in rows if g == "big")
     for q, col in ((0.5, "p50"), (0.95, "p95")):
         rank = big.index(got["big"][col]) + 1

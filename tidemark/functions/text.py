@@ -14,9 +14,9 @@ from tidemark.functions.dates import sale_date_from_text
 
 # An optional minus, digits (plain, or grouped by commas in threes), then an
 # optional decimal point with one or two digits.
-AMOUNT_PATTERN = r"^-?(\d+|\d{1,3}(,\d{3})+)(\.\d{1,2})?$"
+AMOUNT_PATTERN = r"^-?(\d+|\d{1,3}(,\d{3})+)(\.\d{1,2})?\z"
 # An optional minus and digits, optionally followed by a point and zeros only.
-COUNT_PATTERN = r"^-?\d+(\.0+)?$"
+COUNT_PATTERN = r"^-?\d+(\.0+)?\z"
 
 TXN_FIELDS = ("sku", "store", "sales", "units", "date")
 
@@ -50,7 +50,7 @@ def parse_amount(c: Column | str) -> Column:
 def parse_count(c: Column | str) -> Column:
     """Parse a unit count such as ``-2`` or ``2.0`` into an int."""
     t = blank_to_null(c)
-    whole = F.regexp_replace(t, r"\.0+$", "")
+    whole = F.regexp_replace(t, r"\.0+\z", "")
     return F.when(t.rlike(COUNT_PATTERN), whole.try_cast("int"))
 
 

@@ -28,6 +28,12 @@ def check_same_columns(expected: DataFrame, actual: DataFrame) -> None:
         )
 
 
+def _within(df: DataFrame, partitions: DataFrame, partition_col: str) -> DataFrame:
+    """The rows of ``df`` in the given partitions; a null partition matches null."""
+    wanted = partitions.select(F.col(partition_col).alias("_partition"))
+    return df.join(wanted, F.col(partition_col).eqNullSafe(F.col("_partition")), "left_semi")
+
+
 def changed_partitions(a: DataFrame, b: DataFrame, partition_col: str) -> DataFrame:
     """Per partition value on either side: row counts and whether the two sides agree.
 
@@ -57,8 +63,7 @@ def copy_count_changes(before: DataFrame, after: DataFrame, name: str = "diff",
     cols = before.columns
     if partition_col is not None:
         changed = changed_partitions(before, after, partition_col).filter(~F.col("same")).select(partition_col)
-        before = before.join(changed, partition_col, "left_semi")
-        after = after.join(changed, partition_col, "left_semi")
+        before, after = _within(before, changed, partition_col), _within(after, changed, partition_col)
     signed = (before.select(*cols, F.lit(-1).cast("bigint").alias("_w"))
               .unionByName(after.select(*cols, F.lit(1).cast("bigint").alias("_w"))))
     return (signed.groupBy(*cols).agg(F.sum("_w").alias(name))
@@ -89,8 +94,7 @@ def compare_tables(expected: DataFrame, actual: DataFrame, partition_col: str |
         counts = per_part.agg(F.coalesce(F.sum("rows_a"), F.lit(0)).alias("e"),
                               F.coalesce(F.sum("rows_b"), F.lit(0)).alias("a")).first()
         changed = per_part.filter(~F.col("same")).select(partition_col)
-        expected = expected.join(changed, partition_col, "left_semi")
-        actual = actual.join(changed, partition_col, "left_semi")
+        expected, actual = _within(expected, changed, partition_col), _within(actual, changed, partition_col)
     signed = (expected.select(*cols, F.lit(-1).cast("bigint").alias("_w"))
               .unionByName(actual.select(*cols, F.lit(1).cast("bigint").alias("_w"))))
     return (signed.groupBy(*cols).agg(F.sum("_w").alias("diff"))
@@ -112,8 +116,8 @@ def partition_differences(a: DataFrame, b: DataFrame, partition_col: str) -> Dat
     cols = a.columns
     per_part = changed_partitions(a, b, partition_col)
     changed = per_part.filter(~F.col("same")).select(partition_col)
-    side = (a.join(changed, partition_col, "left_semi").select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
-            .unionByName(b.join(changed, partition_col, "left_semi")
+    side = (_within(a, changed, partition_col).select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+            .unionByName(_within(b, changed, partition_col)
                          .select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
     detail = (side.groupBy(*cols).agg(F.sum("_a").alias("_ca"), F.sum("_b").alias("_cb"))
               .groupBy(partition_col).agg(F.sum(F.abs(F.col("_ca") - F.col("_cb"))).alias("_d")))
@@ -170,6 +174,8 @@ def partition_fingerprints(df: DataFrame, partition_col: str = "dt") -> DataFram
             # One bit pattern for NaN; -0.0 and 0.0 are equal values.
             c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
         norm.append(c)
+        if f.nullable:
+            norm.append(F.col(f.name).isNull())  # the hash itself passes over nulls
     row_hash = F.xxhash64(*norm).cast("decimal(20,0)")
     two64 = F.lit("18446744073709551616").cast("decimal(20,0)")
     return (df.groupBy(partition_col)

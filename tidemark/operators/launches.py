@@ -24,10 +24,6 @@ from tidemark.functions.metrics import FALLBACK_MEAN
 
 VALID_ENVS = ("dev", "staging", "prod")
 
-# Distinct targets of a launch table are configuration (environments times
-# tables), so they are few; more than this means a wrong input.
-MAX_TARGETS = 100_000
-
 
 def env_ok(env: Column | str = "env") -> Column:
     """True when the environment is exactly one of the known names."""
@@ -83,10 +79,8 @@ def batch_stats(batches: DataFrame) -> DataFrame:
 
 def with_batch_stats(launches: DataFrame, batches: DataFrame) -> DataFrame:
     """Launch rows joined with the statistics of their batch; empty batches get zeros."""
-    used = launches.select("batch_id").distinct()
-    # Only batches some launch names are measured: the semi join prunes the rest early.
-    stats = batch_stats(batches.join(used, "batch_id", "left_semi"))
-    joined = launches.join(stats, "batch_id", "left")
+    # Batches are measured before the join, so a large one never moves row by row.
+    joined = launches.join(batch_stats(batches), "batch_id", "left")
     zeros = {c: 0 for c in ("rows", "null_foo", "null_bar", "nan_bar", "values")}
     return joined.fillna(zeros).withColumn(
         "avg_bar", F.coalesce(F.col("avg_bar"), F.lit(FALLBACK_MEAN))
@@ -133,27 +127,15 @@ def winning_launches(successful: DataFrame) -> DataFrame:
 
 
 def distinct_targets(launches: DataFrame) -> list[tuple[str, str]]:
-    """The (database, output_table) pairs that launches name; bounded configuration."""
-    rows = (launches.select("database", "output_table").distinct()
-            .limit(MAX_TARGETS + 1).collect())
-    if len(rows) > MAX_TARGETS:
-        raise ValueError(f"more than {MAX_TARGETS} target tables")
+    """The (database, output_table) pairs that launches name: tables to register, one by one."""
+    rows = launches.select("database", "output_table").distinct().collect()
     return sorted((r["database"], r["output_table"]) for r in rows)
 
 
-def seed_for_targets(seed: DataFrame, targets: list[tuple[str, str]]) -> DataFrame:
-    """The seed rows once per target, as (database, output_table, bar, foo, dt).
-
-    Targets are a short literal list, so each seed row is expanded in place
-    by a generator; nothing is joined or shuffled.
-    """
-    if not targets:
-        return seed.select(F.lit(None).cast("string").alias("database"),
-                           F.lit(None).cast("string").alias("output_table"),
-                           "bar", "foo", "dt").limit(0)
-    arr = F.array(*[F.struct(F.lit(d).alias("database"), F.lit(t).alias("output_table")) for d, t in targets])
-    return (seed.select("bar", "foo", "dt", F.explode(arr).alias("_t"))
-            .select("_t.database", "_t.output_table", "bar", "foo", "dt"))
+def seed_for_targets(seed: DataFrame, targets: DataFrame) -> DataFrame:
+    """The seed rows once per target (database, output_table), which is how every target starts."""
+    return (targets.select("database", "output_table").distinct().crossJoin(seed.select("bar", "foo", "dt"))
+            .select("database", "output_table", "bar", "foo", "dt"))
 
 
 def replay_rows(winners: DataFrame, batches: DataFrame) -> DataFrame:
@@ -171,11 +153,10 @@ def replay_state(launches: DataFrame, batches: DataFrame, seed: DataFrame,
     successful launch with rows touched hold the last such batch; all other
     dates keep the seed rows.
     """
-    targets = distinct_targets(launches)
     winners = winning_launches(successful_launches(launches, batches))
     new_rows = replay_rows(winners, batches)
     keys = winners.select("database", "output_table", F.col("run_date").alias("dt"))
-    kept = seed_for_targets(seed, targets).join(keys, ["database", "output_table", "dt"], "left_anti")
+    kept = seed_for_targets(seed, launches).join(keys, ["database", "output_table", "dt"], "left_anti")
     if with_launch:
         kept = kept.withColumn("launch_id", F.lit(None).cast("bigint"))
         return new_rows.unionByName(kept)

@@ -7,7 +7,8 @@ every slice is a bounded, contiguous run of the global order, and a large
 group spans many slices.  Rows are numbered and paired with their
 predecessor inside each slice; a small summary per (group, slice) then
 gives each slice its offset and the last row of the slice before it, which
-fixes up the first row of every slice.
+fixes up the first row of every slice.  The sliced rows are stored once, since
+a second evaluation may draw other slice boundaries.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.storage import shared_root
+
 
 def sequence_in_groups(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[str],
                        slices: int | None = None) -> DataFrame:
@@ -24,7 +27,10 @@ def sequence_in_groups(df: DataFrame, group: str, order: Sequence[str], carry: S
     for each column in ``carry`` (null on a group's first row)."""
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
-    sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    shared_root(df.sparkSession)
+    columns = list(dict.fromkeys([*keys, *carry, *df.columns]))
+    sliced = (df.select(*columns).repartitionByRange(n, *keys)
+              .withColumn("_slice", F.spark_partition_id()).checkpoint())
     w = Window.partitionBy("_slice", group).orderBy(*order)
     local = sliced.withColumn("_r", F.row_number().over(w))
     for c in carry:

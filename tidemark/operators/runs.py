@@ -3,7 +3,7 @@
 Each launch that writes its table adds one run record.  The table is
 partitioned by experiment and has this schema:
 
-``run_id`` string, ``run_name`` string, ``logged_at`` timestamp,
+``run_id`` string, ``run_name`` string, ``logged_at`` timestamp, ``status`` string,
 ``params`` map<string,string>, ``tags`` map<string,string>,
 ``metrics`` map<string,double>, ``experiment`` string.
 
@@ -27,6 +27,7 @@ RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
     T.StructField("run_name", T.StringType(), True),
     T.StructField("logged_at", T.TimestampType(), True),
+    T.StructField("status", T.StringType(), True),
     T.StructField("params", T.MapType(T.StringType(), T.StringType(), True), True),
     T.StructField("tags", T.MapType(T.StringType(), T.StringType(), True), True),
     T.StructField("metrics", T.MapType(T.StringType(), T.DoubleType(), True), True),
@@ -93,6 +94,7 @@ def launch_run_records(launches: DataFrame, token: str, metrics: dict[str, Colum
         run_id_for(token, F.col("launch_id")).alias("run_id"),
         F.col("task_name").alias("run_name"),
         F.current_timestamp().alias("logged_at"),
+        F.lit(FINISHED).alias("status"),
         launch_params().alias("params"),
         launch_tags(launches, extra_tags).alias("tags"),
         F.create_map(*[x for k, v in metrics.items() for x in (F.lit(k), v.cast("double"))]).alias("metrics"),
@@ -110,7 +112,7 @@ def seed_run_table(spark: SparkSession, history: DataFrame, spec: TableSpec) ->
     """Start a run table from earlier records."""
     rows = history.select(
         "run_id", "run_name", F.col("logged_at").cast("timestamp").alias("logged_at"),
-        "params", "tags", "metrics", "experiment")
+        "status", "params", "tags", "metrics", "experiment")
     register_table(spark, spec)
     append_rows(spark, rows, spec)
 

@@ -88,10 +88,13 @@ def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 def typed_rows(spark: SparkSession, rows: DataFrame | Iterable[tuple], schema: T.StructType) -> DataFrame:
     """Build a typed batch from plain rows under a declared schema.
 
-    ``rows`` is either a few literal tuples (checked on the driver by Spark's
-    own schema verification) or a DataFrame whose columns are taken by
-    position as the tuple fields, checked and null-guarded on the executors.
+    ``rows`` is either a few literal tuples or a pandas frame (checked on the
+    driver by Spark's own schema verification; missing values are nulls) or a
+    DataFrame.  Columns are taken by position as the tuple fields; those of a
+    DataFrame are checked and null-guarded on the executors.
     """
+    if hasattr(rows, "itertuples"):
+        rows = rows.astype(object).where(rows.notna(), None).itertuples(index=False, name=None)
     if isinstance(rows, DataFrame):
         if len(rows.columns) != len(schema.fields):
             raise SchemaMismatch(

@@ -1,36 +1,39 @@
-"""Quantiles per group that stay bounded in memory for any group size."""
+"""Quantiles per group, exact and bounded in memory for groups of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups up to this many values are answered exactly from a sorted list,
-# which is then at most this long; larger groups use a quantile sketch.
-EXACT_UP_TO = 10_000
+from tidemark.storage import shared_root
 
 
 def group_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], names: Sequence[str],
-                    accuracy: int = 10_000, exact_up_to: int = EXACT_UP_TO) -> DataFrame:
+                    slices: int | None = None) -> DataFrame:
     """Per group: the value count and, for each probability q, the value at the
     nearest rank to ``q * n`` (ranks from 1, clamped to 1..n).
 
-    Small groups are sorted exactly.  A large group uses ``percentile_approx``,
-    a mergeable sketch whose rank error, at most ``n / accuracy`` plus one,
-    is well inside one percent of ``n`` for groups of that size.  A first
-    aggregate of counts decides which groups are small.
+    Equal values are counted first, then the counts are summed up in slices
+    of the order by group and value.  A large group spans many slices, and a
+    total per group and slice gives each slice its first rank.
     """
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("rows"))
-    sized = df.join(counts, group)
-    small = sized.filter(F.col("rows") <= exact_up_to).groupBy(group, "rows").agg(
-        F.sort_array(F.collect_list(value)).alias("_v"))
-    n = F.col("rows")
-    exact = small.select(group, "rows", *[
-        F.element_at("_v", F.least(n, F.greatest(F.lit(1), F.round(n * F.lit(q)))).cast("int")).alias(name)
-        for q, name in zip(probs, names)])
-    large = sized.filter(F.col("rows") > exact_up_to).groupBy(group, "rows").agg(
-        F.percentile_approx(value, list(probs), accuracy).alias("_q"))
-    approx = large.select(group, "rows", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-    return exact.unionByName(approx)
+    spark = df.sparkSession
+    shared_root(spark)
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = (df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+               .repartitionByRange(n, group, value).withColumn("_slice", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices_of = (counted.groupBy(group, "_slice").agg(F.sum("_n").alias("_total"))
+                 .select(group, "_slice", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"),
+                         F.sum("_total").over(Window.partitionBy(group)).alias("rows")))
+    upto = Window.partitionBy("_slice", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counted.withColumn("_upto", F.sum("_n").over(upto)).join(slices_of, [group, "_slice"])
+              .withColumn("_last", F.col("_before") + F.col("_upto")))
+
+    def at(q: float):
+        rank = F.least(F.col("rows"), F.greatest(F.lit(1), F.round(F.col("rows") * F.lit(q))))
+        return F.max(F.when((F.col("_last") >= rank) & (F.col("_last") - F.col("_n") < rank), F.col(value)))
+
+    return ranked.groupBy(group, "rows").agg(*[at(q).alias(name) for q, name in zip(probs, names)])

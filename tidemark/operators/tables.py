@@ -18,7 +18,8 @@ Parquet has no transaction log: one writer per table is assumed.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,25 +203,34 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, spec: TableSpec, staging_path: str) -> TableSpec:
+def replace_table(spark: SparkSession, df: DataFrame, spec: TableSpec, new_path: str) -> TableSpec:
     """Discard a table's data, schema and partitioning and reload it from a batch.
 
-    The batch is held to the new contract and written in full to
-    ``staging_path`` first; only then is the old table dropped and its path
-    rewritten from the staged files.  A batch that fails (a wrong type, a
-    null in a required column, a read error) leaves the old table intact,
-    also when the batch is read from that same table.
+    The batch is held to the new contract and written once, to ``new_path``,
+    and registered there under a passing name.  Only then does it take the
+    table's name.  A batch that fails at any point (a wrong type, a null in a
+    required column, an empty partition text, a read error) leaves the old
+    table intact, also when the batch is read from that same table.  The old
+    files stay where they were.  Returns the spec at its new path.
     """
-    guarded = enforce_schema(df, spec.schema)
-    guarded.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.schema(spec.schema).parquet(staging_path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(spec.database)}")
-    spark.sql(f"DROP TABLE IF EXISTS {spec.qualified}")
-    (_clustered(staged, spec).write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*spec.partition_cols)
-        .parquet(spec.path))
-    return register_table(spark, spec)
+    if path_exists(spark, new_path):
+        raise ValueError(f"{new_path} exists; a replacement needs a folder of its own")
+    _clustered(enforce_schema(df, spec.schema), spec).write.partitionBy(*spec.partition_cols).parquet(new_path)
+    moved = replace(spec, path=new_path)
+    fresh = register_table(spark, replace(moved, name=f"{spec.name}_{uuid.uuid4().hex[:8]}"), discover=False)
+    old = replace(spec, name=f"{spec.name}_{uuid.uuid4().hex[:8]}")
+    replaced = _exists(spark, spec)
+    if replaced:
+        spark.sql(f"ALTER TABLE {spec.qualified} RENAME TO {old.qualified}")
+    try:
+        spark.sql(f"ALTER TABLE {fresh.qualified} RENAME TO {spec.qualified}")
+    except Exception:
+        if replaced:
+            spark.sql(f"ALTER TABLE {old.qualified} RENAME TO {spec.qualified}")
+        raise
+    if replaced:
+        spark.sql(f"DROP TABLE {old.qualified}")
+    return moved
 
 
 def read_by_name(spark: SparkSession, spec: TableSpec) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,11 @@ class Warehouse:
         """All targets live under one folder, partitioned by database and table."""
         return f"{self.root}/_targets"
 
+    @property
+    def seeded_path(self) -> str:
+        """The targets whose first write has been committed."""
+        return f"{self.root}/_seeded"
+
     def target(self, database: str, table: str, schema: T.StructType = SNAPSHOT_SCHEMA) -> TableSpec:
         path = (f"{self.targets_root}/database={_escape_partition_value(database)}"
                 f"/output_table={_escape_partition_value(table)}")
@@ -56,13 +61,30 @@ class Warehouse:
         return run_table(self.prefix + "tracking", "runs", f"{self.root}/_runs")
 
 
-def _seed_if_new(spark: SparkSession, spec: TableSpec, seed: DataFrame | None) -> TableSpec:
-    """Register a target; a target seen for the first time starts from ``seed``."""
-    exists = spark.catalog.databaseExists(spec.database) and spark.catalog.tableExists(spec.qualified)
-    if not exists and seed is not None:
-        if not path_exists(spark, spec.path):
-            overwrite_partitions(spark, seed, spec)
-            return register_table(spark, spec, discover=False)
+SEEDED_SCHEMA = "database string, output_table string"
+
+
+def _seeded(spark: SparkSession, warehouse: Warehouse) -> set[tuple[str, str]]:
+    if not path_exists(spark, warehouse.seeded_path):
+        return set()
+    return {tuple(r) for r in spark.read.schema(SEEDED_SCHEMA).parquet(warehouse.seeded_path).collect()}
+
+
+def _mark_seeded(spark: SparkSession, warehouse: Warehouse, targets: list[tuple[str, str]]) -> None:
+    spark.createDataFrame(targets, SEEDED_SCHEMA).coalesce(1).write.mode("append").parquet(warehouse.seeded_path)
+
+
+def _seed_if_new(spark: SparkSession, warehouse: Warehouse, database: str, table: str,
+                 seed: DataFrame | None) -> TableSpec:
+    """Register a target; a target seen for the first time starts from ``seed``.
+
+    A start that was cut off before its commit is made again in full.
+    """
+    spec = warehouse.target(database, table)
+    if seed is not None and (database, table) not in _seeded(spark, warehouse):
+        overwrite_partitions(spark, seed, spec)
+        _mark_seeded(spark, warehouse, [(database, table)])
+        return register_table(spark, spec, discover=False)
     return register_table(spark, spec)
 
 
@@ -73,8 +95,8 @@ def run_snapshot_job(spark: SparkSession, launch: DataFrame, batches: DataFrame,
     ``launch`` is a one-row DataFrame of the launch table.  An invalid
     environment or date is rejected before anything is written; a null
     label fails the write and leaves the table as it was, and then no run is
-    recorded.  The batch mean is observed during the write itself, so the
-    batch is read once.  Rerunning the same launch leaves the same table and
+    recorded.  The batch is kept while it is written and measured.  An empty
+    batch leaves the table as it is and logs the fallback mean.  Rerunning the same launch leaves the same table and
     records one more run.
     """
     rows = launch.limit(2).collect()
@@ -89,15 +111,15 @@ def run_snapshot_job(spark: SparkSession, launch: DataFrame, batches: DataFrame,
     except ValueError as e:
         raise LaunchRejected(f"launch {p['launch_id']}: {e}") from None
 
-    target = _seed_if_new(spark, warehouse.target(p["database"], p["output_table"]), seed)
+    target = _seed_if_new(spark, warehouse, p["database"], p["output_table"], seed)
     batch = batches.filter(F.col("batch_id") == F.lit(p["batch_id"]))
-    stamped = stamp_execution_date(batch, run_date)
-    obs = Observation("batch")
-    observed = stamped.observe(obs, F.count(F.lit(1)).alias("rows"), F.count("bar").alias("values"),
-                               F.avg("bar").alias("mean"))
-    overwrite_partitions(spark, observed, target.with_schema(SNAPSHOT_SCHEMA))
-    m = obs.get
-    avg = FALLBACK_MEAN if not m.get("values") else m["mean"]
+    stamped = stamp_execution_date(batch, run_date).persist()
+    try:
+        overwrite_partitions(spark, stamped, target.with_schema(SNAPSHOT_SCHEMA))
+        mean = stamped.agg(F.avg("bar")).first()[0]
+    finally:
+        stamped.unpersist()
+    avg = FALLBACK_MEAN if mean is None else mean
     # Every call is a new run, also for a launch or date run before; the
     # token is fixed for this call, so a retried task writes the same id.
     record = launch_run_records(
@@ -143,9 +165,10 @@ def apply_launches(spark: SparkSession, launches: DataFrame, batches: DataFrame,
                            T.StructField("output_table", T.StringType(), False)] + SNAPSHOT_SCHEMA.fields)
     parts = ("database", "output_table", "dt")
     specs = [warehouse.target(d, t) for d, t in targets]
-    # A target is new when its folder does not exist yet; the folder, not the
-    # catalog, is the record that outlives a session restart.
-    new = [(d, t) for (d, t), s in zip(targets, specs) if not path_exists(spark, s.path)]
+    # A target is new until its first write was committed and noted, so a run
+    # that was stopped half-way is made again in full.
+    seeded = _seeded(spark, warehouse)
+    new = [target for target in targets if target not in seeded]
     ok = L.successful_launches(launches, batches)
     winners = L.winning_launches(ok)
     # Targets seen for the first time get their whole final state; existing
@@ -154,11 +177,13 @@ def apply_launches(spark: SparkSession, launches: DataFrame, batches: DataFrame,
     rows = L.replay_rows(winners, batches).drop("launch_id")
     if new:
         keys = winners.select("database", "output_table", F.col("run_date").alias("dt"))
-        kept = L.seed_for_targets(seed, new).join(keys, ["database", "output_table", "dt"], "left_anti")
+        kept = L.seed_for_targets(seed, spark.createDataFrame(new, SEEDED_SCHEMA)).join(keys, ["database", "output_table", "dt"], "left_anti")
         rows = rows.unionByName(kept)
     (enforce_schema(rows, layout).hint("rebalance", *parts)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(root))
+    if new:
+        _mark_seeded(spark, warehouse, new)
     fresh_specs = {(s.database, s.name) for (d, t), s in zip(targets, specs) if (d, t) in new}
     for s in specs:
         register_table(spark, s, discover=(s.database, s.name) not in fresh_specs)

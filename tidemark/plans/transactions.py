@@ -36,7 +36,7 @@ def load_input_table(spark: SparkSession, source_path: str, spec: TB.TableSpec,
 def _ingested(spark: SparkSession, folder: str) -> TB.TableSpec:
     root = new_work_dir(spark, "ingest")
     spec = TB.TableSpec(new_namespace("ingest"), INPUT_TABLE, f"{root}/{INPUT_TABLE}", TXN_SCHEMA, TXN_PARTITIONS)
-    return load_input_table(spark, table_path(folder, INPUT_TABLE), spec, f"{root}/_staging")
+    return load_input_table(spark, table_path(folder, INPUT_TABLE), spec, spec.path)
 
 
 def ingest_store_txns(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +86,10 @@ def quarantine_store_txns(spark: SparkSession, folder: str) -> DataFrame:
     parsed.drop("ok").write.mode("overwrite").parquet(f"{root}/load")
     (with_reason.filter(F.col("reason").isNotNull())
      .write.mode("overwrite").partitionBy("reason").parquet(f"{root}/quarantine"))
-    passed = spark.read.parquet(f"{root}/load").select("source_file", "line_no",
+    keys = "source_file string, line_no bigint"
+    passed = spark.read.schema(keys).parquet(f"{root}/load").select("source_file", "line_no",
                                                       F.lit(None).cast("string").alias("reason"))
-    failed = spark.read.parquet(f"{root}/quarantine").select("source_file", "line_no", "reason")
+    failed = spark.read.schema(f"{keys}, reason string").parquet(f"{root}/quarantine").select("source_file", "line_no", "reason")
     return passed.unionByName(failed)
 
 

@@ -15,10 +15,6 @@ from pyspark.sql import types as T
 
 from tidemark.sources.tables import parse_type
 
-# A contract version never holds more fields than this; a larger answer means
-# the wrong table was passed.
-MAX_CONTRACT_FIELDS = 10_000
-
 
 @dataclass(frozen=True)
 class Contract:
@@ -38,13 +34,10 @@ def load_contract(field_contracts: DataFrame, table_name: str, version: int) ->
         field_contracts.filter((F.col("table_name") == table_name) & (F.col("version") == version))
         .select("position", "field_name", "field_type", "nullable", "is_partition")
         .dropDuplicates(["position"])
-        .limit(MAX_CONTRACT_FIELDS + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"no contract {table_name!r} version {version}")
-    if len(rows) > MAX_CONTRACT_FIELDS:
-        raise ValueError(f"contract {table_name!r} version {version} is too large")
     rows = sorted(rows, key=lambda r: r["position"])
     schema = T.StructType(
         [T.StructField(r["field_name"], parse_type(r["field_type"]), bool(r["nullable"])) for r in rows]

@@ -2,14 +2,13 @@
 
 Work data lives under the shared folder that the cluster names in
 ``spark.checkpoint.dir``, so that every executor sees it and it survives the
-loss of any one machine.  Only when that setting is absent (a laptop or a
-test) is a private folder created and set as the checkpoint folder.
+loss of any one machine.  Where that setting is absent, a new folder under the
+session's warehouse, which executors share as well, becomes the checkpoint folder.
 """
 
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,7 +20,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tidemark-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_tidemark/{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

@@ -45,9 +45,6 @@ DAILY_COUNTS_SCHEMA = T.StructType([
     T.StructField("date", T.StringType(), True),
 ])
 
-# A micro-batch touches at most this many distinct sale days.
-MAX_DAYS_PER_BATCH = 100_000
-
 KEY = ["source_file", "line_no"]
 
 
@@ -60,10 +57,7 @@ def landing_stream(spark: SparkSession, landing_path: str, files_per_batch: int
 
 
 def _days(batch: DataFrame) -> tuple[list[str], bool]:
-    rows = batch.select("date").distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()
-    if len(rows) > MAX_DAYS_PER_BATCH:
-        raise ValueError("a micro-batch touches too many days")
-    days = [r["date"] for r in rows]
+    days = [r["date"] for r in batch.select("date").distinct().collect()]
     return [d for d in days if d is not None], any(d is None for d in days)
 
 
