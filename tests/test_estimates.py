@@ -73,7 +73,7 @@ def test_units_model_predicts_held_out_lines(spark):
     assert held_out < 0.5 * baseline
 
 
-def test_quantile_sketch_branch_for_large_groups(spark):
+def test_quantiles_of_large_and_small_groups(spark):
     from tidemark.operators.sketches import group_quantiles
     rnd = random.Random(5)
     rows = [("big", rnd.random()) for _ in range(3000)] + [("small", float(i)) for i in range(1, 20)]
