@@ -181,7 +181,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     and stay alone.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_groups(batches, chars=2_000_000):
+        for rows, texts in text_groups(batches, chars=500_000):
             sets = gram_sets(texts)
             yield pa.RecordBatch.from_arrays([
                 rows.column("doc_id"),

@@ -15,7 +15,7 @@ from tidemark.storage import new_work_dir
 
 # Texts are worked on in groups of about so many characters, which bounds the
 # memory of a task whatever the size of the Arrow batches it gets.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
@@ -31,7 +31,10 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
 def text_groups(batches: Iterator[pa.RecordBatch], column: str = "text",
                 chars: int = GROUP_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut Arrow batches into runs of rows with about ``chars`` bytes of text; null texts read as empty."""
+    """Cut Arrow batches into runs of rows with about ``chars`` bytes of text; null texts read as empty.
+
+    Python workers outlive their tasks, so the memory of finished batches is given back.
+    """
     for batch in batches:
         lengths = batch.column(column)
         lengths = pc.fill_null(pc.binary_length(lengths), 0).to_numpy(zero_copy_only=False)
@@ -41,6 +44,7 @@ def text_groups(batches: Iterator[pa.RecordBatch], column: str = "text",
             if end > start:
                 rows = batch.slice(start, end - start)
                 yield rows, [text or "" for text in rows.column(column).to_pylist()]
+        pa.default_memory_pool().release_unused()
 
 
 class WordTable(dict):

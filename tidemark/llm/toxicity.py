@@ -329,7 +329,7 @@ def score_texts(docs: DataFrame, net: Network) -> DataFrame:
     """Score whole texts: doc_id, score.  Null texts count as empty and score low."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(net)
-        for rows, texts in text_groups(batches, chars=1_000_000):
+        for rows, texts in text_groups(batches, chars=250_000):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scorer(texts), pa.float64())],
                                              names=["doc_id", "score"])
 
@@ -340,7 +340,7 @@ def without_toxic(docs: DataFrame, net: Network, limit: float = 0.5) -> DataFram
     """The rows of ``docs`` whose whole text scores below ``limit``, with all their columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(net)
-        for rows, texts in text_groups(batches, chars=1_000_000):
+        for rows, texts in text_groups(batches, chars=250_000):
             yield rows.filter(pa.array(scorer(texts) < limit))
 
     return docs.mapInArrow(run, docs.schema)
