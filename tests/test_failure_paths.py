@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import parse_amount, parse_count
-from tidemark.operators import compare, tables
+from tidemark.operators import compare, runs, tables
 from tidemark.operators.ordering import sequence_in_groups
 from tidemark.operators.schema import typed_rows
 from tidemark.operators.sketches import group_quantiles
+from tidemark.plans.job import run_task
 from tidemark.sources.tables import SNAPSHOT_SCHEMA, TXN_SCHEMA
 
 ROWS = "x string, y string, dt string"
@@ -68,3 +69,28 @@ def test_typed_rows_from_pandas(spark):
     typed = typed_rows(spark, frame, SNAPSHOT_SCHEMA)
     assert typed.schema == T.StructType(SNAPSHOT_SCHEMA.fields)
     assert [r.bar for r in typed.orderBy("foo").collect()] == [1.5, None]
+
+
+def test_added_column_survives_an_empty_batch(spark, tmp_path):
+    spec = tables.TableSpec("evolved_empty", "rows", str(tmp_path / "rows"), SNAPSHOT_SCHEMA)
+    tables.register_table(spark, spec)
+    wider = spec.with_schema(T.StructType([T.StructField("baz", T.LongType()), *SNAPSHOT_SCHEMA.fields]))
+    tables.evolve_schema(spark, spark.createDataFrame([], wider.schema), wider)
+    spark.sql(f"DROP TABLE {spec.qualified}")
+    assert "baz" in tables.register_table(spark, spec).schema.fieldNames()
+    assert spark.table(spec.qualified).count() == 0
+
+
+def test_task_takes_any_batch(spark, tmp_path):
+    schema = T.StructType([T.StructField("store", T.StringType(), False), T.StructField("till", T.DoubleType()),
+                           T.StructField("day", T.DateType(), False)])
+    spec = tables.TableSpec("any_batch", "tills", str(tmp_path / "tills"), schema, ("day",))
+    log = runs.run_table("any_batch", "runs", str(tmp_path / "runs"))
+    frame = pd.DataFrame({"store": ["a", "a", "b"], "till": [1.0, 3.0, 9.0]})
+    common = {"task_name": "tills", "experiment": "/tills", "metric_column": "till"}
+    run_task(spark, frame, spec, log, execution_date="2023-1-3", store_filter=["a"], parent_run_id="p1", **common)
+    run_task(spark, frame, spec, log, execution_date="2023-01-03", store_filter=[], **common)  # empty: table stays
+    assert sorted(r.till for r in spark.table(spec.qualified).collect()) == [1.0, 3.0]
+    logged = spark.table(log.qualified)
+    assert sorted(r.metrics["avg_till"] for r in logged.collect()) == [1.0, 2.0]
+    assert [(r.parent_run_id, r.runs) for r in runs.parent_run_groups(logged).collect()] == [("p1", 1)]

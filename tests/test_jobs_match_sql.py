@@ -4,6 +4,7 @@ import pytest
 
 from tests.rows import assert_same
 from tidemark.plans import contracts as pc
+from tidemark.plans import customers as pk
 from tidemark.plans import launches as pl
 from tidemark.plans import runs as pr
 from tidemark.plans import snapshot as ps
@@ -35,6 +36,8 @@ CASES = [
     (pl.launch_change_diff, pl.LAUNCH_CHANGE_SQL),
     (pl.replay_launches, pl.REPLAYED_TARGETS_SQL),
     (pl.partition_lineage, pl.PARTITION_LINEAGE_SQL),
+    (pl.run_partition_gaps, pl.PARTITION_GAPS_SQL),
+    (pk.customer_orders_backfill, pk.CUSTOMER_ORDERS_SQL),
     (pl.restatement_plan, pl.RESTATEMENT_PLAN_SQL),
     (pt.ingest_store_txns, pt.INGESTED_LINES_SQL),
     (pt.scan_table, pt.SCANNED_WINDOW_SQL),

@@ -66,7 +66,7 @@ def test_latest_run_ignores_arrival_order(spark, tmp_path):
     for rec in (newer, older, failed):
         spark.createDataFrame([rec], SR.RUN_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         _run(SR.track_latest_runs(spark, landing, out, ck, 1))
-    got = spark.read.schema(SR.LATEST_SCHEMA).parquet(out).collect()
+    got = SR.read_latest_runs(spark, out).collect()
     assert [(r["experiment"], r["run_id"], r["avg_bar"]) for r in got] == [("/e", "r2", 2.0)]
 
 

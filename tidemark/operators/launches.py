@@ -126,6 +126,35 @@ def winning_launches(successful: DataFrame) -> DataFrame:
                     F.col("_w.launch_id").alias("launch_id"), F.col("_w.batch_id").alias("batch_id")))
 
 
+def schedule_gaps(schedules: DataFrame, launches: DataFrame, batches: DataFrame, seed: DataFrame) -> DataFrame:
+    """Dates for which a target was due to run and no launch succeeded.
+
+    A schedule makes its weekdays due for all targets of its database, from
+    its first to its last day and no later than the last request.  ``rows``
+    is what the target holds for that date: without a successful launch,
+    the rows it started with.
+    """
+    last_request = F.broadcast(launches.agg(F.to_date(F.max("requested_at")).alias("horizon")))  # one row
+    weekdays = F.array(*map(F.lit, ("mon", "tue", "wed", "thu", "fri", "sat", "sun")))
+    due = (schedules.filter(~F.col("paused")).crossJoin(last_request)
+           .withColumn("end", F.least("last_day", "horizon")).filter(F.col("first_day") <= F.col("end"))
+           .select("database", F.transform("run_days", F.lower).alias("run_days"),
+                   F.explode(F.sequence("first_day", "end")).alias("dt"))
+           .filter(F.array_contains("run_days", F.element_at(weekdays, F.weekday("dt") + 1)))
+           .select("database", "dt").distinct()
+           .join(launches.select("database", "output_table").distinct(), "database"))
+    succeeded = env_ok("env") & (F.col("null_foo") == 0)
+    tried = (with_batch_stats(launches, batches)
+             .withColumn("dt", resolve_run_date("execution_date", "requested_at"))
+             .groupBy("database", "output_table", "dt")
+             .agg(F.count_if(succeeded).alias("succeeded"), F.count_if(~succeeded).alias("failed")))
+    return (due.join(tried, ["database", "output_table", "dt"], "left")
+            .filter(F.coalesce("succeeded", F.lit(0)) == 0)
+            .join(seed.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")), "dt", "left")
+            .select("database", "output_table", "dt", F.coalesce("failed", F.lit(0)).alias("failed_launches"),
+                    F.coalesce("rows", F.lit(0)).alias("rows")))
+
+
 def distinct_targets(launches: DataFrame) -> list[tuple[str, str]]:
     """The (database, output_table) pairs that launches name: tables to register, one by one."""
     rows = launches.select("database", "output_table").distinct().collect()

@@ -36,6 +36,7 @@ RUN_SCHEMA = T.StructType([
 RUN_PARTITIONS = ("experiment",)
 
 FINISHED = "FINISHED"
+PARENT_RUN_TAG = "multitaskParentRunId"
 
 # The job parameters of a launch that a run records as tags, in this order.
 LAUNCH_TAG_COLUMNS = ("launch_id", "task_name", "env", "execution_date", "database", "input_table",
@@ -102,6 +103,13 @@ def launch_run_records(launches: DataFrame, token: str, metrics: dict[str, Colum
     )
 
 
+def run_record(spark: SparkSession, run_name: str, experiment: str, params: dict[str, str],
+               tags: dict[str, str], metrics: dict[str, float]) -> DataFrame:
+    """The record of one finished run, from plain values."""
+    row = (new_run_token(), run_name, None, FINISHED, params, tags, metrics, experiment)
+    return spark.createDataFrame([row], RUN_SCHEMA).withColumn("logged_at", F.current_timestamp())
+
+
 def append_runs(spark: SparkSession, records: DataFrame, spec: TableSpec) -> None:
     """Append run records, never rewriting earlier ones, partitioned by experiment."""
     register_table(spark, spec)
@@ -269,7 +277,7 @@ def param_sweep_summary(runs: DataFrame) -> DataFrame:
 
 def parent_run_groups(runs: DataFrame) -> DataFrame:
     """Runs grouped by the multitask parent run that launched them."""
-    parent = metric("tags", "multitaskParentRunId")
+    parent = metric("tags", PARENT_RUN_TAG)
     return (runs.filter(parent.isNotNull())
             .groupBy(parent.alias("parent_run_id")).agg(
                 F.count(F.lit(1)).alias("runs"),

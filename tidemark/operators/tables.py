@@ -59,18 +59,30 @@ def _normalise(path: str) -> str:
     return re.sub(r"^file:/*", "/", p)
 
 
-def _stored_schema(spark: SparkSession, spec: TableSpec) -> T.StructType:
-    """The schema to register: the contract's columns first, then columns the
-    files hold beyond it (kept by an earlier evolution), partitions last."""
-    if not path_exists(spark, spec.path):
-        return spec.schema
+def _added_columns_path(spec: TableSpec) -> str:
+    """Empty files that carry the columns added to a table; Spark skips this folder when it reads the table."""
+    return f"{spec.path.rstrip('/')}/_added_columns"
+
+
+def _fields_at(spark: SparkSession, path: str) -> list[T.StructField]:
+    """The merged columns of the files at ``path``; none if it holds no files."""
+    if not path_exists(spark, path):
+        return []
     try:
-        on_disk = spark.read.option("mergeSchema", "true").parquet(spec.path).schema
+        return spark.read.option("mergeSchema", "true").parquet(path).schema.fields
     except AnalysisException:
-        return spec.schema
-    declared = {f.name for f in spec.schema.fields}
-    extras = [T.StructField(f.name, f.dataType, True) for f in on_disk.fields
-              if f.name not in declared and f.name not in spec.partition_cols]
+        return []
+
+
+def _stored_schema(spark: SparkSession, spec: TableSpec) -> T.StructType:
+    """The schema to register: the contract's columns first, then columns the
+    table holds beyond it (kept by an earlier evolution), partitions last."""
+    known = {f.name for f in spec.schema.fields}
+    extras = []
+    for f in _fields_at(spark, spec.path) + _fields_at(spark, _added_columns_path(spec)):
+        if f.name not in known and f.name not in spec.partition_cols:
+            known.add(f.name)
+            extras.append(T.StructField(f.name, f.dataType, True))
     data = [f for f in spec.schema.fields if f.name not in spec.partition_cols]
     parts = [spec.schema[c] for c in spec.partition_cols]
     return T.StructType(data + extras + parts)
@@ -167,9 +179,9 @@ def evolve_schema(spark: SparkSession, df: DataFrame, spec: TableSpec) -> TableS
     Before anything is written: a column whose type changed is rejected and
     a column the new contract adds is added to the table, nullable, so older
     partitions read it as null.  Columns dropped from the contract stay in
-    the table.  Then the batch's partitions are replaced.  The added column
-    is recorded in the data files, so a new session that registers the table
-    over the same path sees it again.
+    the table.  Then the batch's partitions are replaced.  Added columns are
+    recorded beside the data, so a new session that registers the table over
+    the same path sees them again, also when the batch was empty.
     """
     current = register_table(spark, spec)
     stored = {f.name: f for f in current.schema.fields}
@@ -185,6 +197,7 @@ def evolve_schema(spark: SparkSession, df: DataFrame, spec: TableSpec) -> TableS
     batch = project_to_schema(df, spec.schema)
     check_types(batch.schema, spec.schema)
     if added:
+        spark.createDataFrame([], T.StructType(added)).write.mode("append").parquet(_added_columns_path(spec))
         spark.sql(
             f"ALTER TABLE {current.qualified} ADD COLUMNS "
             f"({', '.join(f'{quote_ident(f.name)} {f.dataType.simpleString()}' for f in added)})"

@@ -27,23 +27,18 @@ def dedupe_lines(txns: DataFrame) -> DataFrame:
 
     First one row is kept per (source_file, line_no): such rows are
     identical copies of a file taken in twice.  Then a line of a re-sent
-    file is dropped when its original file holds a line with the same
-    business content (null equal to null).  The second step is an anti join
-    on the original file name plus the five fields, so matching rows meet in
-    one shuffle partition and nothing is compared pairwise.
+    file is dropped when its original file, which may be a re-sent one too,
+    holds a line with the same business content (null equal to null).  That
+    is one anti join on the original's name, null for other files, and the
+    five fields, so lines of one file spread over all tasks.
     """
-    once = txns.dropDuplicates(["source_file", "line_no"])
-    originals = (once.filter(~F.col("source_file").endswith(RESEND_SUFFIX))
-                 .select(F.col("source_file").alias("_orig"), *[F.col(c).alias(f"_o_{c}") for c in TXN_FIELDS])
-                 .distinct())
-    resent = once.filter(F.col("source_file").endswith(RESEND_SUFFIX)).withColumn(
-        "_orig", F.concat(F.expr(f"left(source_file, length(source_file) - {len(RESEND_SUFFIX)})"),
-                          F.lit(".csv")))
-    cond = [resent["_orig"] == originals["_orig"]] + [
-        resent[c].eqNullSafe(originals[f"_o_{c}"]) for c in TXN_FIELDS]
-    kept_resent = resent.join(originals, cond, "left_anti").drop("_orig")
-    plain = once.filter(~F.col("source_file").endswith(RESEND_SUFFIX))
-    return plain.unionByName(kept_resent)
+    name = F.col("source_file")
+    stem = F.expr(f"left(source_file, length(source_file) - {len(RESEND_SUFFIX)})")
+    once = txns.dropDuplicates(["source_file", "line_no"]).withColumn(
+        "_orig", F.when(name.endswith(RESEND_SUFFIX), F.concat(stem, F.lit(".csv"))))
+    held = txns.select(name.alias("_file"), *[F.col(c).alias(f"_o_{c}") for c in TXN_FIELDS])
+    same = [once["_orig"] == held["_file"]] + [once[c].eqNullSafe(held[f"_o_{c}"]) for c in TXN_FIELDS]
+    return once.join(held, same, "left_anti").drop("_orig")
 
 
 def parse_lines(txns: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """The snapshot task: one launch end to end, and a whole launch history at once.
 
-``run_snapshot_job`` is the scheduled job: it validates a launch's
-parameters, stamps its batch with the run date, holds it to the contract,
-replaces that date's partition of the target table and then records the
-run.  ``apply_launches`` brings many targets up to date in one pass with the
+``run_task`` is the scheduled task for any batch, schema and metric: it stamps
+the batch with the run date, holds it to the contract, replaces that date's
+partition of the target table and then records the run.  ``run_snapshot_job``
+runs it with a launch's parameters.  ``apply_launches`` brings many targets up to date in one pass with the
 same outcome as running every launch in request order.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +22,9 @@ from pyspark.sql import types as T
 from tidemark.functions.dates import parse_run_date
 from tidemark.functions.metrics import FALLBACK_MEAN
 from tidemark.operators import launches as L
-from tidemark.operators.batch import stamp_execution_date
-from tidemark.operators.runs import RUN_SCHEMA, append_runs, launch_run_records, new_run_token, run_table
+from tidemark.operators.batch import filter_allow_lists, stamp_execution_date
+from tidemark.operators.runs import (PARENT_RUN_TAG, RUN_SCHEMA, append_runs, launch_params, launch_run_records,
+                                     launch_tags, run_record, run_table)
 from tidemark.operators.schema import enforce_schema
 from tidemark.operators.tables import TableSpec, overwrite_partitions, register_table
 from tidemark.sources.tables import SNAPSHOT_PARTITIONS, SNAPSHOT_SCHEMA
@@ -88,16 +92,54 @@ def _seed_if_new(spark: SparkSession, warehouse: Warehouse, database: str, table
     return register_table(spark, spec)
 
 
-def run_snapshot_job(spark: SparkSession, launch: DataFrame, batches: DataFrame,
-                     warehouse: Warehouse, seed: DataFrame | None = None) -> TableSpec:
-    """Run one launch: validate, stamp, check, replace the run date's partition, log.
+def run_task(spark: SparkSession, source: DataFrame | str | pd.DataFrame, target: TableSpec, runs: TableSpec, *,
+             task_name: str, experiment: str, metric_column: str,
+             execution_date: str | dt.date | None = None,
+             compute: Callable[[DataFrame, dt.date], DataFrame] | None = None,
+             sku_filter: Sequence[str] | None = None, store_filter: Sequence[str] | None = None,
+             params: dict[str, str] | None = None, tags: dict[str, str] | None = None,
+             parent_run_id: str | None = None) -> TableSpec:
+    """Load one date's snapshot of ``target`` and log the run.
+
+    ``source`` is a DataFrame, a table's name or a pandas frame.  It is
+    narrowed to the allow lists that are given, ``compute(source, run_date)``
+    turns it into the batch (which is the source itself without it), and the
+    batch is stamped with the run date, held to the target's schema and
+    replaces that date's partition.  Then one run is logged with the mean of
+    ``metric_column``, and with ``parent_run_id`` if a parent job started it.
+
+    An empty batch leaves the table as it is and logs the fallback mean.  A
+    batch that breaks the schema leaves it too, and logs no run.
+    """
+    day = parse_run_date(execution_date)
+    if isinstance(source, str):
+        source = spark.table(source)
+    elif not isinstance(source, DataFrame):
+        source = spark.createDataFrame(source)
+    scoped = filter_allow_lists(source, sku_filter, store_filter)
+    batch = compute(scoped, day) if compute else scoped
+    register_table(spark, target)
+    stamped = stamp_execution_date(batch, day, target.partition_cols[0]).persist()
+    try:
+        overwrite_partitions(spark, stamped, target)
+        mean = stamped.agg(F.avg(metric_column)).first()[0]
+    finally:
+        stamped.unpersist()
+    tags = {"execution_date": day.isoformat(), **(tags or {})}
+    if parent_run_id is not None:
+        tags[PARENT_RUN_TAG] = parent_run_id
+    metrics = {f"avg_{metric_column}": FALLBACK_MEAN if mean is None else float(mean)}
+    append_runs(spark, run_record(spark, task_name, experiment, params or {}, tags, metrics), runs)
+    return target
+
+
+def run_snapshot_job(spark: SparkSession, launch: DataFrame, batches: DataFrame, warehouse: Warehouse,
+                     seed: DataFrame | None = None, parent_run_id: str | None = None) -> TableSpec:
+    """Run the snapshot task for one launch, with the launch's parameters.
 
     ``launch`` is a one-row DataFrame of the launch table.  An invalid
-    environment or date is rejected before anything is written; a null
-    label fails the write and leaves the table as it was, and then no run is
-    recorded.  The batch is kept while it is written and measured.  An empty
-    batch leaves the table as it is and logs the fallback mean.  Rerunning the same launch leaves the same table and
-    records one more run.
+    environment or date is rejected before anything is written.  Rerunning
+    the same launch leaves the same table and records one more run.
     """
     rows = launch.limit(2).collect()
     if len(rows) != 1:
@@ -112,21 +154,11 @@ def run_snapshot_job(spark: SparkSession, launch: DataFrame, batches: DataFrame,
         raise LaunchRejected(f"launch {p['launch_id']}: {e}") from None
 
     target = _seed_if_new(spark, warehouse, p["database"], p["output_table"], seed)
-    batch = batches.filter(F.col("batch_id") == F.lit(p["batch_id"]))
-    stamped = stamp_execution_date(batch, run_date).persist()
-    try:
-        overwrite_partitions(spark, stamped, target.with_schema(SNAPSHOT_SCHEMA))
-        mean = stamped.agg(F.avg("bar")).first()[0]
-    finally:
-        stamped.unpersist()
-    avg = FALLBACK_MEAN if mean is None else mean
-    # Every call is a new run, also for a launch or date run before; the
-    # token is fixed for this call, so a retried task writes the same id.
-    record = launch_run_records(
-        launch, token=new_run_token(),
-        metrics={"avg_bar": F.lit(avg)},
-        extra_tags={"execution_date": F.lit(run_date.isoformat())})
-    append_runs(spark, record, warehouse.runs())
+    logged = launch.select(launch_params().alias("params"),
+                           launch_tags(launch, {"execution_date": F.lit(run_date.isoformat())}).alias("tags")).first()
+    run_task(spark, batches.filter(F.col("batch_id") == F.lit(p["batch_id"])), target.with_schema(SNAPSHOT_SCHEMA),
+             warehouse.runs(), task_name=p["task_name"], experiment=p["experiment"], metric_column="bar",
+             execution_date=run_date, params=logged["params"], tags=logged["tags"], parent_run_id=parent_run_id)
     return target
 
 

@@ -87,9 +87,11 @@ def launch_change_diff(spark: SparkSession, folder: str, launch_id: int | None =
     launches, batches, seed = _tables(spark, folder)
     lid = last_effective_launch(launches, batches) if launch_id is None else launch_id
     one = launches.filter(F.col("launch_id") == F.lit(lid))
-    after = L.replay_state(one, batches, seed).select("bar", "foo", "dt")
-    # The launch changes at most its run date: only that date is compared row by row.
-    return C.copy_count_changes(seed, after, "change", partition_col="dt")
+    # The launch changes at most its run date, so only that date is read and compared.
+    day = L.resolve_launches(one).first()["run_date"]
+    before = seed.filter(F.col("dt") == F.lit(day))
+    after = L.replay_state(one, batches, before).select("bar", "foo", "dt")
+    return C.copy_count_changes(before, after, "change")
 
 
 def replay_launches(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +110,11 @@ def partition_lineage(spark: SparkSession, folder: str) -> DataFrame:
         F.max("launch_id").alias("launch_id"), F.count(F.lit(1)).alias("rows"))
 
 
+def run_partition_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled dates without a successful launch, so that they can be run."""
+    return L.schedule_gaps(read_table(spark, folder, "job_schedules"), *_tables(spark, folder))
+
+
 def log_launch_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Replay all launches, logging one run per successful launch; return those runs."""
     launches, batches, seed = _tables(spark, folder)
@@ -280,6 +287,20 @@ PARTITION_LINEAGE_SQL = f'''WITH {REPLAY_STATE_CTE}
 SELECT "database", output_table, dt, max(launch_id) AS launch_id, count(*) AS rows
 FROM state GROUP BY "database", output_table, dt'''
 
+PARTITION_GAPS_SQL = f'''WITH {REPLAY_STATE_CTE},
+h AS (SELECT CAST(max(requested_at) AS DATE) AS horizon FROM task_launches),
+days AS (SELECT "database", run_days, CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP),
+    CAST(least(coalesce(last_day, horizon), horizon) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS dt
+  FROM job_schedules, h WHERE NOT paused),
+due AS (SELECT DISTINCT t."database", t.output_table, dt FROM days JOIN targets t ON t."database" = days."database"
+  WHERE list_contains(list_transform(run_days, lambda x: lower(x)), lower(strftime(dt, '%a'))))
+SELECT d.*, (SELECT count(*) FROM l WHERE l."database" = d."database" AND l.output_table = d.output_table
+             AND l.run_date = d.dt) AS failed_launches,
+  (SELECT count(*) FROM state s WHERE s."database" = d."database" AND s.output_table = d.output_table
+   AND s.dt = d.dt) AS rows
+FROM due d WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok."database" = d."database"
+  AND ok.output_table = d.output_table AND ok.run_date = d.dt)'''
+
 RESTATEMENT_PLAN_SQL = rf"""WITH {REPLAY_STATE_CTE},
 loads AS (SELECT w."database", w.output_table, w.run_date AS dt, w.launch_id, t.requested_at AS loaded_at
           FROM win w JOIN task_launches t ON t.launch_id = w.launch_id),

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.metrics import metric
 from tidemark.operators.runs import FINISHED
-from tidemark.storage import path_exists
 
 # Run records as they land in the tracking log's export folder.
 RUN_RECORD_SCHEMA = T.StructType([
@@ -43,33 +42,28 @@ def track_latest_runs(spark: SparkSession, landing_path: str, out_path: str, che
                       files_per_batch: int | None = None) -> StreamingQuery:
     """Keep a small table of each experiment's latest finished run as records land.
 
-    The aggregate runs in update mode; each micro-batch merges its changed
-    experiments into the table, which holds one row per experiment, and
-    rewrites it whole.  The merge takes the greater record per experiment,
-    so a replayed batch gives the same table.
+    The aggregate runs in update mode; each micro-batch stores the experiments
+    it changed in a folder of its own, which only a repeat of the same batch
+    replaces.  ``read_latest_runs`` takes the greatest record per experiment,
+    so a stop at any point loses nothing.
     """
     reader = spark.readStream.schema(RUN_RECORD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     updates = latest_finished(reader.parquet(landing_path))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = spark.read.schema(LATEST_SCHEMA).parquet(out_path) if path_exists(spark, out_path) \
-            else spark.createDataFrame([], LATEST_SCHEMA)
-        merged = latest_rows(current.unionByName(batch))
-        # Materialise before replacing the folder it was read from.
-        staged = merged.checkpoint(eager=True)
-        staged.coalesce(1).write.mode("overwrite").parquet(out_path)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     return (updates.writeStream.outputMode("update")
-            .foreachBatch(merge)
+            .foreachBatch(store)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
 
 
-def latest_rows(rows: DataFrame) -> DataFrame:
+def read_latest_runs(spark: SparkSession, path: str) -> DataFrame:
+    """One row per experiment from the table that ``track_latest_runs`` keeps."""
     last = F.max(F.struct("logged_at", "run_id", "avg_bar"))
-    return rows.groupBy("experiment").agg(last.alias("_l")).select(
-        "experiment", "_l.run_id", "_l.logged_at", "_l.avg_bar")
-
+    return (spark.read.schema(LATEST_SCHEMA).parquet(path).groupBy("experiment").agg(last.alias("_l"))
+            .select("experiment", "_l.run_id", "_l.logged_at", "_l.avg_bar"))
