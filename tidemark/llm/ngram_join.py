@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import WordTable, components, staged, text_groups
+from tidemark.llm.shared import WordTable, components, cut, release_memory, staged, text_groups
 from tidemark.sources.tables import read_table
 
 WORDS = 5
@@ -35,7 +35,8 @@ BANDS, ROWS = 24, 5
 HASHES = BANDS * ROWS
 STEP = 15
 TOLERANCE = 1e-4
-BLOCK = 512
+#: Blocks of a cluster have about so many members, or fewer if these have more n-grams than that.
+BLOCK, BLOCK_GRAMS = 512, 1_000_000
 WORD = re.compile(r"\w+")
 SIGNED = "doc_id bigint, member bigint, grams int, hashes binary"
 
@@ -43,6 +44,8 @@ SIGNED = "doc_id bigint, member bigint, grams int, hashes binary"
 class _HashedWords(WordTable):
     """A 64-bit hash for each distinct word."""
 
+    limit = 200_000
+
     def __init__(self) -> None:
         super().__init__()
         self.hashes = np.empty(0, np.uint64)
@@ -196,7 +199,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.min("doc_id").alias("member_id"), F.count(F.lit(1)).alias("copies"))
     first = staged(signed.join(members, (signed["doc_id"] == members["member_id"]) &
                                (signed["member"] == members["member"]), "left_semi")
-                   .select("doc_id", "hashes").dropDuplicates(["doc_id"]), "members")
+                   .select("doc_id", "grams", "hashes").dropDuplicates(["doc_id"]), "members")
 
     # Bands: the members of a bucket are linked to its smallest.
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,11 +217,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     clusters = components(buckets.join(least, "bucket").select(F.col("doc_id").alias("a"), "b"), "clusters")
 
     # Clusters in blocks; each pair of blocks of a cluster is compared on its own.
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = (clusters.join(sizes, "component")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-    texts = staged(docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node"))
-                   .dropDuplicates(["doc_id"]).join(first, "doc_id")
+    linked = clusters.join(first, F.col("node") == F.col("doc_id")).drop("node")
+    sizes = linked.groupBy("component").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK, F.sum("grams") / BLOCK_GRAMS)).cast("int").alias("blocks"))
+    placed = (linked.join(sizes, "component")
+              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
+    texts = staged(docs.select("doc_id", "text").join(placed, "doc_id").dropDuplicates(["doc_id"])
                    .select("doc_id", "text", "hashes", "component", "block", "blocks"), "clustered_texts")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (texts.withColumn("other", other)
@@ -226,15 +230,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
              .drop("other", "blocks"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
+        held, last = [], None
         for batch in batches:
-            for row in batch.to_pylist():
-                if held and any(row[k] != held[0][k] for k in ("component", "low", "high")):
-                    yield _compared(held, threshold)
+            keys = np.stack([batch.column(k).to_numpy() for k in ("component", "low", "high")])
+            edges = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            for start, end in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows]):
+                key = keys[:, start:start + 1].tolist()
+                if held and key != last:
+                    yield _compared(pa.Table.from_batches(held), threshold)
                     held = []
-                held.append(row)
+                held.append(batch.slice(start, end - start))
+                last = key
+            release_memory()
         if held:
-            yield _compared(held, threshold)
+            yield _compared(pa.Table.from_batches(held), threshold)
 
     found = staged(dealt.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
                    .mapInArrow(compare, "doc_id bigint, links bigint, root bigint"), "links")
@@ -252,18 +261,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                     F.coalesce("copies", F.lit(1)).cast("bigint").alias("copies")))
 
 
-def _compared(rows: list[dict], threshold: float) -> pa.RecordBatch:
+def _compared(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     """Links within one block, or between two: per member their number and the smallest member they lead to."""
-    same = rows[0]["low"] == rows[0]["high"]
-    left = [n for n, row in enumerate(rows) if row["block"] == row["low"]]
-    right = left if same else [n for n, row in enumerate(rows) if row["block"] == row["high"]]
-    ids = np.array([row["doc_id"] for row in rows], np.int64)
-    hashes = np.frombuffer(b"".join(row["hashes"] for row in rows), np.uint32).reshape(-1, HASHES)
+    low, high, block = (rows.column(name).to_numpy() for name in ("low", "high", "block"))
+    same = low[0] == high[0]
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    ids = rows.column("doc_id").to_numpy()
+    hashes = np.frombuffer(b"".join(rows.column("hashes").to_pylist()), np.uint32).reshape(-1, HASHES)
     a, b = surviving_pairs(hashes[left], hashes[right], same, threshold)
     if len(a):
-        sets = gram_sets([row["text"] or "" for row in rows])
+        # Only texts in surviving pairs are read.
+        needed = np.unique(np.concatenate([left[a], right[b]]))
+        sets = [np.empty(0, np.uint64)] * len(ids)
+        read = (own for batch in rows.select(["text"]).take(pa.array(needed)).to_batches()
+                for _, texts in cut(batch, chars=500_000) for own in gram_sets(texts))
+        for place, own in zip(needed.tolist(), read):
+            sets[place] = own
         shared = shared_grams([sets[n] for n in left], [sets[n] for n in right], a, b)
-        a, b = np.array(left)[a], np.array(right)[b]
+        a, b = left[a], right[b]
         sizes = np.array(list(map(len, sets)))
         linked = shared >= threshold * (sizes[a] + sizes[b] - shared) - 1e-9
         a, b = a[linked], b[linked]

@@ -29,22 +29,30 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def cut(batch: pa.RecordBatch, column: str = "text",
+        chars: int = GROUP_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Cut a batch into runs of rows with about ``chars`` bytes of text; null texts read as empty."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(lengths, dtype=np.int64) // chars
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(edges, edges[1:]):
+        if end > start:
+            rows = batch.slice(start, end - start)
+            yield rows, [text or "" for text in rows.column(column).to_pylist()]
+
+
+def release_memory() -> None:
+    """Give memory that is free, but still held, back to the system: Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # also trims the C heap, which numpy uses
+
+
 def text_groups(batches: Iterator[pa.RecordBatch], column: str = "text",
                 chars: int = GROUP_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut Arrow batches into runs of rows with about ``chars`` bytes of text; null texts read as empty.
-
-    Python workers outlive their tasks, so the memory of finished batches is given back.
-    """
+    """``cut`` every batch, and release the memory of those finished."""
     for batch in batches:
-        lengths = batch.column(column)
-        lengths = pc.fill_null(pc.binary_length(lengths), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(lengths, dtype=np.int64) // chars
-        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
-        for start, end in zip(edges, edges[1:]):
-            if end > start:
-                rows = batch.slice(start, end - start)
-                yield rows, [text or "" for text in rows.column(column).to_pylist()]
-        pa.default_memory_pool().release_unused()
+        yield from cut(batch, column, chars)
+        release_memory()
 
 
 class WordTable(dict):
