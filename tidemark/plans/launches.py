@@ -17,6 +17,7 @@ from tidemark.operators import transactions as X
 from tidemark.plans.job import Warehouse, apply_launches, read_targets, run_snapshot_job
 from tidemark.plans.params import last_effective_launch, scoped_launch
 from tidemark.plans.snapshot import REPLAY_STATE_CTE
+from tidemark.plans.transactions import DEDUPED_LINES_SQL
 from tidemark.sources.tables import read_table
 from tidemark.storage import new_namespace, new_work_dir
 
@@ -183,23 +184,27 @@ def restatement_plan(spark: SparkSession, folder: str) -> DataFrame:
 
     For every (target, date) written by a launch in the replay, the load time
     is that launch's request time; a partition is stale when a line for that
-    sale day arrived later, and ``lines_after`` counts such lines.  A
-    scheduler restates stale partitions with a rerun of their date.
+    sale day arrived later, and ``lines_after`` counts such lines.  Lines
+    delivered twice count once, by their first delivery.  A scheduler restates
+    stale partitions with a rerun of their date.
     """
     launches, batches, _ = _tables(spark, folder)
-    txns = read_table(spark, folder, "store_txns").select("date", "received_at")
+    txns = X.dedupe_lines(read_table(spark, folder, "store_txns"))
     winners = L.winning_launches(L.successful_launches(launches, batches))
     loads = (winners.join(launches.select("launch_id", "requested_at"), "launch_id")
              .select("database", "output_table", F.col("run_date").alias("dt"), "launch_id",
                      F.col("requested_at").alias("loaded_at")))
-    day = sale_date_from_text("date")
-    lines = txns.select(day.alias("dt"), "received_at").filter(F.col("dt").isNotNull())
-    # Lines per (sale day, arrival time) first, so a busy day is a few rows.
-    per_arrival = lines.groupBy("dt", "received_at").agg(F.count(F.lit(1)).alias("n"))
-    joined = loads.join(per_arrival, "dt", "left")
-    late = F.col("received_at") > F.col("loaded_at")
-    return (joined.groupBy("database", "output_table", "dt", "launch_id", "loaded_at").agg(
-                F.max("received_at").alias("last_arrival"),
+    # A line is placed once among the load times of its day, and only the counts
+    # between load times meet the targets.
+    times = loads.groupBy("dt").agg(F.sort_array(F.collect_set("loaded_at")).alias("times"))
+    lines = txns.select(sale_date_from_text("date").alias("dt"), "received_at")
+    loads_before = F.size(F.filter("times", lambda t: t < F.col("received_at")))
+    arrivals = (lines.join(times, "dt").groupBy("dt", loads_before.alias("loads_before"))
+                .agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("last")))
+    late = F.col("loads_before") >= F.array_position("times", F.col("loaded_at"))
+    return (loads.join(times, "dt").join(arrivals, "dt", "left")
+            .groupBy("database", "output_table", "dt", "launch_id", "loaded_at").agg(
+                F.max("last").alias("last_arrival"),
                 F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("lines_after"))
             .withColumn("stale", F.col("lines_after") > 0))
 
@@ -307,7 +312,7 @@ loads AS (SELECT w."database", w.output_table, w.run_date AS dt, w.launch_id, t.
 lines AS (SELECT CASE WHEN regexp_full_match("date", '\d{{8}}') THEN TRY_CAST(substr("date", 1, 4) || '-' ||
             substr("date", 5, 2) || '-' || substr("date", 7, 2) AS DATE)
           WHEN regexp_full_match("date", '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST("date" AS DATE) END AS dt,
-          received_at FROM store_txns)
+          received_at FROM ({DEDUPED_LINES_SQL}) kept)
 SELECT l."database", l.output_table, l.dt, l.launch_id, l.loaded_at, max(x.received_at) AS last_arrival,
   count(x.received_at) FILTER (WHERE x.received_at > l.loaded_at) AS lines_after,
   count(x.received_at) FILTER (WHERE x.received_at > l.loaded_at) > 0 AS stale
