@@ -153,6 +153,26 @@ def test_secrets_are_found_in_place_and_hidden(spark):
     assert secret_scan.scan(docs.limit(0)).count() == 0
 
 
+# Made-up assignments without blanks, for the test alone.
+UNSPACED = ["API_KEY={}", "export DEPLOYMENT_2_TOKEN={}", "token={}=="]
+
+
+@pytest.mark.parametrize("forms", [UNSPACED, [*UNSPACED, *(form for form, secret in FINDINGS if secret)]])
+@pytest.mark.parametrize("others", [0, 40])
+def test_names_are_not_part_of_their_values(spark, forms, others):
+    draw = random.Random(7)
+    texts, secrets = [f"see user{n}@mail.example.com" for n in range(others)], set()
+    for n in range(60):
+        form = forms[n % len(forms)]
+        value = "".join(draw.choices("0123456789abcdef", k=40))
+        secrets.add((len(texts), form.index("{"), value + "==" * form.endswith("==")))
+        texts.append(form.format(value))
+    docs = frame(spark, texts)
+    assert {(r.doc_id, r.start, r.value) for r in secret_scan.scan(docs).collect() if r.secret} == secrets
+    hidden = {r.doc_id: r.text for r in secret_scan.redacted(docs).collect()}
+    assert all(hidden[n] == texts[n].replace(value, "[SECRET]") for n, _, value in secrets)
+
+
 def test_labeller_accuracies_are_recovered():
     draw = np.random.default_rng(8)
     truth = draw.random(20_000) < 0.7

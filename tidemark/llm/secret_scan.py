@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
 
-#: A candidate: 16 or more characters that keys and tokens are made of, among them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.@-])(?=[A-Za-z+/_=.@-]*[0-9])[A-Za-z0-9+/_=.@-]{16,}"
+#: The characters that keys and tokens are made of; "=" only pads their ends.
+TOKEN = "[A-Za-z0-9+/_.@-]"
+#: A candidate: 16 or more characters of a token and its padding, among them a digit.
+CANDIDATE = (rf"(?<!{TOKEN})(?=[A-Za-z+/_.@-]*[0-9])"
+             rf"(?:{TOKEN}{{16,}}={{0,2}}|{TOKEN}{{15}}=|{TOKEN}{{14}}==)(?!{TOKEN})")
 #: The words before and after which credentials are usually written.
 CREDENTIAL_WORDS = ("api", "apikey", "auth", "bearer", "credential", "key", "passwd", "password", "private",
                     "pwd", "secret", "token")
@@ -47,10 +50,12 @@ def candidates(docs: DataFrame) -> DataFrame:
     ends = F.aggregate(lengths, F.array(F.lit(0)), lambda done, x: F.concat(
         done, F.array(F.element_at(done, -1) + x["piece"] + x["value"])))
     return (found.withColumn("ends", ends)
-            .select("doc_id", "pieces", "ends", F.posexplode("values").alias("n", "value"))
+            .select("doc_id", "pieces", "ends", "values", F.posexplode("values").alias("n", "value"))
             .select("doc_id",
                     (F.element_at("ends", F.col("n") + 2) - F.length("value")).alias("start"), "value",
-                    F.lower(F.right(F.element_at("pieces", F.col("n") + 1), F.lit(BESIDE))).alias("before"),
+                    # The name of a value can be a candidate itself.
+                    F.lower(F.right(F.concat(F.coalesce(F.get("values", F.col("n") - 1), F.lit("")),
+                                             F.element_at("pieces", F.col("n") + 1)), F.lit(BESIDE))).alias("before"),
                     F.lower(F.left(F.element_at("pieces", F.col("n") + 2), F.lit(BESIDE))).alias("after")))
 
 
