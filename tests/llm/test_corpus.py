@@ -173,6 +173,30 @@ def test_names_are_not_part_of_their_values(spark, forms, others):
     assert all(hidden[n] == texts[n].replace(value, "[SECRET]") for n, _, value in secrets)
 
 
+# Made-up passwords and look-alikes, for the test alone.
+ASSIGNED = [('password = "Tr0ub4dor&3" in the file', "Tr0ub4dor&3"), ("pwd: correcthorsebattery", "correcthorsebattery"),
+            ("PASSWD=ab,12;cd, then", "ab,12;cd"), ("{'secret': 'two words 42'}", "two words 42"),
+            ("go?token=a1b2c3&page=2", "a1b2c3"), ("password = get_password(user)", None), ("the key: value of it", None)]
+
+
+@pytest.mark.parametrize("others", [0, 60])
+def test_whatever_is_assigned_to_a_credential_is_judged(spark, others):
+    texts = [f"see user{n}@mail.example.com or a value" for n in range(others)]
+    texts += [form for form, _ in ASSIGNED for _ in range(8)]
+    docs = frame(spark, texts)
+    expected = {(others + n * 8 + k, form.index(value), value)
+                for n, (form, value) in enumerate(ASSIGNED) if value for k in range(8)}
+    assert {(r.doc_id, r.start, r.value) for r in secret_scan.scan(docs).collect() if r.secret} == expected
+
+
+def test_short_secrets_are_hidden_only_in_their_place(spark):
+    # Made-up passwords; the rows share an id or have none.
+    rows = [(1, "at 4b2 pwd=4b2"), (1, "pwd=7c1d and 4b2"), (None, "pwd=Tr0ub4dor&3, so Tr0ub4dor&3"), (None, None)]
+    hidden = secret_scan.redacted(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text or "" for r in hidden) == [
+        "", "at 4b2 pwd=[SECRET]", "pwd=[SECRET] and 4b2", "pwd=[SECRET], so [SECRET]"]
+
+
 def test_labeller_accuracies_are_recovered():
     draw = np.random.default_rng(8)
     truth = draw.random(20_000) < 0.7

@@ -1,6 +1,7 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
-Long runs of token characters are candidates.  Each gets features of its
+Long runs of token characters are candidates, and so is whatever is assigned
+to a credential's name.  Each gets features of its
 length, of how its characters follow one another, of how much of it a
 dictionary of the corpus's own frequent words covers, of whether it looks like
 part of a path or address, and of the words beside it.  A forest trained on
@@ -17,19 +18,38 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.shared import staged
 from tidemark.sources.tables import read_table
 
 #: The characters that keys and tokens are made of; "=" only pads their ends.
 TOKEN = "[A-Za-z0-9+/_.@-]"
-#: A candidate: 16 or more characters of a token and its padding, among them a digit.
-CANDIDATE = (rf"(?<!{TOKEN})(?=[A-Za-z+/_.@-]*[0-9])"
-             rf"(?:{TOKEN}{{16,}}={{0,2}}|{TOKEN}{{15}}=|{TOKEN}{{14}}==)(?!{TOKEN})")
+#: A long run: 16 or more characters of a token and its padding, among them a digit.
+RUN = (rf"(?<!{TOKEN})(?=[A-Za-z+/_.@-]*[0-9])"
+       rf"(?:{TOKEN}{{16,}}={{0,2}}|{TOKEN}{{15}}=|{TOKEN}{{14}}==)(?!{TOKEN})")
 #: The words before and after which credentials are usually written.
 CREDENTIAL_WORDS = ("api", "apikey", "auth", "bearer", "credential", "key", "passwd", "password", "private",
                     "pwd", "secret", "token")
+#: A credential's name and the sign that assigns to it, on one line.
+ASSIGNMENT = (r"(?<![A-Za-z])(?i:" + "|".join(CREDENTIAL_WORDS)
+              + r")s?[\"'`\]]{0,2}[ \t]{0,8}(?:=>|[:=]?=|:)[ \t]{0,8}")
+#: What an unquoted value ends before: closing signs, a closing tag, the next NAME= of a list.
+END = r"[,;.)\]}>]{1,9}(?:[\s\"'`]|$)|</|[&;,][\w .-]{1,30}="
+#: A value assigned to such a name, whatever its length and signs: all between quotes, or up to a blank or quote.
+#: The short looks back for a sign only spare the long ones for a name.
+ASSIGNED = (r"(?<=[=:> \t\"'`])(?<=[=:>][ \t]{0,8}(?:[bfru]{0,2}[\"'`])?)(?:"
+            + "".join(rf"(?<={ASSIGNMENT}[bfru]{{0,2}}{q})(?:[^{q}\\\n]|\\.)++(?={q})|" for q in "\"'`")
+            + rf"(?<={ASSIGNMENT}[\"'`]?)(?![=:>]|[bfru]{{0,2}}[\"'`])(?:(?!{END})[^\s\"'`])++)")
+CANDIDATE = f"{ASSIGNED}|{RUN}"
+#: Assigned values that stand for something else: calls, references, placeholders, addresses and short numbers.
+STAND_IN = (r"^[A-Za-z_][\w.]*[(\[]|^[$%]?[({<\[]|^[*.x_-]+$|^[A-Za-z]+(?:[._][A-Za-z]+)+$"
+            r"|^[\w.+-]+@[\w-]+\.[\w.-]+$|^[0-9.,]{1,5}$")
+#: The text before an assigned value; a long run may also stand on the next line.
+TO_NAME = ASSIGNMENT.replace(r"[ \t]", r"\s") + r"(?:[bfru]{0,2}[\"'`])?$"
 BESIDE = 40
 MAX_LABELLED = 20_000
 REPLACEMENT = "[SECRET]"
+#: Secrets that ordinary text doesn't hold by chance: long ones, and those that mix letters with other signs.
+UNMISTAKABLE = r"^.{16}|^(?=.*[A-Za-z])(?=.*[^A-Za-z\s]).{8}"
 FEATURES = ("length", "digits", "switches", "repeats", "distinct", "hexadecimal", "covered", "separators",
             "address", "named", "assigned", "quoted")
 
@@ -73,7 +93,7 @@ def with_features(found: DataFrame, words: DataFrame | None = None) -> DataFrame
     value, length = F.col("value"), F.length("value").cast("double")
     kinds = _kinds(value)
     switches = F.length(F.regexp_replace(kinds, r"(.)\1*", "x"))
-    named = "(?<![a-z])(?:" + "|".join(CREDENTIAL_WORDS) + r")s?\W{0,6}$"
+    named = "(?<![a-z])(?:" + "|".join(CREDENTIAL_WORDS) + r")s?\W{0,6}$|" + TO_NAME
     out = (found
            .withColumn("length", length)
            .withColumn("digits", F.length(F.regexp_replace(value, "[^0-9]", "")) / length)
@@ -98,25 +118,36 @@ def with_features(found: DataFrame, words: DataFrame | None = None) -> DataFrame
 
 
 def frequent_words(docs: DataFrame, found: DataFrame, least: int = 3) -> DataFrame:
-    """The letter runs of candidates that ``least`` or more texts also have as words of their own."""
+    """The letter runs of candidates that ``least`` or more texts also have as words of their own.
+
+    Words after ":" or "=" don't count: a password that many texts repeat is no word.
+    """
     runs = found.select(F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"(?<!\S)[a-z]{3,}(?!\S)"), F.lit(0)))).alias("word"))
+        F.lower("text"), F.lit(r"(?<!\S)(?<![=:]\s)[a-z]{3,}(?!\S)"), F.lit(0)))).alias("word"))
     return (words.groupBy("word").count().filter(F.col("count") >= least)
             .join(runs.distinct(), "word", "left_semi").select("word"))
 
 
-def rule_labels(found: DataFrame) -> DataFrame:
-    """Labelled findings where none are at hand: 1 for clear secrets, 0 for clear others, the rest left out.
+def _rule() -> Column:
+    """1 for clear secrets, 0 for clear others, else null; of candidates with features.
 
-    A clear secret is a long mixed value assigned to a credential's name.
-    Clear others are addresses, plain numbers, and values of one word.
+    A clear secret is assigned to a credential's name and mixes letters with
+    digits, or is a long word that the corpus doesn't use.  Clear others are
+    stand-ins and words of the corpus, and without such a name also addresses,
+    plain numbers and any single word.
     """
     value = F.col("value")
-    named = "(?:" + "|".join(CREDENTIAL_WORDS) + r")s?\s*[=:]\s*[\"']?$"
-    label = (F.when(value.rlike(r"@|^[0-9.+/=_-]+$|^[A-Za-z]+[.,]*[0-9]{0,4}[.,]*$"), 0)
-             .when(F.col("before").rlike(named) & value.rlike("[A-Za-z]") & value.rlike("[0-9].*[0-9]"), 1))
-    return found.withColumn("label", label).filter("label IS NOT NULL")
+    word = value.rlike("^[A-Za-z]+$")
+    return (F.when(~F.col("before").rlike(TO_NAME),
+                   F.when(value.rlike(r"@|^[0-9.+/=_-]+$|^[A-Za-z]+[.,]*[0-9]{0,4}[.,]*$"), 0))
+            .when(value.rlike(STAND_IN) | (word & ((F.col("covered") > 0.5) | (F.length("value") < 6))), 0)
+            .when((value.rlike("[A-Za-z]") & value.rlike("[0-9].*[0-9]")) | (word & (F.length("value") >= 12)), 1))
+
+
+def rule_labels(found: DataFrame) -> DataFrame:
+    """Labelled findings where none are at hand: the clear cases, the rest left out."""
+    return found.withColumn("label", _rule()).filter("label IS NOT NULL")
 
 
 def train_forest(labelled: DataFrame, limit: int = MAX_LABELLED, trees: int = 20, seed: int = 5
@@ -140,32 +171,45 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
     ``labelled`` holds known findings (columns of ``candidates`` and
     ``label``); without it, clear cases are labelled by rule.  Where these
-    don't show both kinds, credential names decide alone.
+    don't show both kinds, all beside a credential's name but clear others
+    are secrets.
     """
-    found = candidates(docs)
+    found = staged(candidates(docs), "secret_candidates")
     words = frequent_words(docs, found)
     featured = with_features(found, words).checkpoint()
     known = rule_labels(featured) if labelled is None else with_features(labelled, words)
     forest = train_forest(known)
     if forest is None:
-        return featured.select("doc_id", "start", "value", F.col("named").alias("score"),
-                               (F.col("named") > 0).alias("secret"))
+        score = F.when(_rule() == 0, 0.0).otherwise(F.col("named"))
+        return featured.select("doc_id", "start", "value", score.alias("score"), (score > 0).alias("secret"))
     scored = forest.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(featured))
     score = vector_to_array("probability")[1]
     return scored.select("doc_id", "start", "value", score.alias("score"), (score >= 0.5).alias("secret"))
 
 
 def redacted(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """``docs`` with every secret in its texts replaced by a mark; all rows and columns stay."""
-    values = (scan(docs, labelled).filter("secret").groupBy("doc_id")
-              .agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets")))
-    text = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"),
-                       lambda done, value: F.replace(done, value, F.lit(REPLACEMENT)))
-    marked = docs.join(values, "doc_id", "left").withColumn("text", text)
+    """``docs`` with every secret in its texts replaced by a mark; all rows and columns stay.
+
+    Secrets that can't be ordinary words or numbers are also replaced where
+    else their text repeats them.
+    """
+    # Findings are matched by text, as ids can be missing or stand for several texts.
+    docs_key = F.sha2(F.col("text").cast("binary"), 256)
+    values = (scan(docs.select(docs_key.alias("doc_id"), "text"), labelled).filter("secret").groupBy("doc_id")
+              .agg(F.sort_array(F.collect_set(F.struct("start", "value")), asc=False).alias("_secrets"))
+              .withColumnRenamed("doc_id", "_text_key"))
+    # From the last to the first, so that places before a mark stay valid.
+    marked = F.aggregate("_secrets", F.col("text"), lambda done, s: F.concat(
+        F.left(done, s["start"]), F.lit(REPLACEMENT),
+        F.right(done, F.length(done) - s["start"] - F.length(s["value"]))))
+    own = F.filter(F.array_distinct(F.col("_secrets.value")), lambda value: value.rlike(UNMISTAKABLE))
+    text = F.aggregate(F.sort_array(own, asc=False), marked, lambda done, value: F.replace(done, value, F.lit(REPLACEMENT)))
+    out = (docs.withColumn("_text_key", docs_key).join(values, "_text_key", "left")
+           .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(text)))
     if "n_chars" in docs.columns:
-        marked = marked.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars"))
-                                   .otherwise(F.length("text").cast("bigint")))
-    return marked.select(*docs.columns)
+        out = out.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars"))
+                             .otherwise(F.length("text").cast("bigint")))
+    return out.select(*docs.columns)
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
