@@ -45,6 +45,15 @@ def test_equal_texts_form_groups(spark, bucket_bytes):
     assert {r.doc_id for r in kept.collect()} == {n for n, e in expected.items() if e[2]}
 
 
+def test_one_row_per_text_stays_whatever_its_id(spark):
+    rows = [(1, "twice"), (1, "twice"), (2, "copy"), (2, "unique"), (3, "copy"), (None, "no id"), (None, "no id"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = exact_dedup.deduplicated(docs).collect()
+    assert sorted(r.text for r in kept) == ["copy", "no id", "twice", "unique", "x"]
+    groups = exact_dedup.duplicate_groups(docs).collect()
+    assert len(groups) == len(rows) and sum(r.kept for r in groups) == 5
+
+
 def test_colliding_hashes_are_told_apart_by_their_bytes(spark, monkeypatch):
     from pyspark.sql import functions as F
     monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda *columns: F.lit(7).cast("long"))

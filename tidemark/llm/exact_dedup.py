@@ -26,6 +26,7 @@ from tidemark.sources.tables import read_table
 #: The directory never holds more than 2 to this power entries.
 MAX_DEPTH = 16
 BUCKET_BYTES = 8 << 20
+IDS = "ids array<struct<doc_id: bigint, row: bigint>>"
 
 
 def directory(sizes: np.ndarray, bucket_bytes: int) -> np.ndarray:
@@ -52,10 +53,18 @@ def duplicate_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
     """Group equal texts: doc_id, keep_id, group_size, kept, text_sha256, one row per document.
 
     Texts are equal when identical byte for byte; null counts as empty.  The
-    largest ``doc_id`` of a group stays, and a repeated id is kept once per
-    row.  An empty table gives an empty result.
+    largest ``doc_id`` of a group stays; of rows that repeat it, one.  An empty
+    table gives an empty result.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = _grouped_rows(docs.withColumn("_row", F.monotonically_increasing_id()), bucket_bytes)
+    return rows.select("id.doc_id", "keep.doc_id", "group_size", "kept", "text_sha256").toDF(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def _grouped_rows(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Group rows told apart by ``_row``: id and keep (each doc_id and row), group_size, kept, text_sha256."""
+    texts = docs.select(F.struct("doc_id", F.col("_row").alias("row")).alias("id"),
+                        F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("hash", F.xxhash64("text"))
     prefix = F.shiftrightunsigned("hash", 64 - MAX_DEPTH)
     held = (texts.groupBy("hash").agg(F.max(F.octet_length("text")).alias("bytes"))
@@ -82,7 +91,7 @@ def duplicate_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
             yield pa.RecordBatch.from_arrays(
                 [pa.array(buckets[entry.astype(np.int64)], pa.int32()), pa.array(hashes), text.dictionary,
                  pa.ListArray.from_arrays(pa.array(np.append(starts, len(codes)), pa.int32()),
-                                          batch.column("doc_id").take(pa.array(order)))],
+                                          batch.column("id").take(pa.array(order)))],
                 names=["bucket", "hash", "text", "ids"])
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,24 +115,25 @@ def duplicate_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(place)],
                                              names=[*names, "place"])
 
-    entries = texts.mapInArrow(gather, "bucket int, hash bigint, text string, ids array<bigint>")
+    entries = texts.mapInArrow(gather, f"bucket int, hash bigint, text string, {IDS}")
     owned = (entries.repartitionById(owners, F.col("bucket")).sortWithinPartitions("hash")
              .withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256)))
     index = staged(owned.mapInArrow(
-        chain, "bucket int, hash bigint, text_sha256 string, ids array<bigint>, place int"), "text_index")
+        chain, f"bucket int, hash bigint, text_sha256 string, {IDS}, place int"), "text_index")
 
-    groups = index.groupBy("hash", "place").agg(F.max(F.array_max("ids")).alias("keep_id"),
+    groups = index.groupBy("hash", "place").agg(F.max(F.array_max("ids")).alias("keep"),
                                                 F.sum(F.size("ids")).alias("group_size"))
     return (index.join(groups, ["hash", "place"])
-            .select(F.explode("ids").alias("doc_id"), "keep_id", "group_size", "text_sha256")
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+            .select(F.explode("ids").alias("id"), "keep", "group_size", "text_sha256")
+            .withColumn("kept", F.col("id.row") == F.col("keep.row")))
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when each text is kept once."""
-    dropped = duplicate_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that stay when each text is kept once, also where ids are missing or repeated."""
+    # Written first, so that rows keep their numbers.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_rows")
+    dropped = _grouped_rows(rows).filter(~F.col("kept")).select(F.col("id.row").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
