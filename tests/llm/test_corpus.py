@@ -226,6 +226,10 @@ def test_quality_scores_every_text(spark):
     assert len(rows) == 102
     assert all(rows[n].keep for n in range(80)) and not any(rows[n].keep for n in range(80, 100))
     assert text_quality.score_quality(frame(spark, [])).count() == 0
+    # Without ids, or with one for all, every row is still scored by its own text.
+    for shared in (None, 7):
+        docs = spark.createDataFrame([(shared, t) for t in [*prose, *junk]], "doc_id long, text string")
+        assert sorted(r.keep for r in text_quality.score_quality(docs).collect()) == [False] * 20 + [True] * 80
 
 
 def test_gradients_match_finite_differences():

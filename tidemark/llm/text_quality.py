@@ -117,19 +117,21 @@ def score_quality(docs: DataFrame, limit: int = MAX_TRAINING_DOCS) -> DataFrame:
 
     Scores run from 0 (bad) to 1 (good).  A text is kept if the mean of both
     is at least a half.  Null texts count as empty.  The labellers are judged
-    by all texts; the scorer learns from at most ``limit`` of them.
+    by all texts; the scorer learns from at most ``limit`` of them.  Every row
+    gets its result, also where ids are missing or repeated.
     """
     votes = labellers()
-    judged = staged(docs.select("doc_id", F.concat_ws(",", *[v.cast("string") for v in votes.values()]).alias("votes")),
-                    "labeller_votes")
+    # Texts are written with their votes, so that these are cast once and need no join by id.
+    judged = staged(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                                F.concat_ws(",", *[v.cast("string") for v in votes.values()]).alias("votes"),
+                                F.monotonically_increasing_id().alias("row")), "labeller_votes")
     # At most 3 votes to the power of the number of labellers.
     found = {r["votes"]: r["count"] for r in judged.groupBy("votes").count().collect()}
     patterns = np.array([list(map(int, p.split(","))) for p in found], np.int64).reshape(-1, len(votes))
     posterior = dict(zip(found, fit_labellers(patterns, np.array(list(found.values()), float)).tolist())) if found else {}
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    drawn = judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    sample = texts.join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    drawn = judged.select("doc_id", "row").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("row")).limit(limit)
+    sample = judged.join(F.broadcast(drawn.select("row")), "row").orderBy("doc_id", "row").collect()
     weights, bias = train_scorer([r["text"] for r in sample], [posterior[r["votes"]] for r in sample])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,11 +141,12 @@ def score_quality(docs: DataFrame, limit: int = MAX_TRAINING_DOCS) -> DataFrame:
                 own, counts = np.unique(hashed, return_counts=True)
                 scores[n] = np.sqrt(counts / size) @ weights[own]
             scores = 1 / (1 + np.exp(-np.clip(scores + bias, -50, 50)))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("votes"), pa.array(scores)],
+                                             names=["doc_id", "votes", "score"])
 
-    scored = texts.mapInArrow(run, "doc_id bigint, score double")
+    scored = judged.select("doc_id", "text", "votes").mapInArrow(run, "doc_id bigint, votes string, score double")
     believed = docs.sparkSession.createDataFrame(list(posterior.items()), "votes string, posterior double")
-    return (scored.join(judged.dropDuplicates(["doc_id"]).join(F.broadcast(believed), "votes"), "doc_id")
+    return (scored.join(F.broadcast(believed), "votes")
             .select("doc_id", "posterior", "score", (F.col("posterior") + F.col("score") >= 1).alias("keep")))
 
 
