@@ -173,6 +173,25 @@ def numbered(df: DataFrame, group: str, label: str) -> DataFrame:
             .withColumn("number", F.col("_before") + F.col("_place")).drop("_part", "_place", "_before"))
 
 
+def ranked(df: DataFrame, group: str, order: list[str], label: str) -> DataFrame:
+    """Stage ``df`` with ``number``: 0, 1, 2, ... within each value of ``group``, ascending by ``order``.
+
+    Rows are sorted over all tasks by ranges of (group, order), so a group may
+    span many of them.  The counts per task and group then give every task its
+    offset.  ``group`` holds no nulls; ties are numbered as stored.  ``df`` is
+    read twice, once to find the ranges, so a costly one should be staged.
+    """
+    keys = [group, *order, "_row"]
+    place = F.monotonically_increasing_id()  # the task, then the row within it
+    rows = staged(df.withColumn("_row", place).repartitionByRange(*keys).sortWithinPartitions(*keys)
+                  .drop("_row").withColumn("_place", place).withColumn("_part", F.shiftright("_place", 33)), label)
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+               .select(group, "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")))
+    return (rows.join(offsets, [group, "_part"])
+            .withColumn("number", F.col("_place") + F.col("_shift")).drop("_part", "_place", "_shift"))
+
+
 def components(edges: DataFrame, label: str) -> DataFrame:
     """Connected components of ``edges`` (a, b: bigint): one row per node, ``component`` its smallest node.
 
