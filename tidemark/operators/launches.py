@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import bad_execution_date, resolve_run_date
 from tidemark.functions.metrics import FALLBACK_MEAN
+from tidemark.operators.ordering import sequence_in_groups
 
 VALID_ENVS = ("dev", "staging", "prod")
 
@@ -126,6 +127,39 @@ def winning_launches(successful: DataFrame) -> DataFrame:
                     F.col("_w.launch_id").alias("launch_id"), F.col("_w.batch_id").alias("batch_id")))
 
 
+def target_versions(launches: DataFrame, batches: DataFrame, seed: DataFrame) -> DataFrame:
+    """Every version of every target: the load that made it and the rows it removed and added.
+
+    Version 0 is the start with the ``seed`` rows.  Each successful launch
+    with rows makes the next version: it removes what the target held for its
+    run date, which is the batch of the last such launch for that date or the
+    seed's rows, and adds its batch.  Loads are measured first; from then on
+    only launches and counts move, and a target's launches may span many tasks.
+    """
+    seeded = seed.groupBy(F.col("dt").alias("run_date")).agg(F.count(F.lit(1)).alias("seed_rows"))
+    loads = (successful_launches(launches, batches).filter(F.col("rows") > 0)
+             .select("database", "output_table", "run_date", "requested_at", "launch_id", "rows",
+                     F.struct("database", "output_table", "run_date").alias("partition")))
+    loads = (sequence_in_groups(loads, "partition", ["requested_at", "launch_id"], carry=["rows"])
+             .join(seeded, "run_date", "left")
+             .withColumn("removed", F.when(F.col("seq") > 1, F.col("prev_rows"))
+                         .otherwise(F.coalesce("seed_rows", F.lit(0)))))
+    versions = sequence_in_groups(
+        loads.select("database", "output_table", "run_date", "requested_at", "launch_id", "rows", "removed",
+                     F.struct("database", "output_table").alias("target"), (F.col("rows") - F.col("removed")).alias("change")),
+        "target", ["requested_at", "launch_id"], totals=["change"])
+    start = seed.agg(F.count(F.lit(1)).alias("start"))  # one row
+    later = versions.crossJoin(F.broadcast(start)).select(
+        "database", "output_table", F.col("seq").alias("version"), "launch_id", "requested_at",
+        F.col("run_date").alias("dt"), F.col("removed").alias("rows_removed"), F.col("rows").alias("rows_added"),
+        (F.col("start") + F.col("total_change")).alias("table_rows"))
+    first = launches.select("database", "output_table").distinct().crossJoin(F.broadcast(start)).select(
+        "database", "output_table", F.lit(0).cast("bigint").alias("version"), F.lit(None).alias("launch_id"),
+        F.lit(None).alias("requested_at"), F.lit(None).alias("dt"), F.lit(0).cast("bigint").alias("rows_removed"),
+        F.col("start").alias("rows_added"), F.col("start").alias("table_rows"))
+    return later.union(first)
+
+
 def schedule_gaps(schedules: DataFrame, launches: DataFrame, batches: DataFrame, seed: DataFrame) -> DataFrame:
     """Dates for which a target was due to run and no launch succeeded.
 

@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -142,10 +143,31 @@ def _clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.hint("rebalance", *spec.partition_cols)
 
 
-def _publish_partitions(spark: SparkSession, spec: TableSpec) -> None:
-    if _exists(spark, spec):
-        if spec.partition_cols and path_exists(spark, spec.path):
-            spark.catalog.recoverPartitions(f"{spec.database}.{spec.name}")
+def add_partitions(spark: SparkSession, spec: TableSpec, partitions: Iterable[Sequence[str | None]]) -> None:
+    """Make partitions visible by name, given their values as text; known ones stay as they are.
+
+    Nothing else of the table is listed, so this takes as long for a large table as for a small one.
+    """
+    specs = ["PARTITION (" + ", ".join(f"{quote_ident(c)} = {'NULL' if v is None else quote_literal(v)}"
+                                       for c, v in zip(spec.partition_cols, values)) + ")" for values in partitions]
+    for at in range(0, len(specs), 500):
+        spark.sql(f"ALTER TABLE {spec.qualified} ADD IF NOT EXISTS {' '.join(specs[at:at + 500])}")
+    spark.catalog.refreshTable(f"{spec.database}.{spec.name}")
+
+
+def _write(spark: SparkSession, df: DataFrame, spec: TableSpec, mode: str) -> None:
+    """Hold ``df`` to the contract, write it by path and publish the partitions that it has rows for."""
+    guarded, touched = enforce_schema(df, spec.schema), None
+    registered = _exists(spark, spec)
+    if registered and spec.partition_cols:
+        touched = Observation()
+        values = F.array(*[F.col(c).cast("string") for c in spec.partition_cols])
+        guarded = guarded.observe(touched, F.collect_set(values).alias("partitions"))
+    (_clustered(guarded, spec).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*spec.partition_cols).parquet(spec.path))
+    if touched:
+        add_partitions(spark, spec, touched.get["partitions"])
+    elif registered:
         spark.catalog.refreshTable(f"{spec.database}.{spec.name}")
 
 
@@ -158,19 +180,12 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec) ->
     runs and a null in a required column fails the write, leaving the old
     partitions intact.  New partitions are then made visible by name.
     """
-    guarded = _clustered(enforce_schema(df, spec.schema), spec)
-    (guarded.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*spec.partition_cols)
-        .parquet(spec.path))
-    _publish_partitions(spark, spec)
+    _write(spark, df, spec, "overwrite")
 
 
 def append_rows(spark: SparkSession, df: DataFrame, spec: TableSpec) -> None:
     """Append rows to a partitioned table, never rewriting what it holds."""
-    guarded = _clustered(enforce_schema(df, spec.schema), spec)
-    guarded.write.mode("append").partitionBy(*spec.partition_cols).parquet(spec.path)
-    _publish_partitions(spark, spec)
+    _write(spark, df, spec, "append")
 
 
 def evolve_schema(spark: SparkSession, df: DataFrame, spec: TableSpec) -> TableSpec:

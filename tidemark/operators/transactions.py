@@ -174,6 +174,13 @@ def daily_store_lines(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
 
 
+def sales_lines(txns: DataFrame) -> DataFrame:
+    """Lines fit to count: without those delivered twice, typed, and with their arrival and raw codes."""
+    parsed = parsed_txn_columns()
+    typed = dedupe_lines(txns).select(F.col("sku").alias("raw_sku"), F.col("store").alias("raw_store"), "received_at",
+                                      *[c.alias(name) for name, c in parsed.items()])
+    return typed.dropna(subset=list(parsed))
+
 
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Per (sale day, store, SKU): lines, units and sales of clean lines.

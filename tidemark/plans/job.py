@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +26,8 @@ from tidemark.operators import launches as L
 from tidemark.operators.batch import filter_allow_lists, stamp_execution_date
 from tidemark.operators.runs import (PARENT_RUN_TAG, RUN_SCHEMA, append_runs, launch_params, launch_run_records,
                                      launch_tags, run_record, run_table)
-from tidemark.operators.schema import enforce_schema
-from tidemark.operators.tables import TableSpec, overwrite_partitions, register_table
+from tidemark.operators.schema import enforce_schema, typed_rows
+from tidemark.operators.tables import TableSpec, add_partitions, overwrite_partitions, register_table
 from tidemark.sources.tables import SNAPSHOT_PARTITIONS, SNAPSHOT_SCHEMA
 from tidemark.storage import path_exists
 
@@ -92,6 +93,25 @@ def _seed_if_new(spark: SparkSession, warehouse: Warehouse, database: str, table
     return register_table(spark, spec)
 
 
+def _from_pandas(spark: SparkSession, frame: pd.DataFrame, declared: T.StructType) -> DataFrame:
+    """A pandas frame as a DataFrame: missing values are nulls, and columns without values get a declared type or text.
+
+    A number column with missing values comes as doubles, and is turned back
+    into integers where the declared type asks for them.
+    """
+    known = {field.name: field.dataType for field in declared.fields}
+    fields = []
+    for name in frame.columns:
+        values = frame[name].dropna()
+        own = spark.createDataFrame(values.to_frame()).schema[0].dataType if len(values) else T.NullType()
+        whole = isinstance(own, T.DoubleType) and isinstance(known.get(name), T.IntegralType) and (values % 1 == 0).all()
+        fields.append(T.StructField(name, known.get(name, T.StringType()) if isinstance(own, T.NullType)
+                                    else T.LongType() if whole else own))
+        if whole:
+            frame = frame.assign(**{name: frame[name].astype("Int64")})
+    return typed_rows(spark, frame, T.StructType(fields))
+
+
 def run_task(spark: SparkSession, source: DataFrame | str | pd.DataFrame, target: TableSpec, runs: TableSpec, *,
              task_name: str, experiment: str, metric_column: str,
              execution_date: str | dt.date | None = None,
@@ -115,7 +135,7 @@ def run_task(spark: SparkSession, source: DataFrame | str | pd.DataFrame, target
     if isinstance(source, str):
         source = spark.table(source)
     elif not isinstance(source, DataFrame):
-        source = spark.createDataFrame(source)
+        source = _from_pandas(spark, source, target.schema)
     scoped = filter_allow_lists(source, sku_filter, store_filter)
     batch = compute(scoped, day) if compute else scoped
     register_table(spark, target)
@@ -216,24 +236,35 @@ def apply_launches(spark: SparkSession, launches: DataFrame, batches: DataFrame,
      .partitionBy(*parts).parquet(root))
     if new:
         _mark_seeded(spark, warehouse, new)
-    fresh_specs = {(s.database, s.name) for (d, t), s in zip(targets, specs) if (d, t) in new}
-    for s in specs:
-        register_table(spark, s, discover=(s.database, s.name) not in fresh_specs)
-        spark.catalog.refreshTable(s.qualified)
+    publish_targets(spark, winners, dict(zip(targets, specs)), new)
+    return specs, log_launches(spark, ok, warehouse, {
+        "avg_bar": F.col("avg_bar"), "row_count": F.col("rows"), "used_fallback": F.col("used_fallback").cast("double")})
+
+
+def publish_targets(spark: SparkSession, winners: DataFrame, specs: dict[tuple[str, str], TableSpec],
+                    new: Iterable[tuple[str, str]] = ()) -> None:
+    """Register the targets and make the partitions that ``winners`` wrote visible by name.
+
+    ``new`` targets hold nothing but what was just written under their contract.
+    """
+    written = defaultdict(list)
+    for database, table, day in winners.select("database", "output_table", F.col("run_date").cast("string")).collect():
+        written[database, table].append((day,))
+    new = set(new)
+    for target, spec in specs.items():
+        register_table(spark, spec, discover=target not in new)
+        add_partitions(spark, spec, written[target])
+
 
+def log_launches(spark: SparkSession, launches: DataFrame, warehouse: Warehouse, metrics: dict[str, Column]) -> DataFrame:
+    """Record one run per launch with its ``run_date`` and metrics, unless it is recorded already; returns the runs."""
     runs = warehouse.runs()
     register_table(spark, runs)
-    records = launch_run_records(
-        ok, token=_token(runs.path),
-        metrics={"avg_bar": F.col("avg_bar"), "row_count": F.col("rows"),
-                 "used_fallback": F.col("used_fallback").cast("double")},
-        extra_tags={"run_date": F.col("run_date").cast("string")})
+    records = launch_run_records(launches, _token(runs.path), metrics, {"run_date": F.col("run_date").cast("string")})
     existing = spark.table(runs.qualified).select("run_id")
     fresh = records.join(existing, "run_id", "left_anti")
     append_runs(spark, fresh.select(*RUN_SCHEMA.fieldNames()), runs)
-    ids = records.select("run_id")
-    logged = spark.table(runs.qualified).join(ids, "run_id", "left_semi")
-    return specs, logged
+    return spark.table(runs.qualified).join(records.select("run_id"), "run_id", "left_semi")
 
 
 def read_targets(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

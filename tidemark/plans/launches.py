@@ -111,6 +111,11 @@ def partition_lineage(spark: SparkSession, folder: str) -> DataFrame:
         F.max("launch_id").alias("launch_id"), F.count(F.lit(1)).alias("rows"))
 
 
+def target_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every target: the launch that wrote it, and the rows it removed and added."""
+    return L.target_versions(*_tables(spark, folder))
+
+
 def run_partition_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled dates without a successful launch, so that they can be run."""
     return L.schedule_gaps(read_table(spark, folder, "job_schedules"), *_tables(spark, folder))
@@ -212,10 +217,10 @@ def restatement_plan(spark: SparkSession, folder: str) -> DataFrame:
 # ---- the same results stated in SQL over the delivered tables ---------------
 
 # The run date of a launch: execution date as year-month-day, else launch day.
-_RUN_DATE_SQL = r"""CASE WHEN execution_date IS NULL THEN CAST(requested_at AS DATE)
+RUN_DATE_SQL = r"""CASE WHEN execution_date IS NULL THEN CAST(requested_at AS DATE)
   WHEN regexp_full_match(execution_date, '\d{4}-\d{1,2}-\d{1,2}') THEN TRY_CAST(execution_date AS DATE) END"""
 
-RESOLVED_LAUNCHES_SQL = f"""WITH l AS (SELECT *, {_RUN_DATE_SQL} AS run_date FROM task_launches)
+RESOLVED_LAUNCHES_SQL = f"""WITH l AS (SELECT *, {RUN_DATE_SQL} AS run_date FROM task_launches)
 SELECT launch_id,
   coalesce(env IN ('dev', 'staging', 'prod'), false) AND run_date IS NOT NULL AS valid,
   CASE WHEN coalesce(env IN ('dev', 'staging', 'prod'), false) AND run_date IS NOT NULL THEN NULL
@@ -240,7 +245,7 @@ SELECT launch_id,
   n AS rows, null_foo, null_bar, nan_bar
 FROM j"""
 
-LAUNCH_AUDIT_SQL = f"""WITH l AS (SELECT *, {_RUN_DATE_SQL} AS run_date FROM task_launches),
+LAUNCH_AUDIT_SQL = f"""WITH l AS (SELECT *, {RUN_DATE_SQL} AS run_date FROM task_launches),
 v AS (SELECT * FROM l WHERE env IN ('dev', 'staging', 'prod') AND run_date IS NOT NULL)
 SELECT "database", output_table, run_date, count(*) AS launches, min(requested_at) AS first_requested,
   max(requested_at) AS last_requested, arg_max(launch_id, (requested_at, launch_id)) AS last_launch_id,
@@ -265,18 +270,18 @@ FROM l"""
 
 # The launch the single-launch jobs pick: the last requested that succeeds with rows.
 _EFFECTIVE_LAUNCH_SQL = f"""(SELECT arg_max(l.launch_id, (l.requested_at, l.launch_id))
-  FROM (SELECT *, {_RUN_DATE_SQL} AS run_date FROM task_launches) l
+  FROM (SELECT *, {RUN_DATE_SQL} AS run_date FROM task_launches) l
   JOIN (SELECT batch_id, count(*) FILTER (WHERE foo IS NULL) AS null_foo FROM metric_batches GROUP BY batch_id) st
     ON st.batch_id = l.batch_id
   WHERE l.env IN ('dev', 'staging', 'prod') AND l.run_date IS NOT NULL AND st.null_foo = 0)"""
 
-SNAPSHOT_JOB_SQL = f"""WITH l AS (SELECT *, {_RUN_DATE_SQL} AS run_date FROM task_launches
+SNAPSHOT_JOB_SQL = f"""WITH l AS (SELECT *, {RUN_DATE_SQL} AS run_date FROM task_launches
            WHERE launch_id = {_EFFECTIVE_LAUNCH_SQL}),
 b AS (SELECT m.bar, m.foo, l.run_date AS dt FROM metric_batches m JOIN l ON m.batch_id = l.batch_id)
 SELECT bar, foo, dt FROM snapshot_rows WHERE dt NOT IN (SELECT dt FROM b)
 UNION ALL SELECT bar, foo, dt FROM b"""
 
-LAUNCH_CHANGE_SQL = f"""WITH l AS (SELECT *, {_RUN_DATE_SQL} AS run_date FROM task_launches
+LAUNCH_CHANGE_SQL = f"""WITH l AS (SELECT *, {RUN_DATE_SQL} AS run_date FROM task_launches
            WHERE launch_id = {_EFFECTIVE_LAUNCH_SQL}),
 b AS (SELECT m.bar, m.foo, l.run_date AS dt FROM metric_batches m JOIN l ON m.batch_id = l.batch_id),
 after AS (SELECT bar, foo, dt FROM snapshot_rows WHERE dt NOT IN (SELECT dt FROM b)
@@ -292,6 +297,18 @@ PARTITION_LINEAGE_SQL = f'''WITH {REPLAY_STATE_CTE}
 SELECT "database", output_table, dt, max(launch_id) AS launch_id, count(*) AS rows
 FROM state GROUP BY "database", output_table, dt'''
 
+TARGET_HISTORY_SQL = f'''WITH {REPLAY_STATE_CTE},
+v AS (SELECT "database", output_table, requested_at, launch_id, run_date, n,
+  coalesce(lag(n) OVER (PARTITION BY "database", output_table, run_date ORDER BY requested_at, launch_id),
+    (SELECT count(*) FROM snapshot_rows s WHERE s.dt = ok.run_date)) AS removed
+  FROM ok WHERE n > 0)
+SELECT "database", output_table, 0 AS version, CAST(NULL AS BIGINT) AS launch_id,
+  CAST(NULL AS TIMESTAMP) AS requested_at, CAST(NULL AS DATE) AS dt, 0 AS rows_removed,
+  (SELECT count(*) FROM snapshot_rows) AS rows_added, (SELECT count(*) FROM snapshot_rows) AS table_rows FROM targets
+UNION ALL SELECT "database", output_table, row_number() OVER w, launch_id, requested_at, run_date, removed, n,
+  (SELECT count(*) FROM snapshot_rows) + CAST(sum(n - removed) OVER w AS BIGINT)
+FROM v WINDOW w AS (PARTITION BY "database", output_table ORDER BY requested_at, launch_id)'''
+
 PARTITION_GAPS_SQL = f'''WITH {REPLAY_STATE_CTE},
 h AS (SELECT CAST(max(requested_at) AS DATE) AS horizon FROM task_launches),
 days AS (SELECT "database", run_days, CAST(unnest(generate_series(CAST(first_day AS TIMESTAMP),

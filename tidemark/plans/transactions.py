@@ -154,7 +154,7 @@ SELECT r.* FROM once r WHERE suffix(r.source_file, '_resend.csv') AND NOT EXISTS
     AND o.sales IS NOT DISTINCT FROM r.sales AND o.units IS NOT DISTINCT FROM r.units
     AND o."date" IS NOT DISTINCT FROM r."date")"""
 
-_PARSED_COLUMNS_SQL = (
+PARSED_COLUMNS_SQL = (
     "{sku} AS sku, upper({store}) AS store, "
     r"""CASE WHEN regexp_full_match({sales}, '-?(\d+|\d{{1,3}}(,\d{{3}})+)(\.\d{{1,2}})?')
       THEN TRY_CAST(replace({sales}, ',', '') AS DECIMAL(18,2)) END AS sales, """
@@ -165,11 +165,11 @@ _PARSED_COLUMNS_SQL = (
          sales=_TRIMMED_SQL.format(c="sales"), units=_TRIMMED_SQL.format(c="units"),
          day=_SALE_DAY_SQL.format(c=_TRIMMED_SQL.format(c='"date"')))
 
-PARSED_LINES_SQL = f"""WITH p AS (SELECT source_file, line_no, {_PARSED_COLUMNS_SQL} FROM store_txns)
+PARSED_LINES_SQL = f"""WITH p AS (SELECT source_file, line_no, {PARSED_COLUMNS_SQL} FROM store_txns)
 SELECT *, sku IS NOT NULL AND store IS NOT NULL AND sales IS NOT NULL AND units IS NOT NULL
   AND sale_date IS NOT NULL AS ok FROM p"""
 
-QUARANTINE_REASONS_SQL = f"""WITH p AS (SELECT source_file, line_no, {_PARSED_COLUMNS_SQL} FROM store_txns)
+QUARANTINE_REASONS_SQL = f"""WITH p AS (SELECT source_file, line_no, {PARSED_COLUMNS_SQL} FROM store_txns)
 SELECT source_file, line_no, CASE WHEN sku IS NULL THEN 'sku' WHEN store IS NULL THEN 'store'
   WHEN sales IS NULL THEN 'sales' WHEN units IS NULL THEN 'units' WHEN sale_date IS NULL THEN 'date' END AS reason
 FROM p"""
@@ -205,7 +205,7 @@ kept AS (SELECT * FROM orig UNION ALL
       AND o.sku IS NOT DISTINCT FROM r.sku AND o.store IS NOT DISTINCT FROM r.store
       AND o.sales IS NOT DISTINCT FROM r.sales AND o.units IS NOT DISTINCT FROM r.units
       AND o."date" IS NOT DISTINCT FROM r."date")),
-p AS (SELECT {_PARSED_COLUMNS_SQL} FROM kept)
+p AS (SELECT {PARSED_COLUMNS_SQL} FROM kept)
 SELECT sale_date, store, sku, count(*) AS lines, CAST(sum(units) AS BIGINT) AS units,
   CAST(sum(sales) AS DECIMAL(18,2)) AS sales
 FROM p WHERE sku IS NOT NULL AND store IS NOT NULL AND sales IS NOT NULL AND units IS NOT NULL
