@@ -8,6 +8,7 @@ from tidemark.plans import customers as pk
 from tidemark.plans import launches as pl
 from tidemark.plans import runs as pr
 from tidemark.plans import snapshot as ps
+from tidemark.plans import store_sales as pss
 from tidemark.plans import transactions as pt
 
 CASES = [
@@ -36,6 +37,7 @@ CASES = [
     (pl.launch_change_diff, pl.LAUNCH_CHANGE_SQL),
     (pl.replay_launches, pl.REPLAYED_TARGETS_SQL),
     (pl.partition_lineage, pl.PARTITION_LINEAGE_SQL),
+    (pl.target_history, pl.TARGET_HISTORY_SQL),
     (pl.run_partition_gaps, pl.PARTITION_GAPS_SQL),
     (pk.customer_orders_backfill, pk.CUSTOMER_ORDERS_SQL),
     (pl.restatement_plan, pl.RESTATEMENT_PLAN_SQL),
@@ -50,6 +52,8 @@ CASES = [
     (pt.key_variants_report, pt.KEY_VARIANTS_SQL),
     (pt.delivery_file_summary, pt.DELIVERY_FILES_SQL),
     (pt.store_sales_snapshot, pt.STORE_SALES_SQL),
+    (pss.store_sales_replay, pss.REPLAYED_SALES_SQL),
+    (pss.restate_closed_days, pss.RESTATED_DAYS_SQL),
     (pr.search_runs, pr.SEARCHED_RUNS_SQL),
     (pr.search_runs_filtered, pr.FILTERED_RUNS_SQL),
     (pr.latest_run_per_experiment, pr.LATEST_RUNS_SQL),

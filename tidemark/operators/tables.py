@@ -157,13 +157,14 @@ def add_partitions(spark: SparkSession, spec: TableSpec, partitions: Iterable[Se
 
 def _write(spark: SparkSession, df: DataFrame, spec: TableSpec, mode: str) -> None:
     """Hold ``df`` to the contract, write it by path and publish the partitions that it has rows for."""
-    guarded, touched = enforce_schema(df, spec.schema), None
+    rows, touched = _clustered(enforce_schema(df, spec.schema), spec), None
     registered = _exists(spark, spec)
     if registered and spec.partition_cols:
         touched = Observation()
         values = F.array(*[F.col(c).cast("string") for c in spec.partition_cols])
-        guarded = guarded.observe(touched, F.collect_set(values).alias("partitions"))
-    (_clustered(guarded, spec).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Behind the shuffle: an empty one drops what comes before it, with what was observed there.
+        rows = rows.observe(touched, F.collect_set(values).alias("partitions"))
+    (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         .partitionBy(*spec.partition_cols).parquet(spec.path))
     if touched:
         add_partitions(spark, spec, touched.get["partitions"])

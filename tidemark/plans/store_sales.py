@@ -10,7 +10,7 @@ from tidemark.functions.dates import resolve_run_date
 from tidemark.operators import launches as L
 from tidemark.operators import store_sales as SS
 from tidemark.operators.schema import enforce_schema
-from tidemark.operators.tables import stage
+from tidemark.operators.tables import TableSpec, read_by_name, register_table, stage
 from tidemark.operators.transactions import sales_lines
 from tidemark.plans.job import Warehouse, log_launches, publish_targets
 from tidemark.plans.launches import RUN_DATE_SQL
@@ -26,6 +26,15 @@ STORE_SALES_SCHEMA = T.StructType([
     T.StructField("sales", T.DecimalType(28, 2), False),
     T.StructField("dt", T.DateType(), False),
 ])
+STORE_DAYS_SCHEMA = T.StructType([
+    T.StructField("store", T.StringType(), False),
+    T.StructField("closed_units", T.LongType(), False),
+    T.StructField("closed_sales", T.DecimalType(28, 2), False),
+    T.StructField("units", T.LongType(), False),
+    T.StructField("sales", T.DecimalType(28, 2), False),
+    T.StructField("late_lines", T.LongType(), False),
+    T.StructField("sale_date", T.DateType(), False),
+])
 TARGET_FIELDS = [T.StructField("database", T.StringType(), False), T.StructField("output_table", T.StringType(), False)]
 
 
@@ -65,6 +74,20 @@ def store_sales_replay(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(layout).parquet(warehouse.targets_root).select(*names)
 
 
+def restate_closed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Close every sale day, then restate those that late lines touch; returns how far each store's figures moved."""
+    shared_root(spark)
+    lines = stage(sales_lines(read_table(spark, folder, "store_txns"))
+                  .select("sale_date", "store", "units", "sales", "received_at"))
+    spec = TableSpec(new_namespace("store_days"), "store_days", new_work_dir(spark, "store_days"), STORE_DAYS_SCHEMA,
+                     ("sale_date",))
+    register_table(spark, spec)
+    SS.close_days(spark, lines, spec)
+    SS.restate_days(spark, lines, spec)
+    return read_by_name(spark, spec).select("sale_date", "store", "closed_units", "closed_sales", "units", "sales",
+                                            "late_lines")
+
+
 # ---- the same results stated in SQL over the delivered tables ---------------
 
 SALES_LINES_CTE = f"""sales_lines AS (SELECT * FROM (
@@ -84,3 +107,12 @@ SELECT "database", output_table, run_date AS dt, store, sku, count(*) AS lines,
   CAST(sum(sales) AS DECIMAL(28,2)) AS sales
 FROM picked SEMI JOIN last USING ("database", output_table, run_date, launch_id)
 GROUP BY "database", output_table, run_date, store, sku"""
+
+
+RESTATED_DAYS_SQL = f"""WITH {SALES_LINES_CTE},
+l AS (SELECT *, CAST(received_at AS DATE) - sale_date > 6 AS late FROM sales_lines)
+SELECT sale_date, store, CAST(coalesce(sum(units) FILTER (WHERE NOT late), 0) AS BIGINT) AS closed_units,
+  CAST(coalesce(sum(sales) FILTER (WHERE NOT late), 0) AS DECIMAL(28,2)) AS closed_sales,
+  CAST(sum(units) AS BIGINT) AS units, CAST(sum(sales) AS DECIMAL(28,2)) AS sales,
+  count(*) FILTER (WHERE late) AS late_lines
+FROM l GROUP BY sale_date, store"""
