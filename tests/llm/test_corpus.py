@@ -94,6 +94,16 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert ngram_join.one_of_each(frame(spark, texts)).count() == len({root[first[n]] for n in first})
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    draw = random.Random(6)
+    base, other = sentence(draw, 80), sentence(draw, 80)
+    rows = [(1, base), (2, base + " end"), (2, other), (None, base + " last"), (None, "short"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = [r.text for r in ngram_join.one_of_each(docs).collect()]
+    assert sorted(map(str, kept)) == sorted(["None", "short", other, base])
+    assert ngram_join.one_of_each(docs.limit(0)).count() == 0
+
+
 def test_pruning_keeps_pairs_that_may_reach_the_threshold():
     fewest = ngram_join.least_matches(0.8)
     assert fewest[0] == 0 and (np.diff(fewest) >= 0).all()

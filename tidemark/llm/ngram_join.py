@@ -227,7 +227,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (texts.withColumn("other", other)
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-             .drop("other", "blocks"))
+             .withColumn("whole", F.col("blocks") == 1).drop("other", "blocks"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, last = [], None
@@ -246,10 +246,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             yield _compared(pa.Table.from_batches(held), threshold)
 
     found = staged(dealt.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-                   .mapInArrow(compare, "doc_id bigint, links bigint, root bigint"), "links")
+                   .mapInArrow(compare, "doc_id bigint, links bigint, root bigint, whole boolean"), "links")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    classes = components(found.filter("doc_id <> root").select(F.col("doc_id").alias("a"), F.col("root").alias("b")),
-                         "classes")
+    # A cluster compared in one go has its classes; only those in several blocks are joined up.
+    linked = found.filter("doc_id <> root")
+    classes = components(linked.filter("NOT whole").select(F.col("doc_id").alias("a"), F.col("root").alias("b")), "classes")
+    classes = classes.union(linked.filter("whole").select("doc_id", "root"))
     known = (members.join(links, F.col("member_id") == links["doc_id"], "left")
              .join(classes, F.col("member_id") == F.col("node"), "left")
              .select("member", "member_id", "copies", F.coalesce("links", F.lit(0)).alias("links"),
@@ -283,14 +285,21 @@ def _compared(rows: pa.Table, threshold: float) -> pa.RecordBatch:
         linked = shared >= threshold * (sizes[a] + sizes[b] - shared) - 1e-9
         a, b = a[linked], b[linked]
     counts = np.bincount(np.concatenate([a, b]).astype(np.int64), minlength=len(ids))
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts), pa.array(_forest(ids, a, b))],
-                                      names=["doc_id", "links", "root"])
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts), pa.array(_forest(ids, a, b)),
+                                       rows.column("whole").combine_chunks()],
+                                      names=["doc_id", "links", "root", "whole"])
 
 
 def one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that stay when one document of each group of near duplicates is kept."""
-    dropped = near_duplicates(docs, threshold).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that stay when the first row of each group of near duplicates is kept.
+
+    Rows are told apart by their place, so missing and repeated ids lose no text.
+    """
+    # Written first, so that rows keep their numbers.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_rows")
+    dropped = (near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), threshold)
+               .filter("doc_id <> class_id").select(F.col("doc_id").alias("_row")))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ distinct word's input is computed once and kept while the task lasts.
 
 from __future__ import annotations
 
+import gc
 import re
 import zlib
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import TokenTable, WordTable, text_groups
+from tidemark.llm.shared import TokenTable, WordTable, release_memory, text_groups
 from tidemark.sources.tables import read_table
 
 WINDOW, STRIDE = 32, 24
@@ -207,6 +208,7 @@ def train(texts: list[str], labels: list[int], steps: int = 500, batch: int = 48
     split = [words(text) for text in texts]
     lexicon = Lexicon(split)
     places = [windows(np.array([len(text)]))[0] for text in split]
+    del texts, split  # their words have numbers now
     usable = np.flatnonzero([len(p) > 0 for p in places])
     target = np.asarray(labels, np.float32)
     if not len(usable) or len(set(target[usable].tolist())) < 2:
@@ -353,7 +355,10 @@ def held_out(doc_id: str = "doc_id"):
 
 def fitted(docs: DataFrame, labels: DataFrame) -> Network:
     """A network trained on the labelled documents that aren't held out."""
-    return train(*labelled_sample(docs, labels.filter(~held_out())))
+    net = train(*labelled_sample(docs, labels.filter(~held_out())))
+    gc.collect()
+    release_memory()  # the session goes on with other work
+    return net
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
