@@ -162,3 +162,24 @@ def test_partition_differences_count_rows_both_ways(spark):
     got = {r["dt"]: (r["rows_a"], r["rows_b"], r["differing"])
            for r in C.partition_differences(a, b, "dt").collect()}
     assert got == {D: (3, 3, 2), dt.date(2024, 1, 2): (1, 1, 0), dt.date(2024, 1, 3): (0, 1, 1)}
+
+
+def test_changed_values_cover_all_columns_with_a_tolerance(spark):
+    schema = "k long, n double, i int, t string, d date, s struct<x int, y string>"
+    nan, inf, day = float("nan"), float("inf"), dt.date(2023, 1, 1)
+    expected = [(1, 100.0, 1, "a", day, (1, "x")), (2, nan, None, "A", None, None), (3, inf, 5, None, day, (1, "x")),
+                (None, 0.0, 0, "", None, (None, None)), (5, 1.0, 1, "gone", None, None)]
+    actual = [(1, 100.0009, 1, "a", day, (1, "x")), (2, nan, None, "A", None, None), (3, 1.0, 6, "b", None, (1, "z")),
+              (None, 0.0, None, " ", None, None), (6, 1.0, 1, "new", None, None)]
+    frames = [spark.createDataFrame(rows, schema).repartition(2) for rows in (expected, actual)]
+    found = {(r.k, r.status, r.field, r.expected_number, r.actual_number, r.expected_text, r.actual_text)
+             for r in C.changed_values(*frames, ["k"]).collect()}
+    assert found == {
+        (3, "changed", "n", inf, 1.0, None, None), (3, "changed", "i", 5.0, 6.0, None, None),
+        (3, "changed", "t", None, None, None, "b"), (3, "changed", "d", None, None, "2023-01-01", None),
+        (3, "changed", "s", None, None, '{"x":1,"y":"x"}', '{"x":1,"y":"z"}'),
+        (None, "changed", "i", 0.0, None, None, None), (None, "changed", "t", None, None, "", " "),
+        (None, "changed", "s", None, None, "{}", None),
+        (5, "missing", None, None, None, None, None), (6, "extra", None, None, None, None, None)}
+    with pytest.raises(SchemaMismatch):
+        C.changed_values(frames[0], frames[1].withColumn("i", F.col("i").cast("long")), ["k"])

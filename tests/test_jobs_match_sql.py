@@ -40,6 +40,7 @@ CASES = [
     (pl.target_history, pl.TARGET_HISTORY_SQL),
     (pl.run_partition_gaps, pl.PARTITION_GAPS_SQL),
     (pk.customer_orders_backfill, pk.CUSTOMER_ORDERS_SQL),
+    (pk.snapshot_change_log, pk.SNAPSHOT_CHANGES_SQL),
     (pl.restatement_plan, pl.RESTATEMENT_PLAN_SQL),
     (pt.ingest_store_txns, pt.INGESTED_LINES_SQL),
     (pt.scan_table, pt.SCANNED_WINDOW_SQL),

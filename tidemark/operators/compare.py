@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,6 +158,57 @@ def compare_keyed(expected: DataFrame, actual: DataFrame, keys: Sequence[str], v
                     F.col("_ev").alias(f"expected_{value}"), F.col("_av").alias(f"actual_{value}")))
 
 
+def changed_values(expected: DataFrame, actual: DataFrame, keys: Sequence[str], rtol: float = 1e-5,
+                   atol: float = 0.0) -> DataFrame:
+    """Every value that differs between two keyed tables, over all their columns.
+
+    Rows are paired by ``keys``, null equal to null; a key may occur once per
+    table.  Numbers agree when they are equal, or finite and no further apart
+    than ``atol + rtol * abs(expected)``.  Other values agree when they are
+    equal as they are.  Null agrees only with null and NaN only with NaN.
+    Names and types are checked before any job runs.
+
+    Returns the keys, ``status``, ``field`` and the two values, as numbers or
+    as text.  A key that one side lacks has one row without a field, whose
+    status says that it is ``missing`` from actual or ``extra`` in it.
+    """
+    check_same_columns(expected, actual)
+    values = [f for f in actual.schema.fields if f.name not in keys]
+    sides = [df.select(*[F.col(k).alias(f"{side}_{n}") for n, k in enumerate(keys)], F.struct(
+        *[f.name for f in values], F.lit(True).alias("_held")).alias(side)) for side, df in (("e", expected), ("a", actual))]
+    paired = sides[0].join(sides[1], [F.col(f"e_{n}").eqNullSafe(F.col(f"a_{n}")) for n in range(len(keys))], "full_outer")
+
+    def finite(c: Column) -> Column:
+        return ~F.isnan(c) & (F.abs(c) != float("inf"))
+
+    def difference(f: T.StructField) -> Column:
+        e, a = F.col("e")[f.name], F.col("a")[f.name]
+        differs, nothing = ~e.eqNullSafe(a), F.lit(None)
+        if isinstance(f.dataType, T.NumericType):
+            x, y = e.cast("double"), a.cast("double")
+            near = finite(x) & finite(y) & (F.abs(y - x) <= atol + rtol * F.abs(x))
+            differs, shown = differs & ~F.coalesce(near, F.lit(False)), (x, y, nothing, nothing)
+        elif isinstance(f.dataType, (T.StructType, T.ArrayType)):
+            shown = nothing, nothing, F.to_json(e), F.to_json(a)
+        else:
+            shown = nothing, nothing, e.cast("string"), a.cast("string")
+        return F.when(differs, _difference("changed", f.name, *shown))
+
+    both = F.col("e").isNotNull() & F.col("a").isNotNull()
+    one_side = F.when(F.col("a").isNull(), _difference("missing")).otherwise(_difference("extra"))
+    found = F.when(both, F.array_compact(F.array(*map(difference, values)))).otherwise(F.array(one_side)) \
+        if values else F.when(~both, F.array(one_side))
+    return (paired.select(*[F.coalesce(f"a_{n}", f"e_{n}").alias(k) for n, k in enumerate(keys)],
+                          F.explode(found).alias("_d")).select(*keys, "_d.*"))
+
+
+def _difference(status: str, field: str | None = None, *shown: Column) -> Column:
+    kinds = {"expected_number": "double", "actual_number": "double", "expected_text": "string", "actual_text": "string"}
+    return F.struct(F.lit(status).alias("status"), F.lit(field).cast("string").alias("field"),
+                    *[value.cast(kind).alias(name) for (name, kind), value in
+                      zip(kinds.items(), shown or [F.lit(None)] * len(kinds))])
+
+
 def partition_fingerprints(df: DataFrame, partition_col: str = "dt") -> DataFrame:
     """A 64-bit order-free fingerprint of each partition's multiset of rows.
 
