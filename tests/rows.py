@@ -36,12 +36,12 @@ def norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 

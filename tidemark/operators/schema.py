@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,49 @@ def type_compatible(actual: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
+def merged_type(stored: T.DataType, declared: T.DataType, path: str) -> T.DataType:
+    """The type that holds both: struct fields of either side, at any depth.
+
+    The stored fields keep their order and the declared ones that are new
+    follow them.  Rows stored earlier read a new field as null, so it must be
+    nullable.  Any other difference is an error that names the field's path.
+    """
+    if isinstance(stored, T.StructType) and isinstance(declared, T.StructType):
+        new = {f.name: f for f in declared.fields}
+        fields = [T.StructField(f.name, merged_type(f.dataType, new.pop(f.name).dataType, f"{path}.{f.name}")
+                                if f.name in new else f.dataType, True) for f in stored.fields]
+        required = [f"{path}.{f.name}" for f in new.values() if not f.nullable]
+        if required:
+            raise SchemaMismatch(f"fields added to a stored table must be nullable: {required}")
+        return T.StructType(fields + list(new.values()))
+    if isinstance(stored, T.ArrayType) and isinstance(declared, T.ArrayType):
+        return T.ArrayType(merged_type(stored.elementType, declared.elementType, f"{path}.element"), True)
+    if isinstance(stored, T.MapType) and isinstance(declared, T.MapType):
+        return T.MapType(merged_type(stored.keyType, declared.keyType, f"{path}.key"),
+                         merged_type(stored.valueType, declared.valueType, f"{path}.value"), True)
+    if stored != declared:
+        raise SchemaMismatch(f"column {path} is {stored.simpleString()} in the table, "
+                             f"{declared.simpleString()} in the contract")
+    return stored
+
+
+def widened(value: Column, actual: T.DataType, wide: T.DataType) -> Column:
+    """``value`` under a type that :func:`merged_type` gave: absent fields are null, null structs stay null."""
+    if actual.simpleString() == wide.simpleString():
+        return value
+    if isinstance(wide, T.StructType):
+        have = {f.name: f.dataType for f in actual.fields}
+        fields = [widened(value.getField(f.name), have[f.name], f.dataType) if f.name in have
+                  else F.lit(None).cast(f.dataType) for f in wide.fields]
+        return F.when(value.isNotNull(), F.struct(*[c.alias(f.name) for c, f in zip(fields, wide.fields)]))
+    if isinstance(wide, T.ArrayType):
+        return F.transform(value, lambda x: widened(x, actual.elementType, wide.elementType))
+    if isinstance(wide, T.MapType):
+        return F.map_from_entries(F.transform(F.map_entries(value), lambda e: F.struct(
+            widened(e["key"], actual.keyType, wide.keyType), widened(e["value"], actual.valueType, wide.valueType))))
+    return value.cast(wide)
+
+
 def project_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Keep the schema's columns in the schema's order; extras are dropped.
 

@@ -10,7 +10,8 @@ data with such tables:
 * a failed ``saveAsTable`` overwrite leaves neither table nor files, so a
   replacement is staged in full before the old data is touched;
 * ``mergeSchema`` on a Parquet write does not change the table, so new
-  columns are added with ``ALTER TABLE`` after a type check.
+  columns are added with ``ALTER TABLE`` after a type check, and a table
+  whose structs gain fields is registered again under the merged type.
 
 Parquet has no transaction log: one writer per table is assumed.
 """
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tidemark.operators.schema import SchemaMismatch, check_types, enforce_schema, project_to_schema
+from tidemark.operators.schema import (SchemaMismatch, check_types, enforce_schema, merged_type, project_to_schema,
+                                       widened)
 from tidemark.storage import path_exists, quote_ident, quote_literal
 
 
@@ -77,20 +79,38 @@ def _fields_at(spark: SparkSession, path: str) -> list[T.StructField]:
 
 def _stored_schema(spark: SparkSession, spec: TableSpec) -> T.StructType:
     """The schema to register: the contract's columns first, then columns the
-    table holds beyond it (kept by an earlier evolution), partitions last."""
-    known = {f.name for f in spec.schema.fields}
-    extras = []
+    table holds beyond it (kept by an earlier evolution), partitions last.
+    Structs have the fields that files hold and those of the contract."""
+    data = {f.name: f for f in spec.schema.fields if f.name not in spec.partition_cols}
+    held: dict[str, T.DataType] = {}
     for f in _fields_at(spark, spec.path) + _fields_at(spark, _added_columns_path(spec)):
-        if f.name not in known and f.name not in spec.partition_cols:
-            known.add(f.name)
-            extras.append(T.StructField(f.name, f.dataType, True))
-    data = [f for f in spec.schema.fields if f.name not in spec.partition_cols]
-    parts = [spec.schema[c] for c in spec.partition_cols]
-    return T.StructType(data + extras + parts)
+        if f.name not in spec.partition_cols:
+            held[f.name] = merged_type(held[f.name], f.dataType, f.name) if f.name in held else f.dataType
+    for name, dtype in held.items():
+        if name not in data:
+            data[name] = T.StructField(name, dtype, True)
+        elif _is_nested(dtype):
+            data[name] = T.StructField(name, merged_type(dtype, data[name].dataType, name), data[name].nullable)
+    return T.StructType([*data.values(), *[spec.schema[c] for c in spec.partition_cols]])
+
+
+def _is_nested(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.StructType, T.ArrayType, T.MapType))
+
+
+def _type_ddl(dtype: T.DataType) -> str:
+    """A type in SQL, with the names of struct fields quoted."""
+    if isinstance(dtype, T.StructType):
+        return f"struct<{', '.join(f'{quote_ident(f.name)}: {_type_ddl(f.dataType)}' for f in dtype.fields)}>"
+    if isinstance(dtype, T.ArrayType):
+        return f"array<{_type_ddl(dtype.elementType)}>"
+    if isinstance(dtype, T.MapType):
+        return f"map<{_type_ddl(dtype.keyType)}, {_type_ddl(dtype.valueType)}>"
+    return dtype.simpleString()
 
 
 def _column_ddl(schema: T.StructType) -> str:
-    return ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    return ", ".join(f"{quote_ident(f.name)} {_type_ddl(f.dataType)}" for f in schema.fields)
 
 
 def register_table(spark: SparkSession, spec: TableSpec, discover: bool = True) -> TableSpec:
@@ -190,35 +210,41 @@ def append_rows(spark: SparkSession, df: DataFrame, spec: TableSpec) -> None:
 
 
 def evolve_schema(spark: SparkSession, df: DataFrame, spec: TableSpec) -> TableSpec:
-    """Write a batch under a contract version that may add nullable columns.
-
-    Before anything is written: a column whose type changed is rejected and
-    a column the new contract adds is added to the table, nullable, so older
-    partitions read it as null.  Columns dropped from the contract stay in
-    the table.  Then the batch's partitions are replaced.  Added columns are
-    recorded beside the data, so a new session that registers the table over
-    the same path sees them again, also when the batch was empty.
+    """Write a batch under a contract version that may add nullable columns or struct fields.
+
+    Before anything is written: a column or nested field whose type changed
+    is rejected, and what the new contract adds is added to the table,
+    nullable, so older partitions read it as null.  Columns and fields
+    dropped from the contract stay in the table; the batch has nulls there.
+    Then the batch's partitions are replaced.  Additions are recorded beside
+    the data, so a new session that registers the table over the same path
+    sees them again, also when the batch was empty.
     """
     current = register_table(spark, spec)
     stored = {f.name: f for f in current.schema.fields}
-    for f in spec.schema.fields:
-        if f.name in stored and stored[f.name].dataType != f.dataType:
-            raise SchemaMismatch(
-                f"column {f.name} is {stored[f.name].dataType.simpleString()} in the table, "
-                f"{f.dataType.simpleString()} in the contract"
-            )
-    added = [f for f in spec.schema.fields if f.name not in stored]
+    merged = T.StructType([
+        T.StructField(f.name, merged_type(stored[f.name].dataType, f.dataType, f.name), f.nullable)
+        if f.name in stored else f for f in spec.schema.fields])
+    added = [f for f in merged.fields if f.name not in stored]
     if any(not f.nullable for f in added):
         raise SchemaMismatch("a column added to a stored table must be nullable")
+    grown = [f for f in merged.fields
+             if f.name in stored and f.dataType.simpleString() != stored[f.name].dataType.simpleString()]
     batch = project_to_schema(df, spec.schema)
     check_types(batch.schema, spec.schema)
+    if added or grown:
+        (spark.createDataFrame([], T.StructType([T.StructField(f.name, f.dataType, True) for f in added + grown]))
+            .write.mode("append").parquet(_added_columns_path(spec)))
+    if grown:
+        types = {f.name: f.dataType for f in grown}
+        _register_again(spark, current.with_schema(T.StructType([
+            T.StructField(f.name, types.get(f.name, f.dataType), f.nullable) for f in current.schema.fields])))
     if added:
-        spark.createDataFrame([], T.StructType(added)).write.mode("append").parquet(_added_columns_path(spec))
-        spark.sql(
-            f"ALTER TABLE {current.qualified} ADD COLUMNS "
-            f"({', '.join(f'{quote_ident(f.name)} {f.dataType.simpleString()}' for f in added)})"
-        )
-    overwrite_partitions(spark, batch, spec)
+        spark.sql(f"ALTER TABLE {current.qualified} ADD COLUMNS ({_column_ddl(T.StructType(added))})")
+    batch = batch.select(*[
+        widened(F.col(quote_ident(f.name)), batch.schema[f.name].dataType, f.dataType).alias(f.name)
+        if _is_nested(f.dataType) else quote_ident(f.name) for f in merged.fields])
+    overwrite_partitions(spark, batch, spec.with_schema(merged))
     return spec.with_schema(spark.table(current.qualified).schema)
 
 
@@ -246,7 +272,17 @@ def replace_table(spark: SparkSession, df: DataFrame, spec: TableSpec, new_path:
         raise ValueError(f"{new_path} exists; a replacement needs a folder of its own")
     _clustered(enforce_schema(df, spec.schema), spec).write.partitionBy(*spec.partition_cols).parquet(new_path)
     moved = replace(spec, path=new_path)
-    fresh = register_table(spark, replace(moved, name=f"{spec.name}_{uuid.uuid4().hex[:8]}"), discover=False)
+    _register_again(spark, moved, discover=False)
+    return moved
+
+
+def _register_again(spark: SparkSession, spec: TableSpec, discover: bool = True) -> None:
+    """Let a table's name stand for ``spec``'s path and schema; files and their folders stay as they are.
+
+    The new entry is made in full under a passing name first, so that a
+    failure leaves the old one in place.
+    """
+    fresh = register_table(spark, replace(spec, name=f"{spec.name}_{uuid.uuid4().hex[:8]}"), discover)
     old = replace(spec, name=f"{spec.name}_{uuid.uuid4().hex[:8]}")
     replaced = _exists(spark, spec)
     if replaced:
@@ -259,7 +295,6 @@ def replace_table(spark: SparkSession, df: DataFrame, spec: TableSpec, new_path:
         raise
     if replaced:
         spark.sql(f"DROP TABLE {old.qualified}")
-    return moved
 
 
 def read_by_name(spark: SparkSession, spec: TableSpec) -> DataFrame:
