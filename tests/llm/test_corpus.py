@@ -20,8 +20,15 @@ def sentence(draw, words):
     return " ".join("".join(draw.choices("abcdefghij", k=draw.randint(3, 8))) for _ in range(words))
 
 
+def test_directory_deepens_with_the_corpus():
+    assert exact_dedup.greatest_depth(0) == exact_dedup.greatest_depth(1 << 40) == exact_dedup.DEPTH
+    for total in (1 << 43, 10 ** 14, 10 ** 15):
+        assert total * 4 >> exact_dedup.greatest_depth(total) <= exact_dedup.LARGEST_BUCKET
+    assert len(set(exact_dedup.directory(np.full(1 << 18, 3), 3).tolist())) == 1 << 18
+
+
 def test_directory_splits_only_overfull_buckets():
-    sizes = np.zeros(1 << exact_dedup.MAX_DEPTH, np.int64)
+    sizes = np.zeros(1 << exact_dedup.DEPTH, np.int64)
     sizes[:4], sizes[-1] = 30, 10
     buckets = exact_dedup.directory(sizes, 60)
     width = len(sizes) // len(buckets)
@@ -142,6 +149,15 @@ def test_shards_are_even_and_whole(spark):
     assert len({r.shard for r in rows if texts[r.doc_id] == "copied text"}) == 1
 
 
+def test_frequent_texts_stay_together_where_shards_can_be_even(spark):
+    # 13 % of the bytes is 4 % more than one of eight shards; 30 % fits three of them.
+    texts = ["copy"] * 130 + ["many"] * 300 + [f"t{n:03}" for n in range(570)]
+    rows = sharding.shard_by_bytes(frame(spark, texts), 8).collect()
+    assert len({r.shard for r in rows if texts[r.doc_id] == "copy"}) == 1
+    assert len({r.shard for r in rows if texts[r.doc_id] == "many"}) == 3
+    assert max(sum(r["size"] for r in rows if r.shard == s) for s in range(8)) <= 1.05 * 5 * 1000 / 8
+
+
 def test_copies_that_outweigh_a_shard_are_spread(spark):
     rows = sharding.shard_by_bytes(frame(spark, ["the same words"] * 300 + ["other"]), 4).collect()
     loads = [sum(r["size"] for r in rows if r.shard == s) for s in range(4)]
@@ -208,6 +224,21 @@ def test_whatever_is_assigned_to_a_credential_is_judged(spark, others):
     assert {(r.doc_id, r.start, r.value) for r in secret_scan.scan(docs).collect() if r.secret} == expected
 
 
+def test_secrets_are_found_behind_any_number_of_blanks(spark):
+    # Made-up credentials in aligned columns.
+    values, texts = [], []
+    for n in range(40):
+        values.append(f"hunter{n}x{n}")
+        texts.append(("é user" + " " * n + "= someone\nmy_password" + " " * n + "=" + " " * (3 * n % 50) + values[-1] + "\nend"))
+    quoted = "a token          :          b7"
+    texts.append(f'secret = "{quoted}"')
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.value) for r in secret_scan.scan(docs).collect() if r.secret}
+    assert found >= {(n, texts[n].index(value), value) for n, value in enumerate(values)}
+    assert all(texts[n][start:start + len(value)] == value for n, start, value in found)
+    assert (40, 10, quoted) in {(r.doc_id, r.start, r.value) for r in secret_scan.candidates(docs).collect()}
+
+
 def test_short_secrets_are_hidden_only_in_their_place(spark):
     # Made-up passwords; the rows share an id or have none.
     rows = [(1, "at 4b2 pwd=4b2"), (1, "pwd=7c1d and 4b2"), (None, "pwd=Tr0ub4dor&3, so Tr0ub4dor&3"), (None, None)]

@@ -23,19 +23,21 @@ from pyspark.sql import functions as F
 from tidemark.llm.shared import staged
 from tidemark.sources.tables import read_table
 
-#: The directory never holds more than 2 to this power entries.
-MAX_DEPTH = 16
 BUCKET_BYTES = 8 << 20
+#: The directory has up to 2 to this power entries, and more only where a bucket would outgrow LARGEST_BUCKET.
+DEPTH = 16
+LARGEST_BUCKET = 256 << 20
 IDS = "ids array<struct<doc_id: bigint, row: bigint>>"
 
 
 def directory(sizes: np.ndarray, bucket_bytes: int) -> np.ndarray:
-    """The bucket of every directory entry, given the bytes under each of 2**MAX_DEPTH hash prefixes.
+    """The bucket of every directory entry, given the bytes under each hash prefix of the greatest depth.
 
     Buckets are numbered in hash order.
     """
+    deepest = len(sizes).bit_length() - 1
     depth, buckets = 0, [(0, 0, int(sizes.sum()))]  # (prefix, own depth, bytes)
-    while depth < MAX_DEPTH and any(own == depth and held > bucket_bytes for _, own, held in buckets):
+    while depth < deepest and any(own == depth and held > bucket_bytes for _, own, held in buckets):
         depth += 1  # the directory doubles
         split = []
         for prefix, own, held in buckets:
@@ -43,12 +45,17 @@ def directory(sizes: np.ndarray, bucket_bytes: int) -> np.ndarray:
                 split.append((prefix, own, held))
                 continue
             for half in (2 * prefix, 2 * prefix + 1):
-                width = MAX_DEPTH - depth
+                width = deepest - depth
                 split.append((half, depth, int(sizes[half << width:(half + 1) << width].sum())))
         buckets = split
     return np.repeat(np.arange(len(buckets)), [1 << (depth - own) for _, own, _ in buckets])
 
 
+def greatest_depth(total: int) -> int:
+    """How many bits of the hash the directory may use for ``total`` bytes of distinct texts."""
+    return max(DEPTH, (total * 4 // LARGEST_BUCKET).bit_length())
+
+
 def duplicate_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Group equal texts: doc_id, keep_id, group_size, kept, text_sha256, one row per document.
 
@@ -66,14 +73,15 @@ def _grouped_rows(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFram
     texts = docs.select(F.struct("doc_id", F.col("_row").alias("row")).alias("id"),
                         F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("hash", F.xxhash64("text"))
-    prefix = F.shiftrightunsigned("hash", 64 - MAX_DEPTH)
-    held = (texts.groupBy("hash").agg(F.max(F.octet_length("text")).alias("bytes"))
-            .groupBy(prefix.alias("prefix")).agg(F.sum("bytes").alias("bytes")).collect())
-    sizes = np.zeros(1 << MAX_DEPTH, np.int64)
-    for row in held:
-        sizes[row["prefix"]] = row["bytes"]
-    # Buckets grow with the corpus once the directory is at its largest.
-    buckets = directory(sizes, max(bucket_bytes, int(sizes.sum()) * 4 >> MAX_DEPTH))
+    # Written once: a few bytes per distinct text, from which the directory's depth and entries follow.
+    held = staged(texts.groupBy("hash").agg(F.max(F.octet_length("text")).cast("bigint").alias("bytes")), "text_sizes")
+    total = held.agg(F.sum("bytes")).first()[0] or 0
+    deepest = greatest_depth(total)
+    prefixes = (held.groupBy(F.shiftrightunsigned("hash", 64 - deepest).alias("prefix"))
+                .agg(F.sum("bytes").alias("bytes")).toArrow())
+    sizes = np.zeros(1 << deepest, np.int64)
+    sizes[prefixes.column("prefix").to_numpy()] = prefixes.column("bytes").to_numpy()
+    buckets = directory(sizes, max(bucket_bytes, total * 4 >> deepest))
     depth = len(buckets).bit_length() - 1
     owners = int(buckets[-1]) + 1
 

@@ -30,8 +30,13 @@ RUN = (rf"(?<!{TOKEN})(?=[A-Za-z+/_.@-]*[0-9])"
 CREDENTIAL_WORDS = ("api", "apikey", "auth", "bearer", "credential", "key", "passwd", "password", "private",
                     "pwd", "secret", "token")
 #: A credential's name and the sign that assigns to it, on one line.
-ASSIGNMENT = (r"(?<![A-Za-z])(?i:" + "|".join(CREDENTIAL_WORDS)
-              + r")s?[\"'`\]]{0,2}[ \t]{0,8}(?:=>|[:=]?=|:)[ \t]{0,8}")
+NAME = r"(?<![A-Za-z])(?i:" + "|".join(CREDENTIAL_WORDS) + r")s?[\"'`\]]{0,2}"
+SIGN = "(?:=>|[:=]?=|:)"
+ASSIGNMENT = rf"{NAME}[ \t]{{0,8}}{SIGN}[ \t]{{0,8}}"
+#: An assignment with more blanks than that beside its sign, as in aligned columns: name, blanks, sign, blanks.
+FAR_SIGN = r"[ \t]{9}[:=]|[:=>][ \t]{9}"
+FAR_ASSIGNMENT = (rf"((?<!{TOKEN}){TOKEN}*{NAME})"
+                  rf"(?:([ \t]{{9,}}+)({SIGN})([ \t]*+)|([ \t]*+)({SIGN})([ \t]{{9,}}+))")
 #: What an unquoted value ends before: closing signs, a closing tag, the next NAME= of a list.
 END = r"[,;.)\]}>]{1,9}(?:[\s\"'`]|$)|</|[&;,][\w .-]{1,30}="
 #: A value assigned to such a name, whatever its length and signs: all between quotes, or up to a blank or quote.
@@ -60,19 +65,24 @@ def candidates(docs: DataFrame) -> DataFrame:
     Null and empty texts have none; a value that occurs several times in a
     text is found at each place.
     """
+    # Far blanks beside a sign go before the name instead: all lengths and the value's place stay the same.
+    aligned = F.col("text").rlike(FAR_SIGN)
+    docs = docs.select("doc_id", F.when(aligned, F.col("text")).alias("original"), F.when(
+        aligned, F.regexp_replace("text", FAR_ASSIGNMENT, "$2$4$5$7$1$3$6")).otherwise(F.col("text")).alias("text"))
     pieces = F.split("text", CANDIDATE)
     values = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     found = docs.filter(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", pieces.alias("pieces"), values.alias("values"))
+        "doc_id", "original", pieces.alias("pieces"), values.alias("values"))
     # A text is the pieces between candidates and the candidates in turn.
     lengths = F.transform(F.arrays_zip(F.col("pieces"), F.col("values")), lambda x: F.named_struct(
         F.lit("piece"), F.length(x["pieces"]), F.lit("value"), F.coalesce(F.length(x["values"]), F.lit(0))))
     ends = F.aggregate(lengths, F.array(F.lit(0)), lambda done, x: F.concat(
         done, F.array(F.element_at(done, -1) + x["piece"] + x["value"])))
     return (found.withColumn("ends", ends)
-            .select("doc_id", "pieces", "ends", "values", F.posexplode("values").alias("n", "value"))
-            .select("doc_id",
-                    (F.element_at("ends", F.col("n") + 2) - F.length("value")).alias("start"), "value",
+            .select("doc_id", "original", "pieces", "ends", "values", F.posexplode("values").alias("n", "value"))
+            .withColumn("start", F.element_at("ends", F.col("n") + 2) - F.length("value"))
+            .select("doc_id", "start", F.coalesce(
+                        F.substr("original", F.col("start") + 1, F.length("value")), "value").alias("value"),
                     # The name of a value can be a candidate itself.
                     F.lower(F.right(F.concat(F.coalesce(F.get("values", F.col("n") - 1), F.lit("")),
                                              F.element_at("pieces", F.col("n") + 1)), F.lit(BESIDE))).alias("before"),

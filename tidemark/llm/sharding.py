@@ -4,13 +4,14 @@ Documents are ordered by a hash of their text.  A sample of keys, drawn with
 odds in proportion to their bytes, gives quantiles that cut the key space
 into many ranges of like size; ranges that turn out overfull are sampled and
 cut again.  The measured ranges are then dealt to the shards, largest first.
-Equal texts share a key and so a shard, unless one text's copies alone
-outweigh a shard: those are spread over several.
+Equal texts share a key and so a shard.  Only a text whose copies alone would
+make a shard too large is split, into as few parts as even shards allow.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -23,6 +24,8 @@ from tidemark.sources.tables import read_table
 
 RANGES_PER_SHARD = 32
 SAMPLES_PER_RANGE = 16
+#: How far the copies of one text may raise their shard above its share of the bytes before they are split.
+LEEWAY = 1.05
 
 
 def _range_of(splitters: np.ndarray) -> Callable[[Column], Column]:
@@ -71,14 +74,16 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = staged(docs.select(
         "doc_id", (F.octet_length(text) + F.lit(1)).cast("bigint").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key")), "shard_sizes")
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key"),
+        F.monotonically_increasing_id().alias("row")), "shard_sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
-    # Copies of one text that outweigh a shard are spread by document.
-    heavy = rows.groupBy("key").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > total / shards)
-    spread = [r["key"] for r in heavy.collect()]  # fewer than there are shards
-    if spread:
-        rows = rows.withColumn("key", F.when(F.col("key").isin(spread), F.xxhash64("key", "doc_id"))
+    most = LEEWAY * total / shards
+    heavy = rows.groupBy("key").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > most)
+    for text_key, held in heavy.collect():  # fewer than there are shards
+        part = F.pmod("row", F.lit(math.ceil(held / most)))
+        rows = rows.withColumn("key", F.when(F.col("key") == text_key, F.xxhash64(F.lit(text_key), part))
                                .otherwise(F.col("key")))
+    rows = rows.drop("row")
     keys = rows.groupBy("key").agg(F.sum("size").alias("bytes"))
     splitters, sizes = _splitters(keys, shards, total)
 
