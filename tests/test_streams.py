@@ -3,8 +3,6 @@ day counts that follow late lines, and the latest run per experiment."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tidemark.operators import tables as TB
 from tidemark.streaming import lines as LN
 from tidemark.streaming import runs as SR
@@ -81,7 +79,6 @@ def test_hourly_windows_close_after_the_watermark(spark, tmp_path):
     for wave in waves:
         _lines(spark, wave).coalesce(1).write.mode("append").parquet(landing)
         _run(LN.count_hourly_arrivals(spark, landing, out, ck, 1))
-    got = sorted((r["window_start"], r["store"], r["lines"]) for r in spark.read.parquet(out).collect())
-    assert got[0] == (dt.datetime(2023, 1, 5, 9), "S1", 2)
-    assert all(r[0] != dt.datetime(2023, 1, 5, 9) or r[2] == 2 for r in got)
-    assert spark.read.parquet(out).agg(F.sum("lines")).first()[0] <= 4
+    got = sorted(tuple(r) for r in LN.read_hourly_arrivals(spark, out).select("window_start", "store", "lines").collect())
+    # The last window is still open.
+    assert got == [(dt.datetime(2023, 1, 5, hour), "S1", lines) for hour, lines in ((9, 2), (12, 1), (15, 1))]

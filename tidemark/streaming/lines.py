@@ -38,6 +38,7 @@ STORED_LINES_SCHEMA = T.StructType(
        T.StructField("received_at", T.TimestampNTZType(), True),
        T.StructField("date", T.StringType(), True)])
 
+HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, store string, lines bigint"
 DAILY_COUNTS_SCHEMA = T.StructType([
     T.StructField("store", T.StringType(), True),
     T.StructField("lines", T.LongType(), False),
@@ -156,10 +157,25 @@ def hourly_store_arrivals(lines: DataFrame, watermark: str = "1 hour") -> DataFr
 
 def count_hourly_arrivals(spark: SparkSession, landing_path: str, out_path: str, checkpoint: str,
                           files_per_batch: int | None = None) -> StreamingQuery:
-    """Write closed hourly windows to a Parquet folder, exactly once per window."""
+    """Keep hourly counts current in a Parquet folder, windows still open included.
+
+    Each micro-batch stores the windows it changed in a folder of its own,
+    which only a repeat of the same batch replaces; ``read_hourly_arrivals``
+    takes the last count of each window.
+    """
     counts = hourly_store_arrivals(landing_stream(spark, landing_path, files_per_batch))
-    return (counts.writeStream.outputMode("append").format("parquet")
-            .option("path", out_path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return (counts.writeStream.outputMode("update")
+            .foreachBatch(store)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
+
+
+def read_hourly_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """One row per window and store from the folder that ``count_hourly_arrivals`` keeps; counts only grow."""
+    return (spark.read.schema(HOURLY_SCHEMA).parquet(path)
+            .groupBy("window_start", "window_end", "store").agg(F.max("lines").alias("lines")))
