@@ -5,6 +5,7 @@ import pytest
 from tests.rows import assert_same
 from tidemark.plans import contracts as pc
 from tidemark.plans import customers as pk
+from tidemark.plans import forecast as pf
 from tidemark.plans import launches as pl
 from tidemark.plans import runs as pr
 from tidemark.plans import snapshot as ps
@@ -55,6 +56,8 @@ CASES = [
     (pt.store_sales_snapshot, pt.STORE_SALES_SQL),
     (pss.store_sales_replay, pss.REPLAYED_SALES_SQL),
     (pss.restate_closed_days, pss.RESTATED_DAYS_SQL),
+    (pss.match_returns, pss.MATCHED_RETURNS_SQL),
+    (pf.store_training_set, pf.TRAINING_SET_SQL),
     (pr.search_runs, pr.SEARCHED_RUNS_SQL),
     (pr.search_runs_filtered, pr.FILTERED_RUNS_SQL),
     (pr.latest_run_per_experiment, pr.LATEST_RUNS_SQL),

@@ -175,10 +175,10 @@ def daily_store_lines(lines: DataFrame) -> DataFrame:
 
 
 def sales_lines(txns: DataFrame) -> DataFrame:
-    """Lines fit to count: without those delivered twice, typed, and with their arrival and raw codes."""
+    """Lines fit to count: without those delivered twice, typed, and with their origin, arrival and raw codes."""
     parsed = parsed_txn_columns()
     typed = dedupe_lines(txns).select(F.col("sku").alias("raw_sku"), F.col("store").alias("raw_store"), "received_at",
-                                      *[c.alias(name) for name, c in parsed.items()])
+                                      "source_file", "line_no", *[c.alias(name) for name, c in parsed.items()])
     return typed.dropna(subset=list(parsed))
 
 

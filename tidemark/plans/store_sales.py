@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tidemark.functions.dates import resolve_run_date
 from tidemark.operators import launches as L
 from tidemark.operators import store_sales as SS
+from tidemark.operators.returns import matched_returns
 from tidemark.operators.schema import enforce_schema
 from tidemark.operators.tables import TableSpec, read_by_name, register_table, stage
 from tidemark.operators.transactions import sales_lines
@@ -88,10 +89,17 @@ def restate_closed_days(spark: SparkSession, folder: str) -> DataFrame:
                                             "late_lines")
 
 
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every returned item with the sale it most likely takes back, or none where it was never sold."""
+    shared_root(spark)
+    lines = sales_lines(read_table(spark, folder, "store_txns"))
+    return matched_returns(stage(lines.select("source_file", "line_no", "store", "sku", "units", "sale_date", "received_at")))
+
+
 # ---- the same results stated in SQL over the delivered tables ---------------
 
 SALES_LINES_CTE = f"""sales_lines AS (SELECT * FROM (
-  SELECT {PARSED_COLUMNS_SQL}, received_at, kept.sku AS raw_sku, kept.store AS raw_store FROM ({DEDUPED_LINES_SQL}) kept)
+  SELECT {PARSED_COLUMNS_SQL}, received_at, source_file, line_no, kept.sku AS raw_sku, kept.store AS raw_store FROM ({DEDUPED_LINES_SQL}) kept)
   WHERE sku IS NOT NULL AND store IS NOT NULL AND sales IS NOT NULL AND units IS NOT NULL AND sale_date IS NOT NULL)"""
 
 REPLAYED_SALES_SQL = f"""WITH {SALES_LINES_CTE},
@@ -116,3 +124,12 @@ SELECT sale_date, store, CAST(coalesce(sum(units) FILTER (WHERE NOT late), 0) AS
   CAST(sum(units) AS BIGINT) AS units, CAST(sum(sales) AS DECIMAL(28,2)) AS sales,
   count(*) FILTER (WHERE late) AS late_lines
 FROM l GROUP BY sale_date, store"""
+
+MATCHED_RETURNS_SQL = f"""WITH {SALES_LINES_CTE},
+r AS (SELECT * FROM sales_lines WHERE units < 0), s AS (SELECT * FROM sales_lines WHERE units > 0),
+pairs AS (SELECT r.source_file, r.line_no, r.store, r.sku, r.units, r.sale_date AS return_date,
+    s.source_file AS sold_file, s.line_no AS sold_line_no, s.sale_date AS sold_date, r.sale_date - s.sale_date AS days,
+    row_number() OVER (PARTITION BY r.source_file, r.line_no
+      ORDER BY s.sale_date DESC, s.received_at DESC, s.line_no DESC, s.source_file DESC) AS place
+  FROM r LEFT JOIN s ON s.store = r.store AND s.sku = r.sku AND s.sale_date <= r.sale_date)
+SELECT * EXCLUDE (place) FROM pairs WHERE place = 1"""
