@@ -154,10 +154,54 @@ def test_trie_counts_equal_trying_all_splits():
     draw = random.Random(7)
     pieces = {"".join(draw.choices("abé", k=draw.randint(1, 4))): -draw.random() * 9 for _ in range(25)}
     words = list({"".join(draw.choices("abéz", k=draw.randint(0, 8))) for _ in range(300)})
-    for word, count in zip(words, token_counts.PieceTrie(pieces, -20.0).counts(words)):
+    for word, count in zip(words, token_counts.PieceTrie(tuple(pieces.items()), -20.0).counts(words)):
         assert count in split_counts(word, pieces, -20.0), word
 
 
+def test_best_pieces_spell_their_words():
+    draw = random.Random(8)
+    pieces = {"".join(draw.choices("abé", k=draw.randint(1, 4))): -draw.random() * 9 for _ in range(25)}
+    words = list({"".join(draw.choices("abé", k=draw.randint(0, 8))) for _ in range(300)})
+    trie = token_counts.PieceTrie((*pieces.items(), *((c, -9.0) for c in "abé" if c not in pieces)), -50.0)
+    counts = trie.counts(words)
+    for place, found in trie.pieces(words):
+        assert "".join(reversed(found)) == words[place] and len(found) == counts[place]
+    assert dict(token_counts.PieceTrie((("a", -1.0),)).pieces(["za", "z"])) == {0: ["a"], 1: []}
+
+
+def test_estimated_probabilities_follow_the_texts(spark):
+    texts = ["ab ab ab", "ab", None, "", "ab c", "ab" + " ab" * 4000]
+    docs = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.word: r.uses for r in token_counts.word_uses(docs).collect()} == {"ab": 4006, "c": 1}
+    mark = token_counts.MARK
+    start = ((mark, -1.0), ("a", -1.0), ("b", -1.0), ("c", -1.0), (f"{mark}ab", -2.5), ("xyz", -1.0))
+    found = dict(token_counts.estimated_scores(docs, start))
+    total = 4006 + 2 + len(start)  # the whole word, and a mark with "c"
+    expected = {mark: 2, "a": 1, "b": 1, "c": 2, f"{mark}ab": 4007, "xyz": 1}
+    assert found == {piece: pytest.approx(np.log(uses / total)) for piece, uses in expected.items()}
+
+
+def test_text_counts_equal_trying_all_splits(docs, tokenizers_dir):
+    model = (tokenizers_dir / "piece_bpe_32k.model").read_bytes()
+    scores = token_counts.estimated_scores(docs, token_counts.piece_scores(model)[0])
+    unknown = min(score for _, score in scores) - token_counts.UNKNOWN_PENALTY
+    rows = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, model).collect()}
+    for doc_id in (0, 1, 2, 4, 7, 10):
+        words = [token_counts.MARK + w.replace(" ", token_counts.MARK) for w in token_counts.marked_words(TEXTS[doc_id] or "")]
+        least, most = (sum(pick(split_counts(w, dict(scores), unknown)) for w in words) for pick in (min, max))
+        assert least <= rows[doc_id] <= most
+
+
+def test_plan_and_columns_of_packing_do_not_depend_on_the_number_of_pieces(spark):
+    def plan(pieces):
+        return packing.plan_sequences({1100: pieces, **{n: pieces // 30 for n in range(400, 471)}})
+
+    (few, some), (many, more) = plan(10_000), plan(100_000)
+    assert len(many) < 1.2 * len(few) < 5000 and more == pytest.approx(10 * some, rel=0.01)
+    rows = spark.createDataFrame([(1, 2000, 7, "a"), (2, 48, 8, "b")], "number long, length long, offset long, `odd name` string")
+    assert sorted(tuple(r) for r in packing.pack(rows).collect()) == [(1, 2000, "a", 0, 0), (2, 48, "b", 0, 2000)]
+
+
 def test_empty_tables(spark, tokenizers_dir):
     none = spark.createDataFrame([], DOCS)
     model = (tokenizers_dir / "piece_bpe_32k.model").read_bytes()

@@ -29,9 +29,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.shared import TokenTable, numbered, text_groups
 from tidemark.sources.tables import read_table
+from tidemark.storage import quote_ident
 
 CAPACITY = 2048
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -171,8 +173,9 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> tuple[np
         for length in sorted(counts, reverse=True):
             while length in counts and (chosen := dominating_set(counts, lengths, length, capacity)):
                 fixed = True
-                # With three pieces, which pair is best may change with every piece taken.
-                times = min(counts[n] // chosen.count(n) for n in chosen) if len(chosen) < 3 else 1
+                times = min(counts[n] // chosen.count(n) for n in chosen)
+                if len(chosen) == 3:  # the choice is the same as long as four pieces of each length are there
+                    times = max(1, min((counts[n] - 4) // chosen.count(n) + 1 for n in chosen))
                 plan.close(chosen, times)
                 for n in set(chosen):
                     counts[n] -= times * chosen.count(n)
@@ -221,9 +224,11 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> tuple[np
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each row of ``pieces`` (with a ``length`` from 1 to ``capacity``) its ``sequence_id`` and ``offset``.
 
-    An empty table gives an empty result.  Any other columns are kept.
+    An empty table gives an empty result.  All other columns are kept; earlier
+    ones of these two names are replaced.
     """
-    rows = numbered(pieces, "length", "packing_pieces")
+    kept = F.struct(*[quote_ident(c) for c in pieces.columns if c not in ("sequence_id", "offset")])
+    rows = numbered(pieces.select("length", kept.alias("piece")), "length", "packing_pieces")
     counts = {r["length"]: r["n"] for r in rows.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     runs, _ = plan_sequences(counts, capacity)
 
@@ -235,12 +240,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             run = runs[np.searchsorted(keys, length * span + number, side="right") - 1]
             ahead = number - run[:, 1]
             yield pa.RecordBatch.from_arrays(
-                [*(c for c, n in zip(batch.columns, batch.schema.names) if n != "number"),
-                 pa.array(run[:, 3] + ahead // run[:, 2]), pa.array(run[:, 4] + ahead % run[:, 2] * length)],
-                names=[*(n for n in batch.schema.names if n != "number"), "sequence_id", "offset"])
+                [batch.column("piece"), pa.array(run[:, 3] + ahead // run[:, 2]),
+                 pa.array(run[:, 4] + ahead % run[:, 2] * length)], names=["piece", "sequence_id", "offset"])
 
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "number"]
-    return rows.mapInArrow(place, ", ".join([*kept, "sequence_id bigint", "offset bigint"]))
+    placed = T.StructType([rows.schema["piece"], T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    return rows.select("piece", "length", "number").mapInArrow(place, placed).select("piece.*", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.storage import new_work_dir
 
@@ -148,7 +149,8 @@ def numbered(df: DataFrame, group: str, label: str) -> DataFrame:
     every task its offset, so a group with most of the rows is never in one
     task.  The order is that of the tasks, fixed once the rows are written.
     """
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in df.schema)}, _part int, _place bigint"
+    schema = T.StructType([*[T.StructField(f.name, f.dataType) for f in df.schema],
+                           T.StructField("_part", T.IntegerType()), T.StructField("_place", T.LongType())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), {}

@@ -5,38 +5,51 @@ score.  The best score of a word's beginning depends on these characters
 alone, so distinct words are put into a trie and every shared beginning is
 scored once.  Terminal nodes give each word its token count, and a text's
 count is the sum over its words.
+
+A vocabulary of merges has no probabilities.  They are then estimated from the
+corpus: split every distinct word by the current ones, count how often each
+piece is used, take these shares as the next ones, and repeat.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.packing import tokenizer_file
 from tidemark.llm.sentence_pieces import MARK, marked_words
-from tidemark.llm.shared import WordTable, text_groups
+from tidemark.llm.shared import WordTable, staged, text_groups
 from tidemark.sources.tables import read_table
 
 
-def piece_scores(model: bytes) -> tuple[dict[str, float], float]:
-    """Log probabilities of a SentencePiece vocabulary's pieces, and that of one byte of an unknown character.
+Scores = tuple[tuple[str, float], ...]
+ESTIMATION_PASSES = 3
+#: What an unknown byte scores below the rarest piece.
+UNKNOWN_PENALTY = 10.0
+
+
+def piece_scores(model: bytes) -> tuple[Scores, bool]:
+    """The pieces of a SentencePiece vocabulary with their log probabilities, and whether the model has these.
 
-    A unigram model has them.  The scores of a merge-based one are ranks;
-    Zipf's law turns a rank into a probability.
+    A merge-based model has ranks instead.  Zipf's law turns a rank into a
+    first guess, from which an estimate can start.
     """
     from sentencepiece import SentencePieceProcessor
     processor = SentencePieceProcessor(model_proto=model)
     pieces = {processor.id_to_piece(i): processor.get_score(i) for i in range(processor.get_piece_size())
               if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))}
-    if all(score == int(score) for score in pieces.values()):
+    known = any(score != int(score) for score in pieces.values())
+    if not known:
         total = math.log(sum(1 / rank for rank in range(1, len(pieces) + 1)))
         pieces = {piece: -math.log(1 - score) - total for piece, score in pieces.items()}
-    return pieces, min(pieces.values()) - 10.0
+    return tuple(pieces.items()), known
 
 
 COUNTED_SCHEMA = "doc_id bigint, n_words bigint, n_tokens bigint, n_chars bigint"
@@ -45,27 +58,47 @@ COUNTED_SCHEMA = "doc_id bigint, n_words bigint, n_tokens bigint, n_chars bigint
 class PieceTrie:
     """The vocabulary by character: each node is a dict of next characters, with a piece's score under ``None``."""
 
-    def __init__(self, pieces: dict[str, float], unknown: float):
+    def __init__(self, pieces: Scores, unknown: float | None = None):
         self.root: dict = {}
-        self.unknown = unknown
-        for piece, score in pieces.items():
+        self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY if unknown is None else unknown
+        for piece, score in pieces:
             node = self.root
             for character in piece:
                 node = node.setdefault(character, {})
             node[None] = score
 
     def counts(self, words: list[str]) -> list[int]:
-        """The token count of each of the distinct ``words``.
+        """The token count of each of the distinct ``words``."""
+        result = [0] * len(words)
+        for place, path in self._walk(words):
+            result[place] = path[-1][1]
+        return result
+
+    def pieces(self, words: list[str]) -> Iterator[tuple[int, list[str]]]:
+        """For each of the distinct ``words`` its place and the pieces of its best split, without unknown characters."""
+        for place, path in self._walk(words):
+            word, end, found = words[place], len(path) - 1, []
+            while end:
+                start = path[end][3]
+                if start is None:
+                    end -= 1
+                else:
+                    found.append(word[start:end])
+                    end = start
+            yield place, found
+
+    def _walk(self, words: list[str]) -> Iterator[tuple[int, list[tuple]]]:
+        """Score the distinct ``words``: each one's place with the ``path`` of nodes that spell it.
 
         Words are visited in order, which walks their trie from node to node:
         ``path`` holds the nodes from the root to the current one, each with
-        its best score, the token count behind it, and the pieces that are
-        still open there.  A word starts from the node it shares with the one
-        before.  An unknown character counts one token per byte; of equally
-        good splits the one with fewer tokens counts.
+        its best score, the token count behind it, the pieces that are still
+        open there, and where the last piece of its best split starts (None
+        for an unknown character).  A word starts from the node it shares with
+        the one before.  An unknown character counts one token per byte; of
+        equally good splits the one with fewer tokens counts.
         """
-        result = [0] * len(words)
-        path = [(0.0, 0, [(self.root, 0.0, 0)])]
+        path = [(0.0, 0, [(self.root, 0.0, 0, 0)], None)]
         last = ""
         for place in sorted(range(len(words)), key=words.__getitem__):
             word = words[place]
@@ -76,24 +109,23 @@ class PieceTrie:
                 same += 1
             del path[same + 1:]
             for character in word[same:]:
-                score, count, opened = path[-1]
+                score, count, opened, _ = path[-1]
                 size = len(character.encode("utf-8", "surrogatepass"))
-                best, fewest, going = score + size * self.unknown, count + size, []
-                for node, before, tokens in opened:
+                best, fewest, going, first = score + size * self.unknown, count + size, [], None
+                for node, before, tokens, start in opened:
                     node = node.get(character)
                     if node is None:
                         continue
-                    going.append((node, before, tokens))
+                    going.append((node, before, tokens, start))
                     own = node.get(None)
                     if own is not None:
                         total = before + own
                         if total > best or total == best and tokens + 1 < fewest:
-                            best, fewest = total, tokens + 1
-                going.append((self.root, best, fewest))
-                path.append((best, fewest, going))
+                            best, fewest, first = total, tokens + 1, start
+                going.append((self.root, best, fewest, len(path)))
+                path.append((best, fewest, going, first))
             last = word
-            result[place] = path[-1][1]
-        return result
+            yield place, path
 
 
 class _CountedWords(WordTable):
@@ -113,18 +145,73 @@ class _CountedWords(WordTable):
 
 
 @lru_cache(maxsize=1)
-def _counted_words(model: bytes) -> _CountedWords:
-    return _CountedWords(PieceTrie(*piece_scores(model)))
+def _counted_words(scores: Scores) -> _CountedWords:
+    return _CountedWords(PieceTrie(scores))
+
+
+@lru_cache(maxsize=1)
+def _trie(scores: Scores) -> PieceTrie:
+    return PieceTrie(scores)
+
+
+def word_uses(docs: DataFrame) -> DataFrame:
+    """How often each distinct marked word occurs in all texts: word, uses."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+                                              names=["word", "uses"])
+
+        for _, texts in text_groups(batches):
+            for text in texts:
+                found.update(marked_words(text))
+            if len(found) > WordTable.limit:
+                yield counted()
+                found.clear()
+        yield counted()
+
+    return docs.select("text").mapInArrow(count, "word string, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
+
+
+def estimated_scores(docs: DataFrame, scores: Scores, passes: int = ESTIMATION_PASSES) -> Scores:
+    """Log probabilities of the pieces in ``scores`` as the texts of ``docs`` use them, starting from the given ones.
+
+    Every pass splits all distinct words and brings one count per piece to the
+    driver.  Each piece counts one use more than found, so none becomes impossible.
+    """
+    words = staged(word_uses(docs), "word_uses")
+    for _ in range(passes):
+        def split(batches: Iterator[pa.RecordBatch], current: Scores = scores) -> Iterator[pa.RecordBatch]:
+            trie, found = _trie(current), Counter()
+            for batch in batches:
+                uses = batch.column("uses").to_pylist()
+                marked = [MARK + word.replace(" ", MARK) for word in batch.column("word").to_pylist()]
+                for place, pieces in trie.pieces(marked):
+                    for piece in pieces:
+                        found[piece] += uses[place]
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+                                             names=["piece", "uses"])
+
+        used = dict(words.mapInArrow(split, "piece string, uses bigint").groupBy("piece").agg(F.sum("uses")).collect())
+        total = math.log(sum(used.values()) + len(scores))
+        scores = tuple((piece, math.log(used.get(piece, 0) + 1) - total) for piece, _ in scores)
+    return scores
 
 
 def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     """Token counts of whole texts: doc_id, n_words, n_tokens, n_chars.
 
-    ``model`` is the content of a SentencePiece model file.  Words are split
-    off before each run of blanks.  Null and empty texts count nothing.
+    ``model`` is the content of a SentencePiece model file.  Where it has no
+    probabilities, they are estimated from ``docs``.  Words are split off
+    before each run of blanks.  Null and empty texts count nothing.
     """
+    scores, known = piece_scores(model)
+    if not known:
+        scores = estimated_scores(docs, scores)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _counted_words(model)
+        table = _counted_words(scores)
         for rows, texts in text_groups(batches):
             words = [marked_words(text) for text in texts]
             codes = table.codes(words)  # learns new words
