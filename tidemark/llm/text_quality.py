@@ -74,8 +74,8 @@ def fit_labellers(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> n
     return good
 
 
-def hashed_shares(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text the hashed rows of its byte sequences, and their weight, which sums to 1."""
+def hashed_inputs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text the buckets of its byte sequences, each once, and the root of their share."""
     for text in texts:
         data = np.frombuffer(f"\n{text.strip()}\n".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
         if len(data) < SEQUENCE:
@@ -84,26 +84,22 @@ def hashed_shares(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         mixed = np.zeros(size, np.uint32)
         for k in range(SEQUENCE):
             mixed = (mixed ^ data[k:k + size]) * np.uint32(0x01000193)
-        yield (mixed ^ (mixed >> np.uint32(15))) & np.uint32(BUCKETS - 1), size
+        buckets, counts = np.unique((mixed ^ (mixed >> np.uint32(15))) & np.uint32(BUCKETS - 1), return_counts=True)
+        yield buckets, np.sqrt(counts / size)
 
 
-def train_scorer(texts: list[str], posteriors: list[float], passes: int = 30) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic scorer of hashed byte sequences, fitted to soft labels."""
-    if not texts:
+def train_scorer(inputs: list[tuple[np.ndarray, np.ndarray]], posteriors: list[float],
+                 passes: int = 30) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic scorer of ``hashed_inputs``, fitted to soft labels."""
+    if not inputs:
         return np.zeros(BUCKETS, np.float32), 0.0
-    rows, owners, shares = [], [], []
-    for n, (hashed, size) in enumerate(hashed_shares(texts)):
-        own, counts = np.unique(hashed, return_counts=True)
-        value = np.sqrt(counts / size)
-        rows.append(own)
-        owners.append(np.full(len(own), n))
-        shares.append(value)
-    rows, owners, shares = map(np.concatenate, (rows, owners, shares))
+    owners = np.repeat(np.arange(len(inputs)), [len(buckets) for buckets, _ in inputs])
+    rows, shares = (np.concatenate(column) for column in zip(*inputs))
     target = np.asarray(posteriors)
     weight = np.where(target >= 0.5, 0.5 / max(1, (target >= 0.5).sum()), 0.5 / max(1, (target < 0.5).sum()))
     weights, squares, bias = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8), 0.0
     for _ in range(passes):
-        score = np.bincount(owners, shares * weights[rows], minlength=len(texts)) + bias
+        score = np.bincount(owners, shares * weights[rows], minlength=len(inputs)) + bias
         error = (1 / (1 + np.exp(-score)) - target) * weight
         slope = np.bincount(rows, shares * error[owners], minlength=BUCKETS) + 1e-6 * weights
         squares += slope * slope
@@ -115,10 +111,11 @@ def train_scorer(texts: list[str], posteriors: list[float], passes: int = 30) ->
 def score_quality(docs: DataFrame, limit: int = MAX_TRAINING_DOCS) -> DataFrame:
     """Score whole texts: doc_id, posterior (of the labellers), score, keep.
 
-    Scores run from 0 (bad) to 1 (good).  A text is kept if the mean of both
-    is at least a half.  Null texts count as empty.  The labellers are judged
-    by all texts; the scorer learns from at most ``limit`` of them.  Every row
-    gets its result, also where ids are missing or repeated.
+    Scores run from 0 (bad) to 1 (good).  A text is kept if its score is at
+    least a half.  Null texts count as empty.  The labellers are judged by all
+    texts; the scorer learns from at most ``limit`` of them, of which only the
+    hashed inputs leave the executors.  Every row gets its result, also where
+    ids are missing or repeated.
     """
     votes = labellers()
     # Texts are written with their votes, so that these are cast once and need no join by id.
@@ -131,15 +128,26 @@ def score_quality(docs: DataFrame, limit: int = MAX_TRAINING_DOCS) -> DataFrame:
     posterior = dict(zip(found, fit_labellers(patterns, np.array(list(found.values()), float)).tolist())) if found else {}
 
     drawn = judged.select("doc_id", "row").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("row")).limit(limit)
-    sample = judged.join(F.broadcast(drawn.select("row")), "row").orderBy("doc_id", "row").collect()
-    weights, bias = train_scorer([r["text"] for r in sample], [posterior[r["votes"]] for r in sample])
+
+    def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, group in text_groups(batches):
+            buckets, shares = zip(*hashed_inputs(group))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("row"), rows.column("votes"), pa.array([b.astype("<u2").tobytes() for b in buckets]),
+                 pa.array([s.astype("<f4").tobytes() for s in shares])], names=["row", "votes", "buckets", "shares"])
+
+    sample = (judged.join(F.broadcast(drawn.select("row")), "row").select("row", "votes", "text")
+              .mapInArrow(inputs, "row bigint, votes string, buckets binary, shares binary").collect())
+    sample.sort(key=lambda r: r["row"])
+    weights, bias = train_scorer([(np.frombuffer(r["buckets"], "<u2"), np.frombuffer(r["shares"], "<f4")) for r in sample],
+                                 [posterior[r["votes"]] for r in sample])
+    del sample
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, group in text_groups(batches):
             scores = np.empty(len(group))
-            for n, (hashed, size) in enumerate(hashed_shares(group)):
-                own, counts = np.unique(hashed, return_counts=True)
-                scores[n] = np.sqrt(counts / size) @ weights[own]
+            for n, (buckets, shares) in enumerate(hashed_inputs(group)):
+                scores[n] = shares @ weights[buckets]
             scores = 1 / (1 + np.exp(-np.clip(scores + bias, -50, 50)))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("votes"), pa.array(scores)],
                                              names=["doc_id", "votes", "score"])
@@ -147,7 +155,7 @@ def score_quality(docs: DataFrame, limit: int = MAX_TRAINING_DOCS) -> DataFrame:
     scored = judged.select("doc_id", "text", "votes").mapInArrow(run, "doc_id bigint, votes string, score double")
     believed = docs.sparkSession.createDataFrame(list(posterior.items()), "votes string, posterior double")
     return (scored.join(F.broadcast(believed), "votes")
-            .select("doc_id", "posterior", "score", (F.col("posterior") + F.col("score") >= 1).alias("keep")))
+            .select("doc_id", "posterior", "score", (F.col("score") >= 0.5).alias("keep")))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
