@@ -175,15 +175,26 @@ def test_estimated_probabilities_follow_the_texts(spark):
     assert {r.word: r.uses for r in token_counts.word_uses(docs).collect()} == {"ab": 4006, "c": 1}
     mark = token_counts.MARK
     start = ((mark, -1.0), ("a", -1.0), ("b", -1.0), ("c", -1.0), (f"{mark}ab", -2.5), ("xyz", -1.0))
-    found = dict(token_counts.estimated_scores(docs, start))
+    found = dict(token_counts.estimated_scores(token_counts.word_uses(docs), start))
     total = 4006 + 2 + len(start)  # the whole word, and a mark with "c"
     expected = {mark: 2, "a": 1, "b": 1, "c": 2, f"{mark}ab": 4007, "xyz": 1}
     assert found == {piece: pytest.approx(np.log(uses / total)) for piece, uses in expected.items()}
 
 
+def test_first_probabilities_follow_the_merges(docs, tokenizers_dir):
+    from sentencepiece import SentencePieceProcessor
+    model = (tokenizers_dir / "piece_bpe_32k.model").read_bytes()
+    processor = SentencePieceProcessor(model_proto=model)
+    used = [piece for text in TEXTS if text for piece in processor.encode(text, out_type=str)]
+    pieces = ["▁the", "▁word", "▁cat", "zzzz"]
+    found = dict(token_counts.merged_scores(token_counts.word_uses(docs), model, pieces))
+    total = sum(used.count(piece) + 1 for piece in pieces)
+    assert found == {piece: pytest.approx(np.log((used.count(piece) + 1) / total)) for piece in pieces}
+
+
 def test_text_counts_equal_trying_all_splits(docs, tokenizers_dir):
     model = (tokenizers_dir / "piece_bpe_32k.model").read_bytes()
-    scores = token_counts.estimated_scores(docs, token_counts.piece_scores(model)[0])
+    scores = token_counts.piece_scores(docs, model)
     unknown = min(score for _, score in scores) - token_counts.UNKNOWN_PENALTY
     rows = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, model).collect()}
     for doc_id in (0, 1, 2, 4, 7, 10):

@@ -7,16 +7,18 @@ scored once.  Terminal nodes give each word its token count, and a text's
 count is the sum over its words.
 
 A vocabulary of merges has no probabilities.  They are then estimated from the
-corpus: split every distinct word by the current ones, count how often each
-piece is used, take these shares as the next ones, and repeat.
+corpus.  The first ones are the shares of the pieces in the merged words; then
+every distinct word is split by the current ones, and the shares of the pieces
+in these splits are the next ones.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +32,16 @@ from tidemark.sources.tables import read_table
 
 
 Scores = tuple[tuple[str, float], ...]
-ESTIMATION_PASSES = 3
+#: Splits of all distinct words after the first shares.  More of them move a corpus's count by about 1 %.
+ESTIMATION_PASSES = 1
 #: What an unknown byte scores below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
 
-def piece_scores(model: bytes) -> tuple[Scores, bool]:
-    """The pieces of a SentencePiece vocabulary with their log probabilities, and whether the model has these.
-
-    A merge-based model has ranks instead.  Zipf's law turns a rank into a
-    first guess, from which an estimate can start.
-    """
+@lru_cache(maxsize=1)
+def _processor(model: bytes):
     from sentencepiece import SentencePieceProcessor
-    processor = SentencePieceProcessor(model_proto=model)
-    pieces = {processor.id_to_piece(i): processor.get_score(i) for i in range(processor.get_piece_size())
-              if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))}
-    known = any(score != int(score) for score in pieces.values())
-    if not known:
-        total = math.log(sum(1 / rank for rank in range(1, len(pieces) + 1)))
-        pieces = {piece: -math.log(1 - score) - total for piece, score in pieces.items()}
-    return tuple(pieces.items()), known
+    return SentencePieceProcessor(model_proto=model)
 
 
 COUNTED_SCHEMA = "doc_id bigint, n_words bigint, n_tokens bigint, n_chars bigint"
@@ -158,29 +150,49 @@ def word_uses(docs: DataFrame) -> DataFrame:
     """How often each distinct marked word occurs in all texts: word, uses."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
-
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
-                                              names=["word", "uses"])
-
         for _, texts in text_groups(batches):
             for text in texts:
                 found.update(marked_words(text))
             if len(found) > WordTable.limit:
-                yield counted()
+                yield _uses_batch(found, "word")
                 found.clear()
-        yield counted()
+        yield _uses_batch(found, "word")
 
     return docs.select("text").mapInArrow(count, "word string, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def estimated_scores(docs: DataFrame, scores: Scores, passes: int = ESTIMATION_PASSES) -> Scores:
-    """Log probabilities of the pieces in ``scores`` as the texts of ``docs`` use them, starting from the given ones.
+def _shares(pieces: Iterable[str], uses: DataFrame) -> Scores:
+    """Log shares of ``pieces`` in ``uses`` (piece, uses), each with one use more than found, so none is impossible."""
+    used = dict(uses.groupBy("piece").agg(F.sum("uses")).collect())  # at most one row per piece
+    found = [(piece, used.get(piece, 0) + 1) for piece in pieces]
+    total = math.log(sum(n for _, n in found))
+    return tuple((piece, math.log(n) - total) for piece, n in found)
+
+
+def _uses_batch(found: Counter[str], name: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+                                      names=[name, "uses"])
 
-    Every pass splits all distinct words and brings one count per piece to the
-    driver.  Each piece counts one use more than found, so none becomes impossible.
+
+def merged_scores(words: DataFrame, model: bytes, pieces: Iterable[str]) -> Scores:
+    """Log shares of the pieces in ``words`` (word, uses) as the merges of ``model`` split them."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = _processor(model)
+        totals = np.zeros(processor.get_piece_size(), np.int64)
+        for batch in batches:
+            ids = processor.encode(batch.column("word").to_pylist(), num_threads=1)
+            uses = np.repeat(batch.column("uses").to_numpy(), [len(own) for own in ids])
+            np.add.at(totals, np.fromiter(chain.from_iterable(ids), np.int64, len(uses)), uses)
+        yield _uses_batch(Counter({processor.id_to_piece(i): int(totals[i]) for i in np.flatnonzero(totals).tolist()}), "piece")
+
+    return _shares(pieces, words.mapInArrow(split, "piece string, uses bigint"))
+
+
+def estimated_scores(words: DataFrame, scores: Scores, passes: int = ESTIMATION_PASSES) -> Scores:
+    """Log shares of the pieces in the best splits of ``words`` (word, uses), starting from ``scores``.
+
+    Every pass splits all distinct words and brings one count per piece to the driver.
     """
-    words = staged(word_uses(docs), "word_uses")
     for _ in range(passes):
         def split(batches: Iterator[pa.RecordBatch], current: Scores = scores) -> Iterator[pa.RecordBatch]:
             trie, found = _trie(current), Counter()
@@ -190,25 +202,33 @@ def estimated_scores(docs: DataFrame, scores: Scores, passes: int = ESTIMATION_P
                 for place, pieces in trie.pieces(marked):
                     for piece in pieces:
                         found[piece] += uses[place]
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
-                                             names=["piece", "uses"])
+            yield _uses_batch(found, "piece")
 
-        used = dict(words.mapInArrow(split, "piece string, uses bigint").groupBy("piece").agg(F.sum("uses")).collect())
-        total = math.log(sum(used.values()) + len(scores))
-        scores = tuple((piece, math.log(used.get(piece, 0) + 1) - total) for piece, _ in scores)
+        scores = _shares([piece for piece, _ in scores], words.mapInArrow(split, "piece string, uses bigint"))
     return scores
 
 
-def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
+def piece_scores(docs: DataFrame, model: bytes, passes: int = ESTIMATION_PASSES) -> Scores:
+    """The pieces of a SentencePiece model with their log probabilities: its own, or estimates from ``docs``."""
+    processor = _processor(model)
+    pieces = {processor.id_to_piece(i): processor.get_score(i) for i in range(processor.get_piece_size())
+              if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))}
+    if any(score != int(score) for score in pieces.values()):  # the scores of merges are ranks
+        return tuple(pieces.items())
+    # In order, words share longer beginnings with the ones before.
+    words = staged(word_uses(docs).sortWithinPartitions("word"), "word_uses")
+    return estimated_scores(words, merged_scores(words, model, pieces), passes)
+
+
+def count_tokens(docs: DataFrame, model: bytes, passes: int = ESTIMATION_PASSES) -> DataFrame:
     """Token counts of whole texts: doc_id, n_words, n_tokens, n_chars.
 
     ``model`` is the content of a SentencePiece model file.  Where it has no
-    probabilities, they are estimated from ``docs``.  Words are split off
-    before each run of blanks.  Null and empty texts count nothing.
+    probabilities, they are estimated from ``docs`` in ``passes`` passes.
+    Words are split off before each run of blanks.  Null and empty texts count
+    nothing.
     """
-    scores, known = piece_scores(model)
-    if not known:
-        scores = estimated_scores(docs, scores)
+    scores = piece_scores(docs, model, passes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _counted_words(scores)
