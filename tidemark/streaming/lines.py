@@ -77,8 +77,8 @@ def store_new_lines(spark: SparkSession, batch: DataFrame, spec: TB.TableSpec) -
     on the same days are skipped, so a line lands exactly once however
     often its file is taken in or its batch is replayed.
     """
+    days, with_null = _days(batch)
     lines = batch.select(*STORED_LINES_SCHEMA.fieldNames()).dropDuplicates(KEY)
-    days, with_null = _days(lines)
     if path_exists(spark, spec.path):
         stored = _on_days(TB.read_declared_table(spark, spec), days, with_null).select(*KEY)
         lines = lines.join(stored, KEY, "left_anti")
