@@ -12,6 +12,7 @@ from tidemark.operators import forecast, launches, ordering
 from tidemark.operators import store_sales as SS
 from tidemark.operators.runs import run_table
 from tidemark.operators.tables import TableSpec, read_by_name, register_table
+from tidemark.operators.transactions import dedupe_lines
 from tidemark.plans import store_sales
 from tidemark.plans.job import Warehouse, apply_launches, read_targets, run_task
 from tidemark.sources.tables import SNAPSHOT_SCHEMA
@@ -166,3 +167,16 @@ def test_the_task_takes_pandas_frames_with_missing_values(spark, values, stored,
     rows = [r.bar for r in read_by_name(spark, target).collect()]
     assert sorted(rows, key=lambda v: (v is None, v)) == stored
     assert spark.table(runs.qualified).first().metrics == {"avg_bar": mean}
+
+
+def test_delivered_lines_are_shuffled_once_to_find_those_delivered_twice(spark):
+    # Delivery lines made up for this test: a file taken in twice, and one re-sent twice with a new line each time.
+    rows = [("1", None, "2.00", "1", "20230105", file, no) for file, no in (
+        ("a.csv", 1), ("a.csv", 1), ("a_resend.csv", 7), ("a_resend_resend.csv", 9), ("b_resend.csv", 1), ("c.csv", 1))]
+    rows += [("2", "S1", "2.00", "1", "20230105", file, 8) for file in ("a_resend.csv", "a_resend_resend.csv")]
+    txns = spark.createDataFrame(rows, "sku string, store string, sales string, units string, date string, "
+                                       "source_file string, line_no bigint")
+    kept = dedupe_lines(txns)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["source_file"], r["line_no"]) for r in kept.collect()) == [
+        ("a.csv", 1), ("a_resend.csv", 8), ("b_resend.csv", 1), ("c.csv", 1)]

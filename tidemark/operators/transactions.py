@@ -10,7 +10,7 @@ before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import compact_sale_date, sale_date_from_text
@@ -25,20 +25,23 @@ LATE_AFTER_DAYS = 6
 def dedupe_lines(txns: DataFrame) -> DataFrame:
     """Remove lines delivered twice.
 
-    First one row is kept per (source_file, line_no): such rows are
-    identical copies of a file taken in twice.  Then a line of a re-sent
-    file is dropped when its original file, which may be a re-sent one too,
-    holds a line with the same business content (null equal to null).  That
-    is one anti join on the original's name, null for other files, and the
-    five fields, so lines of one file spread over all tasks.
+    One row is kept per (source_file, line_no): such rows are identical
+    copies of a file taken in twice.  A line of a re-sent file is dropped
+    when its original file, which may be a re-sent one too, holds a line
+    with the same business content (null equal to null).  Copies, re-sent
+    lines and originals agree in the five fields and in their file's first
+    name, so one shuffle by these brings them together, and lines of one
+    file spread over all tasks.
     """
     name = F.col("source_file")
     stem = F.expr(f"left(source_file, length(source_file) - {len(RESEND_SUFFIX)})")
-    once = txns.dropDuplicates(["source_file", "line_no"]).withColumn(
-        "_orig", F.when(name.endswith(RESEND_SUFFIX), F.concat(stem, F.lit(".csv"))))
-    held = txns.select(name.alias("_file"), *[F.col(c).alias(f"_o_{c}") for c in TXN_FIELDS])
-    same = [once["_orig"] == held["_file"]] + [once[c].eqNullSafe(held[f"_o_{c}"]) for c in TXN_FIELDS]
-    return once.join(held, same, "left_anti").drop("_orig")
+    original = F.when(name.endswith(RESEND_SUFFIX), F.concat(stem, F.lit(".csv")))
+    alike = ["_first_name", *TXN_FIELDS]
+    files = F.collect_set(name).over(Window.partitionBy(*alike))
+    return (txns.withColumn("_first_name", F.regexp_replace(name, r"(_resend)+\.csv$", ".csv"))
+            .withColumn("_files", files)
+            .filter(~F.coalesce(F.array_contains("_files", original), F.lit(False)))
+            .dropDuplicates([*alike, "source_file", "line_no"]).drop("_first_name", "_files"))
 
 
 def parse_lines(txns: DataFrame) -> DataFrame:
