@@ -316,15 +316,13 @@ class Scorer(WordTable):
         return sigmoid(result)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCS) -> tuple[list[str], list[int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCS) -> DataFrame:
     """Texts and labels to learn from, at most ``limit`` of each label, chosen by a hash of the document's number."""
     known = labels.select("doc_id", "toxic").filter(F.col("toxic").isin(0, 1)).dropDuplicates(["doc_id"])
     drawn = [known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
              for label in (0, 1)]
-    rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-            .dropDuplicates(["doc_id"]).orderBy("doc_id").collect())
-    return [r["text"] for r in rows], [int(r["toxic"]) for r in rows]
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").dropDuplicates(["doc_id"]))
 
 
 def score_texts(docs: DataFrame, net: Network) -> DataFrame:
@@ -354,11 +352,27 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def fitted(docs: DataFrame, labels: DataFrame) -> Network:
-    """A network trained on the labelled documents that aren't held out."""
-    net = train(*labelled_sample(docs, labels.filter(~held_out())))
-    gc.collect()
-    release_memory()  # the session goes on with other work
-    return net
+    """A network trained on the labelled documents that aren't held out.
+
+    One task reads the sample and trains; only the weights, whose size is
+    fixed, come back to the session.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, known = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            known += map(int, batch.column("toxic").to_pylist())
+        weights = train(texts, known).weights
+        del texts
+        gc.collect()
+        release_memory()  # the worker goes on with other tasks
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(weights)), pa.array([list(w.shape) for w in weights.values()], pa.list_(pa.int64())),
+             pa.array([w.tobytes() for w in weights.values()])], names=["name", "shape", "cells"])
+
+    sample = labelled_sample(docs, labels.filter(~held_out())).repartition(1).sortWithinPartitions("doc_id")
+    rows = sample.mapInArrow(run, "name string, shape array<bigint>, cells binary").collect()
+    return Network(weights={r["name"]: np.frombuffer(r["cells"], np.float32).reshape(r["shape"]) for r in rows})
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
