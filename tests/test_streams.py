@@ -55,6 +55,31 @@ def test_daily_counts_follow_late_lines(spark, tmp_path):
     assert got == {"20230105": (2, 1), "20230104": (1, 0)}
 
 
+def test_daily_counts_of_many_days_are_written_side_by_side(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    ns = "m_" + tmp_path.name.replace("-", "_")
+    lines = TB.TableSpec(ns, "lines", str(tmp_path / "lines"), LN.STORED_LINES_SCHEMA, ("date",))
+    counts = TB.TableSpec(ns, "counts", str(tmp_path / "counts"), LN.DAILY_COUNTS_SCHEMA, ("date",))
+    days = [f"202301{day:02d}" for day in range(1, 29)]
+    _lines(spark, [_line("a.csv", no, day) for no, day in enumerate(days)]).coalesce(1).write.parquet(landing)
+    _run(LN.count_daily_store_lines(spark, landing, lines, counts, str(tmp_path / "ck")))
+    assert sorted(tuple(r) for r in TB.read_by_name(spark, counts).select("date", "lines").collect()) == [(d, 1) for d in days]
+    files = list((tmp_path / "counts").glob("date=*/part-*"))
+    # One file a day, and more than one task that wrote them.
+    assert len(files) == len(days) and len({file.name.split("-")[1] for file in files}) > 1
+
+
+def test_daily_counts_take_a_line_without_file_name_once(spark, tmp_path):
+    landing, ck = str(tmp_path / "landing"), str(tmp_path / "ck")
+    ns = "n_" + tmp_path.name.replace("-", "_")
+    lines = TB.TableSpec(ns, "lines", str(tmp_path / "lines"), LN.STORED_LINES_SCHEMA, ("date",))
+    counts = TB.TableSpec(ns, "counts", str(tmp_path / "counts"), LN.DAILY_COUNTS_SCHEMA, ("date",))
+    for _ in range(2):
+        _lines(spark, [_line(None, 1, "20230105"), _line("a.csv", 1, "20230105")]).coalesce(1).write.mode("append").parquet(landing)
+        _run(LN.count_daily_store_lines(spark, landing, lines, counts, ck))
+    assert [r["lines"] for r in TB.read_by_name(spark, counts).collect()] == [2]
+
+
 def test_latest_run_ignores_arrival_order(spark, tmp_path):
     landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "latest"), str(tmp_path / "ck")
     # Run records made up for this test.

@@ -145,12 +145,14 @@ def register_table(spark: SparkSession, spec: TableSpec, discover: bool = True)
     return spec.with_schema(schema)
 
 
-def _clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
+def _clustered(df: DataFrame, spec: TableSpec, small: bool = False) -> DataFrame:
     """Group rows by partition value before a partitioned write.
 
     Without it every task writes one file per partition value it holds.  The
     rebalance hint lets adaptive execution split a large partition value
-    across tasks and merge small ones, so file sizes stay even.
+    across tasks and merge small ones, so file sizes stay even.  With
+    ``small`` partitions the time goes into creating files, not into rows:
+    all cores share them then, where merging would leave them to one task.
     """
     if not spec.partition_cols:
         return df
@@ -160,6 +162,8 @@ def _clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
         if isinstance(df.schema[c].dataType, T.StringType):
             df = df.withColumn(c, F.when(F.col(c) == "", F.raise_error(
                 F.lit(f"empty text in partition column {c} cannot be stored"))).otherwise(F.col(c)))
+    if small:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *spec.partition_cols)
     return df.hint("rebalance", *spec.partition_cols)
 
 
@@ -175,9 +179,9 @@ def add_partitions(spark: SparkSession, spec: TableSpec, partitions: Iterable[Se
     spark.catalog.refreshTable(f"{spec.database}.{spec.name}")
 
 
-def _write(spark: SparkSession, df: DataFrame, spec: TableSpec, mode: str) -> None:
+def _write(spark: SparkSession, df: DataFrame, spec: TableSpec, mode: str, small: bool = False) -> None:
     """Hold ``df`` to the contract, write it by path and publish the partitions that it has rows for."""
-    rows, touched = _clustered(enforce_schema(df, spec.schema), spec), None
+    rows, touched = _clustered(enforce_schema(df, spec.schema), spec, small), None
     registered = _exists(spark, spec)
     if registered and spec.partition_cols:
         touched = Observation()
@@ -192,16 +196,17 @@ def _write(spark: SparkSession, df: DataFrame, spec: TableSpec, mode: str) -> No
         spark.catalog.refreshTable(f"{spec.database}.{spec.name}")
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec) -> None:
+def overwrite_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, small: bool = False) -> None:
     """Replace the partitions present in ``df`` and keep every other partition.
 
     This is partition replacement, not an upsert: rerunning the same batch
     gives the same rows and an empty batch changes nothing.  The batch is
     held to the table's contract first, so a wrong type fails before any job
     runs and a null in a required column fails the write, leaving the old
-    partitions intact.  New partitions are then made visible by name.
+    partitions intact.  New partitions are then made visible by name.  Pass
+    ``small`` for many partitions of few rows each, to write them side by side.
     """
-    _write(spark, df, spec, "overwrite")
+    _write(spark, df, spec, "overwrite", small)
 
 
 def append_rows(spark: SparkSession, df: DataFrame, spec: TableSpec) -> None:

@@ -170,7 +170,11 @@ def top_skus_per_store(txns: DataFrame, k: int = 10) -> DataFrame:
 
 def daily_store_lines(lines: DataFrame) -> DataFrame:
     """Per (date, store) exact texts: distinct lines and lines more than six days late."""
-    once = lines.dropDuplicates(["source_file", "line_no"])
+    return count_store_lines(lines.dropDuplicates(["source_file", "line_no"]))
+
+
+def count_store_lines(once: DataFrame) -> DataFrame:
+    """The counts of ``daily_store_lines`` for lines that hold no copies."""
     day = compact_sale_date("date")
     late = F.coalesce(F.datediff(F.to_date("received_at"), day) > LATE_AFTER_DAYS, F.lit(False))
     return once.groupBy("date", "store").agg(

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.text import canonical_store
 from tidemark.operators import tables as TB
-from tidemark.operators.transactions import daily_store_lines
+from tidemark.operators.transactions import count_store_lines
 from tidemark.storage import path_exists
 
 # Raw delivery lines as they land: the declared text fields plus the
@@ -46,7 +46,8 @@ DAILY_COUNTS_SCHEMA = T.StructType([
     T.StructField("date", T.StringType(), True),
 ])
 
-KEY = ["source_file", "line_no"]
+# Lines are sorted by this key: numbers compare faster than file names that begin alike.
+KEY = ["line_no", "source_file"]
 
 
 def landing_stream(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -78,7 +79,8 @@ def store_new_lines(spark: SparkSession, batch: DataFrame, spec: TB.TableSpec) -
     often its file is taken in or its batch is replayed.
     """
     days, with_null = _days(batch)
-    lines = batch.select(*STORED_LINES_SCHEMA.fieldNames()).dropDuplicates(KEY)
+    # Few lines have copies: brought together by key first, they are sorted once, for this and for the join.
+    lines = batch.select(*STORED_LINES_SCHEMA.fieldNames()).repartition(*KEY).dropDuplicates(KEY)
     if path_exists(spark, spec.path):
         stored = _on_days(TB.read_declared_table(spark, spec), days, with_null).select(*KEY)
         lines = lines.join(stored, KEY, "left_anti")
@@ -86,6 +88,12 @@ def store_new_lines(spark: SparkSession, batch: DataFrame, spec: TB.TableSpec) -
     return days, with_null
 
 
+def _stored_once(stored: DataFrame) -> DataFrame:
+    """Stored lines without copies: ``store_new_lines`` leaves none but of lines whose key has a null."""
+    no_key = F.col("source_file").isNull() | F.col("line_no").isNull()
+    return stored.filter(~no_key).unionByName(stored.filter(no_key).dropDuplicates(KEY))
+
+
 def ingest_lines(spark: SparkSession, landing_path: str, spec: TB.TableSpec, checkpoint: str,
                  files_per_batch: int | None = None) -> StreamingQuery:
     """Ingest everything now in the landing folder into the partitioned input table.
@@ -97,11 +105,7 @@ def ingest_lines(spark: SparkSession, landing_path: str, spec: TB.TableSpec, che
     TB.register_table(spark, spec, discover=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store_new_lines(spark, batch, spec)
-        finally:
-            batch.unpersist()
+        store_new_lines(spark, batch, spec)
 
     return (landing_stream(spark, landing_path, files_per_batch).writeStream
             .foreachBatch(write)
@@ -123,14 +127,10 @@ def count_daily_store_lines(spark: SparkSession, landing_path: str, lines_spec:
     TB.register_table(spark, counts_spec, discover=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            days, with_null = store_new_lines(spark, batch, lines_spec)
-        finally:
-            batch.unpersist()
+        days, with_null = store_new_lines(spark, batch, lines_spec)
         touched = _on_days(TB.read_declared_table(spark, lines_spec), days, with_null)
-        counts = daily_store_lines(touched).select(*DAILY_COUNTS_SCHEMA.fieldNames())
-        TB.overwrite_partitions(spark, counts, counts_spec)
+        counts = count_store_lines(_stored_once(touched)).select(*DAILY_COUNTS_SCHEMA.fieldNames())
+        TB.overwrite_partitions(spark, counts, counts_spec, small=True)
 
     return (landing_stream(spark, landing_path, files_per_batch).writeStream
             .foreachBatch(write)
