@@ -107,3 +107,17 @@ def test_hourly_windows_close_after_the_watermark(spark, tmp_path):
     got = sorted(tuple(r) for r in LN.read_hourly_arrivals(spark, out).select("window_start", "store", "lines").collect())
     # The last window is still open.
     assert got == [(dt.datetime(2023, 1, 5, hour), "S1", lines) for hour, lines in ((9, 2), (12, 1), (15, 1))]
+
+
+def test_hourly_state_has_no_more_parts_than_cores(spark, tmp_path):
+    landing, ck = str(tmp_path / "landing"), tmp_path / "ck"
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    _lines(spark, [_line("a.csv", 1, "20230105")]).coalesce(1).write.parquet(landing)
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        _run(LN.count_hourly_arrivals(spark, landing, str(tmp_path / "out"), str(ck)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [part for part in (ck / "state" / "0").iterdir() if part.name.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism

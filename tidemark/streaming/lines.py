@@ -21,6 +21,7 @@ from tidemark.functions.text import canonical_store
 from tidemark.operators import tables as TB
 from tidemark.operators.transactions import count_store_lines
 from tidemark.storage import path_exists
+from tidemark.streaming.state import start_with_small_state
 
 # Raw delivery lines as they land: the declared text fields plus the
 # delivery file, the line's position in it and its arrival time.
@@ -168,11 +169,11 @@ def count_hourly_arrivals(spark: SparkSession, landing_path: str, out_path: str,
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return (counts.writeStream.outputMode("update")
-            .foreachBatch(store)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
+    # The state holds one row per store and open hour, however many lines arrive.
+    return start_with_small_state(spark, counts.writeStream.outputMode("update")
+                                  .foreachBatch(store)
+                                  .option("checkpointLocation", checkpoint)
+                                  .trigger(availableNow=True))
 
 
 def read_hourly_arrivals(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.metrics import metric
 from tidemark.operators.runs import FINISHED
+from tidemark.streaming.state import start_with_small_state
 
 # Run records as they land in the tracking log's export folder.
 RUN_RECORD_SCHEMA = T.StructType([
@@ -55,11 +56,11 @@ def track_latest_runs(spark: SparkSession, landing_path: str, out_path: str, che
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-    return (updates.writeStream.outputMode("update")
-            .foreachBatch(store)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
+    # The state holds one row per experiment.
+    return start_with_small_state(spark, updates.writeStream.outputMode("update")
+                                  .foreachBatch(store)
+                                  .option("checkpointLocation", checkpoint)
+                                  .trigger(availableNow=True))
 
 
 def read_latest_runs(spark: SparkSession, path: str) -> DataFrame:
