@@ -2,12 +2,14 @@
 
 import hashlib
 import random
+import weakref
 import zlib
 
 import numpy as np
 import pytest
 
-from tidemark.llm import exact_dedup, ngram_join, secret_scan, sharding, text_quality, toxicity, vector_search
+from tidemark.llm import exact_dedup, ngram_join, packing, secret_scan, sharding, text_quality, toxicity, vector_search
+from tidemark.llm.shared import tidy
 
 DOCS = "doc_id long, text string, size long, secret string"  # the last two clash with names that operators use
 
@@ -20,6 +22,17 @@ def sentence(draw, words):
     return " ".join("".join(draw.choices("abcdefghij", k=draw.randint(3, 8))) for _ in range(words))
 
 
+def test_a_worker_keeps_only_the_word_table_of_its_latest_work():
+    tokenizer = packing.tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
+    hashed = weakref.ref(ngram_join._hashed_words())
+    assert ngram_join._hashed_words() is hashed()  # kept from task to task
+    tokens = weakref.ref(packing._token_table(tokenizer))
+    assert hashed() is None and packing._token_table(tokenizer) is tokens()
+    held = []
+    run = tidy(lambda batches: (held.append(tokens()) or batch for batch in batches))
+    assert list(run(iter([1, 2]))) == [1, 2] and held == [None, None]
+
+
 def test_directory_deepens_with_the_corpus():
     assert exact_dedup.greatest_depth(0) == exact_dedup.greatest_depth(1 << 40) == exact_dedup.DEPTH
     for total in (1 << 43, 10 ** 14, 10 ** 15):

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.packing import tokenizer_file
-from tidemark.llm.shared import TokenTable, text_groups
+from tidemark.llm.shared import TokenTable, kept_table, text_groups
 from tidemark.sources.tables import read_table
 
 #: The split pattern of the common English rank file of 50 thousand tokens.
@@ -204,7 +203,7 @@ class MergedWords(TokenTable):
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
 
 
-@lru_cache(maxsize=1)
+@kept_table
 def _encoder(ranks: bytes, pattern: str, newer: str) -> tuple[Splitter, BytePairs, MergedWords]:
     """The vocabulary and the table of words that this Python process has merged."""
     pairs = BytePairs(read_ranks(ranks))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import staged
+from tidemark.llm.shared import staged, tidy
 from tidemark.sources.tables import read_table
 
 BUCKET_BYTES = 8 << 20
@@ -123,11 +123,11 @@ def _grouped_rows(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFram
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(place)],
                                              names=[*names, "place"])
 
-    entries = texts.mapInArrow(gather, f"bucket int, hash bigint, text string, {IDS}")
+    entries = texts.mapInArrow(tidy(gather), f"bucket int, hash bigint, text string, {IDS}")
     owned = (entries.repartitionById(owners, F.col("bucket")).sortWithinPartitions("hash")
              .withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256)))
     index = staged(owned.mapInArrow(
-        chain, f"bucket int, hash bigint, text_sha256 string, {IDS}, place int"), "text_index")
+        tidy(chain), f"bucket int, hash bigint, text_sha256 string, {IDS}, place int"), "text_index")
 
     groups = index.groupBy("hash", "place").agg(F.max(F.array_max("ids")).alias("keep"),
                                                 F.sum(F.size("ids")).alias("group_size"))

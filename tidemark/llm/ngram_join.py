@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import WordTable, components, cut, release_memory, staged, text_groups
+from tidemark.llm.shared import WordTable, components, cut, kept_table, release_memory, staged, text_groups
 from tidemark.sources.tables import read_table
 
 WORDS = 5
@@ -58,7 +58,7 @@ class _HashedWords(WordTable):
         self.hashes = self.hashes[numbers]
 
 
-@lru_cache(maxsize=1)
+@kept_table
 def _hashed_words() -> _HashedWords:
     return _HashedWords()
 

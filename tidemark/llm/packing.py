@@ -22,7 +22,6 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.shared import TokenTable, numbered, text_groups
+from tidemark.llm.shared import TokenTable, kept_table, numbered, text_groups
 from tidemark.sources.tables import read_table
 from tidemark.storage import quote_ident
 
@@ -44,7 +43,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-@lru_cache(maxsize=1)
+@kept_table
 def _token_table(tokenizer: str) -> TokenTable:
     """The distinct words that this Python process has tokenized, kept from one task to the next."""
     from tokenizers import Tokenizer

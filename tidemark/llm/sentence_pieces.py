@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.packing import tokenizer_file
-from tidemark.llm.shared import TokenTable, text_groups
+from tidemark.llm.shared import TokenTable, kept_table, text_groups
 from tidemark.sources.tables import read_table
 
 MARK = "▁"
@@ -49,7 +48,7 @@ def check_model(processor) -> None:
         raise ValueError("the model normalises texts, so words can't be segmented on their own")
 
 
-@lru_cache(maxsize=1)
+@kept_table
 def _segmenter(model: bytes):
     """The processor and the table of marked words that this Python process has segmented."""
     from sentencepiece import SentencePieceProcessor

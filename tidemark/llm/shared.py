@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
+from functools import wraps
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +51,41 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()  # also trims the C heap, which numpy uses
 
 
+_kept: dict[tuple, Any] = {}
+
+
+def kept_table(make: Callable) -> Callable:
+    """Keep what ``make`` returns for later tasks of this Python process, until any other such table is made.
+
+    Workers go on from one operator to the next, so tables of earlier work
+    would add up in them.
+    """
+    @wraps(make)
+    def table(*args):
+        key = (make, *args)
+        if key not in _kept:
+            _kept.clear()
+            _kept[key] = make(*args)
+        return _kept[key]
+
+    return table
+
+
+def forget_tables() -> None:
+    _kept.clear()
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run`` for ``mapInArrow``, without tables of earlier work; its own memory goes back when the task ends."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_tables()
+        yield from run(batches)
+        gc.collect()
+        release_memory()
+
+    return whole
+
+
 def text_groups(batches: Iterator[pa.RecordBatch], column: str = "text",
                 chars: int = GROUP_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """``cut`` every batch, and release the memory of those finished."""

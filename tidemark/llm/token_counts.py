@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.packing import tokenizer_file
 from tidemark.llm.sentence_pieces import MARK, marked_words
-from tidemark.llm.shared import WordTable, staged, text_groups
+from tidemark.llm.shared import WordTable, kept_table, staged, text_groups
 from tidemark.sources.tables import read_table
 
 
@@ -136,7 +136,7 @@ class _CountedWords(WordTable):
         self.tokens = self.tokens[numbers]
 
 
-@lru_cache(maxsize=1)
+@kept_table
 def _counted_words(scores: Scores) -> _CountedWords:
     return _CountedWords(PieceTrie(scores))
 

@@ -12,7 +12,6 @@ distinct word's input is computed once and kept while the task lasts.
 
 from __future__ import annotations
 
-import gc
 import re
 import zlib
 from collections.abc import Iterator
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import TokenTable, WordTable, release_memory, text_groups
+from tidemark.llm.shared import TokenTable, WordTable, text_groups, tidy
 from tidemark.sources.tables import read_table
 
 WINDOW, STRIDE = 32, 24
@@ -333,7 +332,7 @@ def score_texts(docs: DataFrame, net: Network) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scorer(texts), pa.float64())],
                                              names=["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, score double")
+    return docs.select("doc_id", "text").mapInArrow(tidy(run), "doc_id bigint, score double")
 
 
 def without_toxic(docs: DataFrame, net: Network, limit: float = 0.5) -> DataFrame:
@@ -343,7 +342,7 @@ def without_toxic(docs: DataFrame, net: Network, limit: float = 0.5) -> DataFram
         for rows, texts in text_groups(batches, chars=250_000):
             yield rows.filter(pa.array(scorer(texts) < limit))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -363,15 +362,12 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Network:
             texts += batch.column("text").to_pylist()
             known += map(int, batch.column("toxic").to_pylist())
         weights = train(texts, known).weights
-        del texts
-        gc.collect()
-        release_memory()  # the worker goes on with other tasks
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(weights)), pa.array([list(w.shape) for w in weights.values()], pa.list_(pa.int64())),
              pa.array([w.tobytes() for w in weights.values()])], names=["name", "shape", "cells"])
 
     sample = labelled_sample(docs, labels.filter(~held_out())).repartition(1).sortWithinPartitions("doc_id")
-    rows = sample.mapInArrow(run, "name string, shape array<bigint>, cells binary").collect()
+    rows = sample.mapInArrow(tidy(run), "name string, shape array<bigint>, cells binary").collect()
     return Network(weights={r["name"]: np.frombuffer(r["cells"], np.float32).reshape(r["shape"]) for r in rows})
 
 
